@@ -1,8 +1,8 @@
 """Data-quality audits of the raw exports and the landed lake.
 
-Profiles over many columns are computed in one pass: one wide aggregate with a few
-expressions per column (no exploding of rows into cells), whose single result row is
-then turned into one row per column.
+Profiles over many columns are computed in one pass: each row is turned into one
+``(column_name, value)`` row per cell and aggregated by column name, combined map-side, so
+a task ships one partial row per column however many rows it read.
 """
 
 from __future__ import annotations
@@ -23,32 +23,26 @@ from crmlake.sources.lake import lake_overwrite, read_export
 _BLANK_TEXT = r"(?U)^[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{FEFF}]+$"
 
 
-def _profile_to_rows(wide: DataFrame, columns: list[str], metrics: list[str], table: str | None = None) -> DataFrame:
-    """Turn one row of ``<metric>__<i>`` columns into one row per profiled column."""
-    entries = []
-    for i, c in enumerate(columns):
-        fields = [F.lit(c).alias("column_name")] + [F.col(f"{m}__{i}").alias(m) for m in metrics]
-        entries.append(F.struct(*fields))
-    out = wide.select(F.inline(F.array(*entries)))
-    if table is not None:
-        out = out.select(F.lit(table).alias("table_name"), "*")
-    return out
+def _cells(df: DataFrame) -> DataFrame:
+    """One row per cell: ``(column_name, value)``; built with ``inline`` of an array, so the
+    scan stays one pass and the per-column aggregation is combined map-side (one partial
+    row per column per task)."""
+    entries = ", ".join(f"named_struct('column_name', {text_literal(c)}, 'value', CAST({ident(c)} AS STRING))" for c in df.columns)
+    return df.selectExpr(f"inline(array({entries}))")
 
 
 def null_marker_audit_table(df: DataFrame, table: str) -> DataFrame:
     """How missing values are written in each column of one export."""
-    exprs = ["count(1) AS rows"]
-    for i, c in enumerate(df.columns):
-        q = ident(c)
-        exprs += [
-            f"count(1) - count({q}) AS nulls__{i}",
-            f"count_if({q} = 'None') AS none_text__{i}",
-            f"count_if({q} = '') AS empty_text__{i}",
-            f"count_if({q} RLIKE {text_literal(_BLANK_TEXT)}) AS blank_text__{i}",
-            f"count_if(lower({q}) = 'nan') AS nan_text__{i}",
-        ]
-    wide = df.selectExpr(*exprs).withColumns({f"rows__{i}": F.col("rows") for i in range(len(df.columns))})
-    return _profile_to_rows(wide, df.columns, ["rows", "nulls", "none_text", "empty_text", "blank_text", "nan_text"], table)
+    v = F.col("value")
+    per_column = _cells(df).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(v.isNull()).alias("nulls"),
+        F.count_if(v == "None").alias("none_text"),
+        F.count_if(v == "").alias("empty_text"),
+        F.count_if(v.rlike(_BLANK_TEXT)).alias("blank_text"),
+        F.count_if(F.lower(v) == "nan").alias("nan_text"),
+    )
+    return per_column.select(F.lit(table).alias("table_name"), "*")
 
 
 def null_marker_audit(contacts_raw: DataFrame, opportunities_raw: DataFrame) -> DataFrame:
@@ -63,17 +57,12 @@ def null_marker_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_fill_profile(contacts_raw: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Filled cells, longest text and approximate distinct values of each contact column."""
-    exprs = []
-    for i, c in enumerate(contacts_raw.columns):
-        q = ident(c)
-        filled = f"CASE WHEN {q} <> 'None' THEN {q} END"
-        exprs += [
-            f"count({filled}) AS filled__{i}",
-            f"CAST(max(char_length({filled})) AS INT) AS max_chars__{i}",
-            f"approx_count_distinct({filled}, {rsd}) AS distinct_values__{i}",
-        ]
-    wide = contacts_raw.selectExpr(*exprs)
-    return _profile_to_rows(wide, contacts_raw.columns, ["filled", "max_chars", "distinct_values"])
+    filled = F.when(F.col("value") != "None", F.col("value"))
+    return _cells(contacts_raw).groupBy("column_name").agg(
+        F.count(filled).alias("filled"),
+        F.max(F.char_length(filled)).cast("int").alias("max_chars"),
+        F.approx_count_distinct(filled, rsd).alias("distinct_values"),
+    )
 
 
 def column_fill_profile_job(spark: SparkSession, folder: str) -> DataFrame:
