@@ -2,9 +2,10 @@
 history and delivery-lag percentiles.
 
 The feed repeats some deliveries verbatim (same ``update_id``); every job counts a change
-once. Per-opportunity ordering uses windows partitioned by opportunity; the keyed merge
-and the rollups use grouped aggregation with map-side combining, which absorbs the hot
-opportunity of the enterprise account.
+once. Ordered per-opportunity scans are split by time bucket (one day by default) with a
+small per-bucket carry table, and the keyed merge and rollups use grouped aggregation with
+map-side combining, so the hot opportunity of the enterprise account (about a tenth of all
+changes) never lands in a single task.
 """
 
 from __future__ import annotations
@@ -123,26 +124,35 @@ def opportunity_snapshot_merge_job(spark: SparkSession, folder: str, lake_path:
     return lake_scan(spark, path)
 
 
-def late_update_report(updates: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
+def late_update_report(updates: DataFrame, max_lag_seconds: int = 3600, bucket_seconds: int = 86400) -> DataFrame:
     """Changes delivered more than ``max_lag_seconds`` after they happened, or after a newer
     change of the same opportunity had already arrived (``out_of_order``).
 
     ``out_of_order`` compares each change with the earliest delivery among the
-    opportunity's strictly newer changes: a descending running minimum over a window
-    ordered by modification time, whose range frame excludes equal times.
+    opportunity's strictly newer changes. The ordered scan is split by time bucket so one
+    very busy opportunity is spread over many tasks: within a bucket a range window
+    (strictly newer times only) gives the running minimum; across buckets the minimum of
+    every later bucket comes from a small per-bucket table.
     """
     changes = dedupe_update_deliveries(updates).select("update_id", "opportunity_id", "modified_at", "received_at")
-    neg = -F.unix_micros("modified_at")
-    w = Window.partitionBy("opportunity_id").orderBy(neg.alias("k")).rangeBetween(Window.unboundedPreceding, -1)
-    lag = F.floor((F.unix_micros("received_at") - F.unix_micros("modified_at")) / 1_000_000).cast("bigint")
-    flagged = changes.select(
-        "*",
+    micros = F.unix_micros("modified_at")
+    keyed = changes.withColumn("bucket", F.floor(micros / (bucket_seconds * 1_000_000)))
+    within = Window.partitionBy("opportunity_id", "bucket").orderBy((-micros).alias("k")).rangeBetween(Window.unboundedPreceding, -1)
+    later_buckets = Window.partitionBy("opportunity_id").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = keyed.groupBy("opportunity_id", "bucket").agg(F.min("received_at").alias("bucket_min"))
+    per_bucket = per_bucket.select("opportunity_id", "bucket", F.min("bucket_min").over(later_buckets).alias("later_min"))
+    scanned = keyed.withColumn("within_min", F.min("received_at").over(within)).join(per_bucket, ["opportunity_id", "bucket"])
+    earliest_newer = F.least(F.col("within_min"), F.col("later_min"))
+    lag = F.floor((F.unix_micros("received_at") - micros) / 1_000_000).cast("bigint")
+    flagged = scanned.select(
+        "update_id",
+        "opportunity_id",
+        "modified_at",
+        "received_at",
         lag.alias("lag_seconds"),
-        F.coalesce(F.min("received_at").over(w) < F.col("received_at"), F.lit(False)).alias("out_of_order"),
-    )
-    return flagged.where((F.col("lag_seconds") > max_lag_seconds) | F.col("out_of_order")).select(
-        "update_id", "opportunity_id", "modified_at", "received_at", "lag_seconds", "out_of_order"
+        F.coalesce(earliest_newer < F.col("received_at"), F.lit(False)).alias("out_of_order"),
     )
+    return flagged.where((F.col("lag_seconds") > max_lag_seconds) | F.col("out_of_order"))
 
 
 def late_update_report_job(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
@@ -164,26 +174,46 @@ WHERE lag_seconds > 3600 OR out_of_order
 """
 
 
-def opportunity_stage_history(updates: DataFrame) -> DataFrame:
+def opportunity_stage_history(updates: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Each opportunity's ordered stage changes with the previous stage and time in it.
 
     A change is kept when its stage differs from the previous change's (the previous kept
-    change always carries that same stage), so one window pass marks the kept changes and
-    a second numbers them and measures the time since the previous kept change.
+    change always carries that same stage). The ordered scan runs per opportunity and
+    time bucket, so a very busy opportunity is spread over many tasks; what crosses a
+    bucket boundary (the last stage, the count of kept changes, the last kept time) comes
+    from a small per-bucket table scanned per opportunity.
     """
     ups = dedupe_update_deliveries(updates).where((F.lower("op") == "upsert") & F.col("stage_name").isNotNull())
-    order = Window.partitionBy("opportunity_id").orderBy("modified_at", "update_id")
-    marked = ups.select("opportunity_id", "update_id", "stage_name", "modified_at", F.lag("stage_name").over(order).alias("prev"))
+    rows = ups.select("opportunity_id", "update_id", "stage_name", "modified_at").withColumn(
+        "bucket", F.floor(F.unix_micros("modified_at") / (bucket_seconds * 1_000_000))
+    )
+    in_bucket = Window.partitionBy("opportunity_id", "bucket").orderBy("modified_at", "update_id")
+    by_bucket = Window.partitionBy("opportunity_id").orderBy("bucket")
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+
+    last_stage = rows.groupBy("opportunity_id", "bucket").agg(F.max(F.struct("modified_at", "update_id", "stage_name")).alias("last"))
+    last_stage = last_stage.select("opportunity_id", "bucket", F.lag("last.stage_name").over(by_bucket).alias("carry_stage"))
+    marked = rows.withColumn("prev_in", F.lag("stage_name").over(in_bucket)).join(last_stage, ["opportunity_id", "bucket"])
+    marked = marked.withColumn("prev", F.when(F.col("prev_in").isNull(), F.col("carry_stage")).otherwise(F.col("prev_in")))
     kept = marked.where(F.col("prev").isNull() | (F.col("prev") != F.col("stage_name")))
-    prev_time = F.lag("modified_at").over(order)
-    seconds = F.floor((F.unix_micros("modified_at") - F.unix_micros(prev_time)) / 1_000_000).cast("bigint")
-    return kept.select(
+
+    per_bucket = kept.groupBy("opportunity_id", "bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("modified_at", "update_id")).alias("last")
+    )
+    per_bucket = per_bucket.select(
         "opportunity_id",
-        F.row_number().over(order).cast("int").alias("seq"),
-        "stage_name",
-        F.col("prev").alias("prev_stage"),
-        "modified_at",
-        seconds.alias("seconds_in_prev"),
+        "bucket",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
+        F.lag("last.modified_at").over(by_bucket).alias("carry_time"),
+    )
+    numbered = kept.join(per_bucket, ["opportunity_id", "bucket"]).select(
+        "*",
+        (F.row_number().over(in_bucket) + F.col("offset")).cast("int").alias("seq"),
+        F.coalesce(F.lag("modified_at").over(in_bucket), F.col("carry_time")).alias("prev_time"),
+    )
+    seconds = F.floor((F.unix_micros("modified_at") - F.unix_micros("prev_time")) / 1_000_000).cast("bigint")
+    return numbered.select(
+        "opportunity_id", "seq", "stage_name", F.col("prev").alias("prev_stage"), "modified_at", seconds.alias("seconds_in_prev")
     )
 
 
