@@ -60,6 +60,19 @@ def recent_filter(df: DataFrame, as_of: str, days: int = 7, column: str = "LastM
     return df.where((F.col(column) >= F.lit(cutoff.isoformat())) & (iso_prefix_date(column) >= F.lit(cutoff)))
 
 
+def recent_snapshot(spark: SparkSession, folder: str, as_of: str, days: int = 7) -> DataFrame:
+    """Opportunity snapshot rows inside the look-back window, read from an export folder.
+
+    The raw-text bound is applied to the export before the marker is restored, where it
+    still reaches the Parquet scan as a pushed filter (a restored column is a CASE
+    expression the scan cannot evaluate); rows it keeps all have a modification value, so
+    none is blank.
+    """
+    cutoff = _dt.date.fromisoformat(str(as_of)) - _dt.timedelta(days=days)
+    raw = read_export(spark, folder, common.OPPORTUNITIES).where(F.col("LastModifiedDate") >= F.lit(cutoff.isoformat()))
+    return recent_filter(common.lake_view(raw), as_of, days)
+
+
 def recent_window_filter(opps: DataFrame, as_of: str, days: int = 7) -> DataFrame:
     """Opportunity id and modification day of rows inside the look-back window."""
     kept = recent_filter(opps, as_of, days)
@@ -67,7 +80,8 @@ def recent_window_filter(opps: DataFrame, as_of: str, days: int = 7) -> DataFram
 
 
 def recent_window_filter_job(spark: SparkSession, folder: str, as_of: str | None = None, days: int = 7) -> DataFrame:
-    return recent_window_filter(common.opportunities(spark, folder), export_as_of(spark, folder, as_of), days)
+    as_of = export_as_of(spark, folder, as_of)
+    return recent_window_filter(recent_snapshot(spark, folder, as_of, days), as_of, days)
 
 
 RECENT_WINDOW_FILTER_SQL = f"""
@@ -109,11 +123,12 @@ def recent_deal_owners(opps: DataFrame, accounts: DataFrame, users: DataFrame, a
 
 
 def recent_deal_owners_job(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
+    as_of = export_as_of(spark, folder, as_of)
     return recent_deal_owners(
-        common.opportunities(spark, folder),
+        recent_snapshot(spark, folder, as_of),
         common.lookup_table(spark, folder, common.ACCOUNTS),
         common.lookup_table(spark, folder, common.USERS),
-        export_as_of(spark, folder, as_of),
+        as_of,
     )
 
 
