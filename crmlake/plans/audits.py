@@ -209,7 +209,7 @@ def same_key_match_audit_job(spark: SparkSession, folder: str) -> DataFrame:
         common.lookup_table(spark, folder, common.ACCOUNTS),
         common.lookup_table(spark, folder, common.RECORD_TYPES),
         common.contacts(spark, folder),
-        common.opportunities(spark, folder),
+        common.id_lookup(spark, folder, common.OPPORTUNITIES, []),
     )
 
 

@@ -47,6 +47,17 @@ def lookup_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return restore_nulls(read_export(spark, folder, name), NULL_TOKEN)
 
 
+def id_lookup(spark: SparkSession, folder: str, name: str, fields: list[str]) -> DataFrame:
+    """``Id`` and ``fields`` of contacts or opportunities, as a lookup table.
+
+    Only rows with an ``Id`` can ever match a lookup, and a row with an ``Id`` is never
+    blank, so the blank-row test (which reads every column) is replaced by ``Id IS NOT
+    NULL`` on the raw export: the scan reads just these columns and skips NULL Ids.
+    """
+    raw = read_export(spark, folder, name, ["Id", *fields]).where(F.col("Id").isNotNull())
+    return restore_nulls(raw, NULL_TOKEN)
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Identical repeated rows once (the paged export repeats whole rows)."""
     return df.dropDuplicates()

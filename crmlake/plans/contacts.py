@@ -419,7 +419,7 @@ def account_in_service_providers_job(spark: SparkSession, folder: str, record_ty
         read_export(spark, folder, common.CONTACTS),
         common.lookup_table(spark, folder, common.ACCOUNTS),
         record_types,
-        common.opportunities(spark, folder),
+        common.id_lookup(spark, folder, common.OPPORTUNITIES, []),
         rt,
     )
     return account_in_service_providers(rows)

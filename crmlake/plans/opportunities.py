@@ -348,7 +348,7 @@ def opportunity_user_roles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def opportunity_contact_roles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return opportunity_contact_roles(common.opportunities(spark, folder), common.contacts(spark, folder))
+    return opportunity_contact_roles(common.opportunities(spark, folder), common.id_lookup(spark, folder, common.CONTACTS, ["Name"]))
 
 
 def opportunity_account_record_type_job(spark: SparkSession, folder: str) -> DataFrame:

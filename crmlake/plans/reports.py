@@ -114,7 +114,7 @@ def report_opportunities_job(
         common.lookup_table(spark, folder, common.USERS),
         common.lookup_table(spark, folder, common.RECORD_TYPES),
         common.lookup_table(spark, folder, common.ACCOUNTS),
-        common.contacts(spark, folder),
+        common.id_lookup(spark, folder, common.CONTACTS, ["Name"]),
         as_of,
     )
     target = target or _workspace_table(spark, "salesforce_opportunities")
@@ -130,7 +130,7 @@ def guarded_warehouse_append_job(spark: SparkSession, folder: str, as_of: str |
         common.lookup_table(spark, folder, common.USERS),
         common.lookup_table(spark, folder, common.RECORD_TYPES),
         common.lookup_table(spark, folder, common.ACCOUNTS),
-        common.contacts(spark, folder),
+        common.id_lookup(spark, folder, common.CONTACTS, ["Name"]),
         as_of,
     )
     target = _workspace_table(spark, "opportunities_append")
@@ -221,7 +221,7 @@ def report_contacts_job(
         common.lookup_table(spark, folder, common.ACCOUNTS),
         common.lookup_table(spark, folder, common.USERS),
         record_types,
-        common.opportunities(spark, folder),
+        common.id_lookup(spark, folder, common.OPPORTUNITIES, ["Name"]),
         rt,
     )
     target = target or _workspace_table(spark, "system_contacts")

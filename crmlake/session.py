@@ -24,6 +24,10 @@ def build_session(app_name: str = "crmlake", master: str | None = None, **conf:
     AQE re-plans joins at runtime (broadcasting lookups that turn out small, splitting
     skewed partitions such as the hot enterprise account), the session clock is UTC so
     wall-clock timestamps read from ISO text are stored unchanged, and the web UI is off.
+    Python call-site capture for DataFrame errors is off: it costs several JVM round trips
+    per API call, which dominates building the wide report plans. Whole-stage code
+    generation is allowed up to 1000 fields, so the 122- and 166-column exports and the
+    105- and 180-column reports are compiled instead of interpreted row by row.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,6 +38,8 @@ def build_session(app_name: str = "crmlake", master: str | None = None, **conf:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.maxFields": "1000",
     }
     defaults.update(conf)
     for key, value in defaults.items():
