@@ -260,3 +260,55 @@ def lake_row_counts(spark: SparkSession, folder: str, lake_root: str | None = No
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def _nullish(x: str) -> str:
+    return f"NULLIF(NULLIF({x}, 'None'), '')"
+
+
+_REFS_SQL = " UNION ALL ".join(
+    f"SELECT '{s}' AS source_table, '{f}' AS field, '{t}' AS target, {_nullish(chr(34) + f + chr(34))} AS value FROM {s}"
+    for s, f, t in REFERENCE_FIELDS
+)
+_IDS_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{t}' AS target, {_nullish('Id')} AS id FROM {t}" for t in dict.fromkeys(t for _, _, t in REFERENCE_FIELDS)
+)
+_SPINE_SQL = " UNION ALL ".join(f"SELECT '{s}' AS source_table, '{f}' AS field" for s, f, _ in REFERENCE_FIELDS)
+DANGLING_REFERENCE_AUDIT_SQL = f"""
+WITH r AS ({_REFS_SQL}),
+ids AS ({_IDS_SQL}),
+n AS (SELECT source_table, field, target, value, COUNT(*) AS n FROM r WHERE value IS NOT NULL GROUP BY ALL),
+k AS (SELECT n.*, EXISTS (SELECT 1 FROM ids WHERE ids.target = n.target AND ids.id = n.value) AS known FROM n),
+agg AS (SELECT source_table, field, SUM(n) AS filled, SUM(CASE WHEN known THEN 0 ELSE n END) AS dangling,
+               first(value ORDER BY n DESC, value) AS top_value, max(n) AS top_n FROM k GROUP BY ALL)
+SELECT s.source_table, s.field, COALESCE(agg.filled, 0) AS filled, COALESCE(agg.dangling, 0) AS dangling, agg.top_value,
+       CASE WHEN COALESCE(agg.filled, 0) > 0 THEN agg.top_n / agg.filled END AS top_share
+FROM ({_SPINE_SQL}) s LEFT JOIN agg USING (source_table, field)
+"""
+
+
+def _lake(table: str, fields: list[str]) -> str:
+    from crmlake.plans.sqltext import lake_select
+
+    return lake_select(table, fields)
+
+
+SAME_KEY_MATCH_AUDIT_SQL = f"""
+SELECT 'account_record_type' AS join_name, COUNT(*) AS left_rows,
+       COUNT_IF(a.Id IN (SELECT NULLIF(Id, 'None') FROM crm_record_types WHERE Id <> 'None')) AS matched_rows
+FROM (SELECT NULLIF(Id, 'None') AS Id FROM crm_accounts) a
+UNION ALL
+SELECT 'contact_opportunity', COUNT(*),
+       COUNT_IF(c.Id IN (SELECT Id FROM ({_lake('crm_opportunities', OPPORTUNITY_FIELDS)}) o WHERE Id IS NOT NULL))
+FROM ({_lake('crm_contacts', CONTACT_FIELDS)}) c
+"""
+
+_ROLE_REFS_SQL = " UNION ALL ".join(
+    [f"SELECT \"{f}\" AS user_id, '{f}' AS role FROM (SELECT DISTINCT * FROM ({_lake('crm_opportunities', OPPORTUNITY_FIELDS)})) o" for f in USER_ROLE_FIELDS[common.OPPORTUNITIES]]
+    + [f"SELECT \"{f}\" AS user_id, '{f}' AS role FROM ({_lake('crm_contacts', CONTACT_FIELDS)}) c" for f in USER_ROLE_FIELDS[common.CONTACTS]]
+)
+USER_ASSIGNMENT_LOAD_SQL = f"""
+SELECT r.user_id, r.role, u.Name AS user_name, COUNT(*) AS "references"
+FROM ({_ROLE_REFS_SQL}) r LEFT JOIN (SELECT NULLIF(Id, 'None') AS Id, NULLIF(Name, 'None') AS Name FROM crm_users) u ON r.user_id = u.Id
+WHERE r.user_id IS NOT NULL GROUP BY ALL
+"""

@@ -541,3 +541,19 @@ def approx_top_specialties(contacts: DataFrame, k: int = 10) -> DataFrame:
 
 def approx_top_specialties_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_top_specialties(common.contacts(spark, folder))
+
+
+_PROVIDER_ID_SQL = f"(SELECT min(Id) FROM crm_record_types WHERE DeveloperName = '{PROVIDER_RECORD_TYPE}')"
+_OPP_IDS_SQL = "SELECT NULLIF(Id, 'None') AS Id, NULLIF(Name, 'None') AS Name FROM crm_opportunities WHERE Id IS NOT NULL"
+_PROVIDER_ROWS_SQL = f"""
+SELECT c.*, s.account_id AS acct_id, s.account_name AS acct_name
+FROM (SELECT * FROM ({CONTACT_LAKE_SQL}) x WHERE RecordTypeId = {_PROVIDER_ID_SQL}) c
+LEFT JOIN ({ACCOUNT_SEGMENTS_SQL}) s ON c.AccountId = s.account_id
+LEFT JOIN ({_OPP_IDS_SQL}) o ON c.Id = o.Id
+"""
+ACCOUNT_IN_SERVICE_PROVIDERS_SQL = f"""
+SELECT acct_id AS account_id, max(acct_name) AS account_name, COUNT(*) AS providers,
+       SUM({_RULES['cis_yn']}) AS in_service, COUNT(Churn_Date__c) AS churned,
+       COUNT(DISTINCT CASE WHEN {_RULES['specialty_consolidated']} <> 'Unknown' THEN {_RULES['specialty_consolidated']} END) AS specialties
+FROM ({_PROVIDER_ROWS_SQL}) c GROUP BY acct_id
+"""

@@ -265,3 +265,38 @@ def update_lag_percentiles(updates: DataFrame, accuracy: int = 10000) -> DataFra
 
 def update_lag_percentiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return update_lag_percentiles(feed(spark, folder))
+
+
+def _opp_lake_sql() -> str:
+    from crmlake.plans.opportunities import OPP_LAKE_SQL
+
+    return OPP_LAKE_SQL
+
+
+def _snapshot_merge_sql() -> str:
+    from crmlake.plans import sqltext as S
+
+    return f"""
+WITH s AS (SELECT DISTINCT ON (Id) Id AS s_id, StageName AS s_stage, {S.to_float('Amount', 'DOUBLE')} AS s_amount,
+                  {S.to_float('Probability', 'DOUBLE')} AS s_probability, {S.strict_date('CloseDate')} AS s_close_date,
+                  OwnerId AS s_owner, {S.iso_wall_timestamp('LastModifiedDate')} AS s_modified, TRUE AS has_s
+           FROM ({_opp_lake_sql()}) o),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY opportunity_id ORDER BY modified_at DESC, update_id DESC) AS rn
+                     FROM (SELECT DISTINCT * FROM opportunity_updates)) WHERE rn = 1),
+j AS (SELECT s.*, w.*, coalesce(s.has_s, FALSE) AS snap,
+             w.opportunity_id IS NOT NULL AND (s.has_s IS NULL OR s.s_modified IS NULL OR w.modified_at > s.s_modified) AS feed_newer
+      FROM s FULL OUTER JOIN w ON s.s_id = w.opportunity_id),
+k AS (SELECT *, feed_newer AND lower(op) <> 'delete' AS use_feed FROM j WHERE NOT (feed_newer AND lower(op) = 'delete'))
+SELECT CASE WHEN snap THEN s_id ELSE opportunity_id END AS opportunity_id,
+       CASE WHEN use_feed THEN stage_name ELSE s_stage END AS stage_name,
+       CASE WHEN use_feed THEN amount ELSE s_amount END AS amount,
+       CASE WHEN use_feed THEN probability ELSE s_probability END AS probability,
+       CASE WHEN use_feed THEN close_date ELSE s_close_date END AS close_date,
+       CASE WHEN use_feed THEN owner_id ELSE s_owner END AS owner_id,
+       CASE WHEN use_feed THEN modified_at ELSE s_modified END AS modified,
+       CASE WHEN use_feed THEN 'feed' ELSE 'snapshot' END AS origin
+FROM k WHERE snap OR use_feed
+"""
+
+
+OPPORTUNITY_SNAPSHOT_MERGE_SQL = _snapshot_merge_sql()

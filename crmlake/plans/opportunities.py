@@ -583,3 +583,40 @@ def approx_amount_quantiles_by_stage(opps: DataFrame, accuracy: int = 10000) ->
 
 def approx_amount_quantiles_by_stage_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_amount_quantiles_by_stage(common.opportunities(spark, folder))
+
+
+_CONTACT_NAMES_SQL = "SELECT NULLIF(Id, 'None') AS Id, NULLIF(Name, 'None') AS Name FROM crm_contacts WHERE Id IS NOT NULL"
+OPPORTUNITY_CONTACT_ROLES_SQL = f"""
+SELECT o.Id AS opportunity_id, c1.Name AS billing_point_of_contact, c2.Name AS contract_signer,
+       c3.Name AS customer_point_of_contact, c4.Name AS salesloft_primary_contact
+FROM ({OPP_LAKE_SQL}) o
+LEFT JOIN ({_CONTACT_NAMES_SQL}) c1 ON o.Billing_Point_of_Contact__c = c1.Id
+LEFT JOIN ({_CONTACT_NAMES_SQL}) c2 ON o.Contract_Signer__c = c2.Id
+LEFT JOIN ({_CONTACT_NAMES_SQL}) c3 ON o.Customer_Point_of_Contact__c = c3.Id
+LEFT JOIN ({_CONTACT_NAMES_SQL}) c4 ON o.SalesLoft1__Primary_Contact__c = c4.Id
+"""
+
+_SQL_READERS = {
+    "text": lambda x: x,
+    "int": S.to_int,
+    "float": S.to_float,
+    "bool": S.to_bool,
+    "date": S.strict_date,
+    "iso_date": S.iso_prefix_date,
+    "iso_ts": S.iso_wall_timestamp,
+}
+_LOOKUP_SQL = {"users": USERS_SQL, "record_types": RECORD_TYPES_SQL, "accounts": ACCOUNTS_NAME_SQL, "contacts": _CONTACT_NAMES_SQL}
+
+
+def _report_column_sql(source: str, kind: str) -> str:
+    expr = source.replace(".", "_r.") if "." in source else f"o.{S.q(source)}"
+    return _SQL_READERS[kind](expr)
+
+
+REPORT_OPPORTUNITIES_SQL = (
+    "SELECT "
+    + ", ".join(f"{_report_column_sql(src, kind)} AS {S.q(out)}" for out, src, kind in OPPORTUNITY_REPORT)
+    + f" FROM ({OPP_LAKE_SQL}) o "
+    + " ".join(f"LEFT JOIN ({_LOOKUP_SQL[dim]}) {role}_r ON o.{S.q(fk)} = {role}_r.Id" for role, fk, dim, _ in OPPORTUNITY_LOOKUPS)
+    + f" WHERE {S.iso_prefix_date('o.LastModifiedDate')} >= DATE '2026-12-31' - INTERVAL 7 DAY"
+)
