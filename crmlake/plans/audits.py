@@ -19,8 +19,12 @@ from crmlake.plans.layouts import CONTACT_FIELDS, OPPORTUNITY_FIELDS
 from crmlake.session import scratch_path
 from crmlake.sources.lake import lake_overwrite, read_export
 
-# Text made only of white space, Unicode spaces included.
-_BLANK_TEXT = r"(?U)^[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{FEFF}]+$"
+# The white-space characters: ASCII controls tab to carriage return, the four separator
+# controls, blank, next-line, no-break space and the Unicode space separators.
+WHITE_SPACE_CLASS = (
+    r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+_BLANK_TEXT = f"^{WHITE_SPACE_CLASS}+$"
 
 
 def _cells(df: DataFrame) -> DataFrame:
@@ -312,3 +316,27 @@ SELECT r.user_id, r.role, u.Name AS user_name, COUNT(*) AS "references"
 FROM ({_ROLE_REFS_SQL}) r LEFT JOIN (SELECT NULLIF(Id, 'None') AS Id, NULLIF(Name, 'None') AS Name FROM crm_users) u ON r.user_id = u.Id
 WHERE r.user_id IS NOT NULL GROUP BY ALL
 """
+
+
+def _null_marker_sql(table: str, fields: list[str]) -> str:
+    blank = f"^{WHITE_SPACE_CLASS}+$"
+    parts = []
+    for c in fields:
+        q = '"' + c + '"'
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, COUNT(*) AS rows, COUNT(*) - COUNT({q}) AS nulls, "
+            f"COUNT_IF({q} = 'None') AS none_text, COUNT_IF({q} = '') AS empty_text, "
+            f"COUNT_IF(regexp_matches({q}, '{blank}')) AS blank_text, COUNT_IF(lower({q}) = 'nan') AS nan_text FROM {table}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+NULL_MARKER_AUDIT_SQL = _null_marker_sql(common.CONTACTS, CONTACT_FIELDS) + " UNION ALL " + _null_marker_sql(common.OPPORTUNITIES, OPPORTUNITY_FIELDS)
+
+LAKE_ROW_COUNTS_SQL = f"""
+SELECT 'access_roster' AS dataset, COUNT(*) AS rows FROM roster_grid
+ WHERE row_no >= 1 AND coalesce(c0, c1, c2, c3, c4, c5, c6, c7, c8, c9, c10, c11) IS NOT NULL
+UNION ALL SELECT 'contacts', COUNT(*) FROM crm_contacts WHERE coalesce({", ".join('"' + c + '"' for c in CONTACT_FIELDS)}) IS NOT NULL
+UNION ALL SELECT 'opportunities', COUNT(*) FROM crm_opportunities WHERE coalesce({", ".join('"' + c + '"' for c in OPPORTUNITY_FIELDS)}) IS NOT NULL
+UNION ALL SELECT 'scorecard', COUNT(*) FROM scorecard_grid WHERE row_no >= 3 AND c0 IS NOT NULL
+"""
