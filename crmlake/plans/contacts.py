@@ -557,3 +557,44 @@ SELECT acct_id AS account_id, max(acct_name) AS account_name, COUNT(*) AS provid
        COUNT(DISTINCT CASE WHEN {_RULES['specialty_consolidated']} <> 'Unknown' THEN {_RULES['specialty_consolidated']} END) AS specialties
 FROM ({_PROVIDER_ROWS_SQL}) c GROUP BY acct_id
 """
+
+
+def _report_contacts_sql() -> str:
+    from crmlake.plans.layouts import CONTACT_REPORT_FIELDS
+
+    users = "SELECT NULLIF(Id, 'None') AS Id, NULLIF(Name, 'None') AS Name, NULLIF(Email, 'None') AS Email FROM crm_users"
+    rules = {k: _duck_rule(v) for k, v in _sql_rules("c.").items()}
+    cols = [f"c.{S.q(src)} AS {dst}" for src, dst in CONTACT_REPORT_FIELDS]
+    cols += [f"s.{c}" for c in ACCOUNT_REPORT_COLUMNS]
+    cols += [
+        "o.Name AS opportunity",
+        f"{rules['provider_full_name']} AS provider_full_name",
+        "s.account_name AS billable_account",
+        "NULL AS contact_created_date",
+        "u1.Name AS primary_implementation_manager",
+        "u2.Name AS cam_name",
+        "u2.Email AS cam_email",
+        "u3.Name AS partner_performance_manager",
+        "u4.Name AS op_ex_assignment",
+        f"{rules['specialty_consolidated']} AS specialty_consolidated",
+        f"{rules['product_type']} AS product_type",
+        f"{rules['sfdc_ehr_apps']} AS sfdc_ehr_apps",
+        f"{rules['cis_yn']} AS cis_yn",
+        "u5.Name AS enterprise_account_manager",
+    ]
+    return (
+        "SELECT " + ", ".join(cols)
+        + f" FROM (SELECT * FROM ({CONTACT_LAKE_SQL}) x WHERE RecordTypeId = {_PROVIDER_ID_SQL}) c"
+        + f" LEFT JOIN ({ACCOUNT_SEGMENTS_SQL}) s ON c.AccountId = s.account_id"
+        + f" LEFT JOIN ({_OPP_IDS_SQL}) o ON c.Id = o.Id"
+        + f" LEFT JOIN ({users}) u1 ON c.Primary_Implementation_Consultant_Lookup__c = u1.Id"
+        + f" LEFT JOIN ({users}) u2 ON c.Clinical_Account_Manager_Look_Up__c = u2.Id"
+        + f" LEFT JOIN ({users}) u3 ON c.Partner_Performance_Manager_Lookup__c = u3.Id"
+        + f" LEFT JOIN ({users}) u4 ON c.OpEx_Assignment_Look_Up__c = u4.Id"
+        + f" LEFT JOIN ({users}) u5 ON c.Sales_Rep__c = u5.Id"
+    )
+
+
+# The contact report's columns other than contact_created_date (whose format-free date
+# reading follows Spark's date cast), in report order.
+REPORT_CONTACTS_SQL = _report_contacts_sql()
