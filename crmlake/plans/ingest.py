@@ -182,3 +182,31 @@ def ingest_scorecard(spark: SparkSession, folder: str, lake_path: str) -> DataFr
 
 def ingest_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_scorecard(spark, folder, scratch_path(spark, "lake-scorecard"))
+
+
+def lake_snapshot_overwrite(spark: SparkSession, folder: str, lake_path: str | None = None, landings: int = 2) -> DataFrame:
+    """Land the contact export ``landings`` times into one lake dataset; the read-back holds
+    the latest landing only (each landing replaces the dataset whole)."""
+    path = lake_path or scratch_path(spark, "lake-contacts-overwrite")
+    for _ in range(landings):
+        lake_overwrite(land_object(read_export(spark, folder, common.CONTACTS), CONTACT_FIELDS), path)
+    return lake_scan(spark, path)
+
+
+def restore_null_tokens(spark: SparkSession, folder: str, lake_path: str | None = None) -> DataFrame:
+    """Land the opportunity export, then read the snapshot back with the marker turned into
+    NULL in every column, keys included."""
+    from crmlake.operators.cleaning import restore_nulls
+
+    landed = ingest_opportunities(spark, folder, lake_path or scratch_path(spark, "lake-opportunities"))
+    return restore_nulls(landed, NULL_TOKEN)
+
+
+def _landing_sql(table: str, fields: list[str]) -> str:
+    cols = ", ".join(f"coalesce(\"{c}\", 'None') AS \"{c}\"" for c in fields)
+    filled = ", ".join(f'"{c}"' for c in fields)
+    return f"SELECT {cols} FROM {table} WHERE coalesce({filled}) IS NOT NULL"
+
+
+CONTACT_LANDING_SQL = _landing_sql("crm_contacts", CONTACT_FIELDS)
+OPPORTUNITY_LANDING_SQL = _landing_sql("crm_opportunities", OPPORTUNITY_FIELDS)

@@ -620,3 +620,12 @@ REPORT_OPPORTUNITIES_SQL = (
     + " ".join(f"LEFT JOIN ({_LOOKUP_SQL[dim]}) {role}_r ON o.{S.q(fk)} = {role}_r.Id" for role, fk, dim, _ in OPPORTUNITY_LOOKUPS)
     + f" WHERE {S.iso_prefix_date('o.LastModifiedDate')} >= DATE '2026-12-31' - INTERVAL 7 DAY"
 )
+
+_TYPED_OWN = [entry for entry in OPPORTUNITY_REPORT if "." not in entry[1]]
+OPPORTUNITY_TYPED_SNAPSHOT_SQL = (
+    "SELECT "
+    + ", ".join(f"{_report_column_sql(src, kind)} AS {S.q(out)}" for out, src, kind in _TYPED_OWN)
+    + ", o.AccountId AS account_id, o.OwnerId AS owner_id, o.RecordTypeId AS record_type_id, o.CreatedById AS created_by_id,"
+    + " o.LastModifiedById AS last_modified_by_id, coalesce(o.IsClosed = 'True', FALSE) AS is_closed,"
+    + f" coalesce(o.IsWon = 'True', FALSE) AS is_won FROM ({OPP_LAKE_SQL}) o"
+)
