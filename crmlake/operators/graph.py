@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crmlake.session import workspace_dir
+
 
 def connected_components(edges: DataFrame, checkpoint: bool = True, max_rounds: int = 100) -> DataFrame:
     """Components of the graph given as distinct ``(key, node)`` incidences.
@@ -21,6 +23,8 @@ def connected_components(edges: DataFrame, checkpoint: bool = True, max_rounds:
     its number of distinct nodes. Lineage is cut each round with ``checkpoint()``, which
     writes to the shared folder named by ``spark.checkpoint.dir``.
     """
+    if checkpoint:
+        workspace_dir(edges.sparkSession)
     inc = edges.select("key", "node").where(F.col("key").isNotNull() & F.col("node").isNotNull()).dropDuplicates()
     # Keys held by a single node cannot link anything.
     shared = inc.groupBy("key").agg(F.countDistinct("node").alias("n")).where(F.col("n") > 1).select("key")

@@ -75,7 +75,9 @@ def read_opportunity_state(spark: SparkSession, table_path: str) -> DataFrame:
 def daily_change_counts_stream(updates: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the daily-count job: distinct changes and deletes per UTC day and stage."""
     once = updates.dropDuplicates(["update_id"])
-    counts = once.groupBy(F.to_date("modified_at").alias("day"), "stage_name").agg(
+    # The UTC calendar day of the instant, independent of the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("modified_at") / 86_400_000_000).cast("int"))
+    counts = once.groupBy(day.alias("day"), "stage_name").agg(
         F.count(F.lit(1)).alias("changes"),
         F.sum(F.when(F.lower("op") == "delete", 1).otherwise(0)).cast("bigint").alias("deletes"),
     )
