@@ -124,6 +124,18 @@ def opportunity_snapshot_merge_job(spark: SparkSession, folder: str, lake_path:
     return lake_scan(spark, path)
 
 
+def _bucketed_once(changes: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Changes tagged with their time bucket, partitioned by (opportunity, bucket), each
+    change once.
+
+    Repeated deliveries are identical rows, so they share the opportunity and bucket and
+    are removed inside that partitioning; the windows and per-bucket aggregates that
+    follow reuse it instead of shuffling again.
+    """
+    tagged = changes.withColumn("bucket", F.floor(F.unix_micros("modified_at") / (bucket_seconds * 1_000_000)))
+    return tagged.repartition("opportunity_id", "bucket").dropDuplicates(["opportunity_id", "bucket", "update_id"])
+
+
 def late_update_report(updates: DataFrame, max_lag_seconds: int = 3600, bucket_seconds: int = 86400) -> DataFrame:
     """Changes delivered more than ``max_lag_seconds`` after they happened, or after a newer
     change of the same opportunity had already arrived (``out_of_order``).
@@ -134,9 +146,8 @@ def late_update_report(updates: DataFrame, max_lag_seconds: int = 3600, bucket_s
     (strictly newer times only) gives the running minimum; across buckets the minimum of
     every later bucket comes from a small per-bucket table.
     """
-    changes = dedupe_update_deliveries(updates).select("update_id", "opportunity_id", "modified_at", "received_at")
     micros = F.unix_micros("modified_at")
-    keyed = changes.withColumn("bucket", F.floor(micros / (bucket_seconds * 1_000_000)))
+    keyed = _bucketed_once(updates.select("update_id", "opportunity_id", "modified_at", "received_at"), bucket_seconds)
     within = Window.partitionBy("opportunity_id", "bucket").orderBy((-micros).alias("k")).rangeBetween(Window.unboundedPreceding, -1)
     later_buckets = Window.partitionBy("opportunity_id").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = keyed.groupBy("opportunity_id", "bucket").agg(F.min("received_at").alias("bucket_min"))
@@ -183,10 +194,8 @@ def opportunity_stage_history(updates: DataFrame, bucket_seconds: int = 86400) -
     bucket boundary (the last stage, the count of kept changes, the last kept time) comes
     from a small per-bucket table scanned per opportunity.
     """
-    ups = dedupe_update_deliveries(updates).where((F.lower("op") == "upsert") & F.col("stage_name").isNotNull())
-    rows = ups.select("opportunity_id", "update_id", "stage_name", "modified_at").withColumn(
-        "bucket", F.floor(F.unix_micros("modified_at") / (bucket_seconds * 1_000_000))
-    )
+    ups = updates.where((F.lower("op") == "upsert") & F.col("stage_name").isNotNull())
+    rows = _bucketed_once(ups.select("opportunity_id", "update_id", "stage_name", "modified_at"), bucket_seconds)
     in_bucket = Window.partitionBy("opportunity_id", "bucket").orderBy("modified_at", "update_id")
     by_bucket = Window.partitionBy("opportunity_id").orderBy("bucket")
     before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
