@@ -61,8 +61,12 @@ def to_bool_sql(x: str) -> str:
     return f"CASE WHEN {t} IN ({_words(TRUE_WORDS)}) THEN true WHEN {t} IN ({_words(FALSE_WORDS)}) THEN false END"
 
 
+# Year 0000 does not exist in the calendar; every date reader rejects it.
+_NO_YEAR_ZERO = "(?!0000)"
+
+
 def strict_date_sql(x: str) -> str:
-    return f"CASE WHEN {x} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_cast({x} AS DATE) END"
+    return f"CASE WHEN {x} RLIKE '^{_NO_YEAR_ZERO}[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_cast({x} AS DATE) END"
 
 
 def iso_prefix_date_sql(x: str) -> str:
@@ -72,13 +76,18 @@ def iso_prefix_date_sql(x: str) -> str:
 def iso_wall_timestamp_sql(x: str) -> str:
     head = f"substring({x}, 1, 19)"
     return (
-        f"CASE WHEN {head} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$' "
+        f"CASE WHEN {head} RLIKE '^{_NO_YEAR_ZERO}[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$' "
         f"THEN try_cast({head} AS TIMESTAMP) END"
     )
 
 
 def cast_date_sql(x: str) -> str:
-    return f"try_cast({x} AS DATE)"
+    t = trim_ws_sql(x)
+    pattern = f"'(?s)^{_NO_YEAR_ZERO}([0-9]{{4}})(-([0-9]{{1,2}})(-([0-9]{{1,2}}))?)?([T ].*)?$'"
+    y = f"regexp_extract({t}, {pattern}, 1)"
+    m = f"lpad(coalesce(nullif(regexp_extract({t}, {pattern}, 3), ''), '1'), 2, '0')"
+    d = f"lpad(coalesce(nullif(regexp_extract({t}, {pattern}, 5), ''), '1'), 2, '0')"
+    return f"CASE WHEN {t} RLIKE {pattern} THEN try_cast(concat({y}, '-', {m}, '-', {d}) AS DATE) END"
 
 
 def trim_ws(c: str) -> Column:
@@ -130,8 +139,10 @@ def iso_wall_timestamp(c: str) -> Column:
 
 
 def cast_date(c: str) -> Column:
-    """Format-free date: ``yyyy``, ``yyyy-M``, ``yyyy-M-d``, optionally followed by ``T`` or a
-    space and a time, as Spark's date cast reads it; anything else gives NULL."""
+    """Format-free date of trimmed text: a four-digit year, optionally ``-M`` and ``-d`` (one
+    or two digits; missing parts are 1), optionally followed by ``T`` or a space and any
+    time text. ``2024-03-05T23:30:15.987-0800`` gives 2024-03-05, ``2024-3`` 2024-03-01;
+    impossible days, signed or five-digit years and other text give NULL."""
     return F.expr(cast_date_sql(ident(c)))
 
 

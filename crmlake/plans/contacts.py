@@ -598,3 +598,15 @@ def _report_contacts_sql() -> str:
 # The contact report's columns other than contact_created_date (whose format-free date
 # reading follows Spark's date cast), in report order.
 REPORT_CONTACTS_SQL = _report_contacts_sql()
+
+
+_CREATED_T = "regexp_replace(CreatedDate, '^\\s+|\\s+$', '', 'g')"
+_CREATED_RE = "'^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?([T ].*)?$'"
+CONTACT_CREATED_DATES_SQL = f"""
+SELECT DISTINCT Id AS contact_id,
+       CASE WHEN regexp_matches({_CREATED_T}, {_CREATED_RE}, 's') AND substr({_CREATED_T}, 1, 4) <> '0000' THEN TRY_CAST(
+            regexp_extract({_CREATED_T}, {_CREATED_RE}, 1) || '-' ||
+            lpad(coalesce(nullif(regexp_extract({_CREATED_T}, {_CREATED_RE}, 3), ''), '1'), 2, '0') || '-' ||
+            lpad(coalesce(nullif(regexp_extract({_CREATED_T}, {_CREATED_RE}, 5), ''), '1'), 2, '0') AS DATE) END AS contact_created_date
+FROM ({CONTACT_LAKE_SQL}) c
+"""

@@ -45,7 +45,10 @@ def to_bool(x: str) -> str:
 
 
 def strict_date(x: str) -> str:
-    return f"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({x} AS DATE) END)"
+    return (
+        f"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND substr({x}, 1, 4) <> '0000' "
+        f"THEN TRY_CAST({x} AS DATE) END)"
+    )
 
 
 def iso_prefix_date(x: str) -> str:
@@ -55,7 +58,7 @@ def iso_prefix_date(x: str) -> str:
 def iso_wall_timestamp(x: str) -> str:
     head = f"substr({x}, 1, 19)"
     return (
-        f"(CASE WHEN regexp_full_match({head}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"(CASE WHEN regexp_full_match({head}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') AND substr({head}, 1, 4) <> '0000' "
         f"THEN TRY_CAST(replace({head}, 'T', ' ') AS TIMESTAMP) END)"
     )
 

@@ -49,8 +49,8 @@ def test_to_bool(spark):
 
 
 def test_strict_and_iso_dates(spark):
-    values = ["2024-03-05", "2024-3-5", "03/05/2024", "2025-02-30", "2024-03-05T10:00:00.000+0000", "TBD", "", None]
-    assert one_column(spark, values, strict_date("x")) == [dt.date(2024, 3, 5)] + [None] * 7
+    values = ["2024-03-05", "2024-3-5", "03/05/2024", "2025-02-30", "2024-03-05T10:00:00.000+0000", "TBD", "", None, "0000-01-01"]
+    assert one_column(spark, values, strict_date("x")) == [dt.date(2024, 3, 5)] + [None] * 8
     iso = ["2024-03-05T23:30:15.987-0800", "2024-03-05", "2024-13-01T00:00:00", None]
     assert one_column(spark, iso, iso_prefix_date("x")) == [dt.date(2024, 3, 5), dt.date(2024, 3, 5), None, None]
     ts = one_column(spark, iso, iso_wall_timestamp("x"))
@@ -59,7 +59,7 @@ def test_strict_and_iso_dates(spark):
 
 
 def test_cast_date(spark):
-    values = ["2024-03-05T23:30:15.987-0800", "2024", "2024-3", " 2024-03-05 ", "junk", None]
+    values = ["2024-03-05T23:30:15.987-0800", "2024", "2024-3", " 2024-03-05 ", "junk", None, "12024-01-01", "+2024-03-05", "2024-02-30", "2024-3-5 9:00", "2024-03T10"]
     assert one_column(spark, values, cast_date("x")) == [
         dt.date(2024, 3, 5),
         dt.date(2024, 1, 1),
@@ -67,6 +67,11 @@ def test_cast_date(spark):
         dt.date(2024, 3, 5),
         None,
         None,
+        None,
+        None,
+        None,
+        dt.date(2024, 3, 5),
+        dt.date(2024, 3, 1),
     ]
 
 
