@@ -446,7 +446,7 @@ def contact_keys(contacts: DataFrame) -> DataFrame:
 def _key_edges(contacts: DataFrame) -> DataFrame:
     """Distinct (kind, key, Id) incidences: which contacts carry which key."""
     keys = contact_keys(contacts).where(F.col("Id").isNotNull())
-    email = keys.where(F.col("email_key").isNotNull() & (F.col("email_key") != "")).select(F.lit("email").alias("kind"), F.col("email_key").alias("key"), "Id")
+    email = keys.where(F.col("email_key").isNotNull()).select(F.lit("email").alias("kind"), F.col("email_key").alias("key"), "Id")
     phone = keys.where(F.col("phone_key").isNotNull()).select(F.lit("phone").alias("kind"), F.col("phone_key").alias("key"), "Id")
     return email.unionByName(phone).dropDuplicates()
 
@@ -474,7 +474,7 @@ _EMAIL_KEY = f"CASE WHEN Email <> '' THEN lower({S.trim_ws('Email')}) END"
 _PHONE_DIGITS = "regexp_replace(MobilePhone, '[^0-9]', '', 'g')"
 _PHONE_KEY = f"CASE WHEN MobilePhone <> '' AND length({_PHONE_DIGITS}) >= 7 THEN {_PHONE_DIGITS} END"
 CONTACT_EDGES_SQL = f"""
-SELECT DISTINCT 'email' AS kind, {_EMAIL_KEY} AS key, Id FROM ({CONTACT_LAKE_SQL}) c WHERE Id IS NOT NULL AND {_EMAIL_KEY} IS NOT NULL AND {_EMAIL_KEY} <> ''
+SELECT DISTINCT 'email' AS kind, {_EMAIL_KEY} AS key, Id FROM ({CONTACT_LAKE_SQL}) c WHERE Id IS NOT NULL AND {_EMAIL_KEY} IS NOT NULL
 UNION
 SELECT DISTINCT 'phone' AS kind, {_PHONE_KEY} AS key, Id FROM ({CONTACT_LAKE_SQL}) c WHERE Id IS NOT NULL AND {_PHONE_KEY} IS NOT NULL
 """
@@ -516,8 +516,8 @@ def approx_distinct_contacts_per_account(contacts: DataFrame, lg_config_k: int =
     keyed = contacts.select("AccountId", F.when(F.col("Email") != "", email).alias("email_key"))
     agg = keyed.groupBy(F.col("AccountId").alias("account_id")).agg(
         F.count(F.lit(1)).alias("contacts"),
-        F.hll_sketch_agg(F.when(F.col("email_key") != "", F.col("email_key")), lg_config_k).alias("sketch"),
-        F.count(F.when(F.col("email_key") != "", F.col("email_key"))).alias("with_email"),
+        F.hll_sketch_agg("email_key", lg_config_k).alias("sketch"),
+        F.count("email_key").alias("with_email"),
     )
     estimate = F.when(F.col("with_email") == 0, F.lit(0)).otherwise(F.hll_sketch_estimate("sketch"))
     return agg.select("account_id", "contacts", estimate.cast("bigint").alias("distinct_emails"))

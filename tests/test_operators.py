@@ -106,8 +106,8 @@ def test_top_k_and_hll(spark):
     brute = {}
     for _, acc, email, _ in rows:
         c, s = brute.get(acc, (0, set()))
-        key = email.strip().lower()
-        brute[acc] = (c + 1, s | ({key} if key else set()))
+        key = email.strip().lower() if email != "" else None
+        brute[acc] = (c + 1, s | ({key} if key is not None else set()))
     assert est == {k: (c, len(s)) for k, (c, s) in brute.items()}
     top = [(r["rank"], r["specialty"], r["approx_count"]) for r in approx_top_specialties(df, k=2).collect()]
     assert top == [(1, "Cardiology", 20), (2, "GI", 20)]
