@@ -12,10 +12,9 @@ checkpointed state store, so a late change still lands in the right key and a re
 resumes from the last committed batch. Every micro-batch writes the keys it changed into
 its own ``batch_id`` partition, replacing that partition when a batch is replayed, so a
 replay after a failure neither loses nor double-applies a change. Readers take, per key,
-the most recent batch's value. Without a watermark the state holds one entry per key
-(opportunity, or day and stage, plus the seen update ids for de-duplication); a
-deployment that knows how late a repeated delivery can arrive can bound the latter with
-``dropDuplicatesWithinWatermark``.
+the most recent batch's value. The state holds one entry per key (opportunity, or day and
+stage); the ids seen for de-duplication are kept only within a watermark horizon on
+``received_at`` (see ``daily_change_counts_stream``).
 """
 
 from __future__ import annotations
@@ -72,9 +71,26 @@ def read_opportunity_state(spark: SparkSession, table_path: str) -> DataFrame:
     return live_rows(state).select(*STATE_COLUMNS)
 
 
-def daily_change_counts_stream(updates: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the daily-count job: distinct changes and deletes per UTC day and stage."""
-    once = updates.dropDuplicates(["update_id"])
+def daily_change_counts_stream(
+    updates: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    duplicate_horizon: str | None = "1 day",
+) -> StreamingQuery:
+    """Start the daily-count job: distinct changes and deletes per UTC day and stage.
+
+    A repeated delivery is an identical row, so it carries the same ``received_at`` as the
+    first one. With the feed arriving in ``received_at`` order, a watermark on
+    ``received_at`` therefore lets the de-duplication forget an ``update_id`` once the
+    stream has moved ``duplicate_horizon`` past it: any later copy is older than the
+    watermark and is dropped as well, so the seen-id state stays bounded instead of
+    growing with the whole feed. ``None`` keeps every id forever.
+    """
+    if duplicate_horizon:
+        once = updates.withWatermark("received_at", duplicate_horizon).dropDuplicatesWithinWatermark(["update_id"])
+    else:
+        once = updates.dropDuplicates(["update_id"])
     # The UTC calendar day of the instant, independent of the session's time zone.
     day = F.date_from_unix_date(F.floor(F.unix_micros("modified_at") / 86_400_000_000).cast("int"))
     counts = once.groupBy(day.alias("day"), "stage_name").agg(
