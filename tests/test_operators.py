@@ -1,6 +1,7 @@
 """Operators on small hand-built tables, checked against brute-force Python versions."""
 
 import datetime as dt
+import os
 import itertools
 import random
 
@@ -111,3 +112,27 @@ def test_top_k_and_hll(spark):
     assert est == {k: (c, len(s)) for k, (c, s) in brute.items()}
     top = [(r["rank"], r["specialty"], r["approx_count"]) for r in approx_top_specialties(df, k=2).collect()]
     assert top == [(1, "Cardiology", 20), (2, "GI", 20)]
+
+
+def test_duplicate_clusters_match_pairs_closure(spark, data_root):
+    from checking import duck
+
+    from crmlake.plans import common, contacts
+
+    folder = os.path.join(data_root, "odd")
+    pairs = duck(folder).execute(contacts.CONTACT_DUPLICATE_PAIRS_SQL).fetchall()
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b, _, _ in pairs:
+        parent[find(a)] = find(b)
+    groups = {}
+    for node in list(parent):
+        groups.setdefault(find(node), set()).add(node)
+    expected = {n: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for n in g}
+    got = {r["contact_id"]: (r["cluster_id"], r["cluster_size"]) for r in contacts.contact_duplicate_clusters(common.contacts(spark, folder)).collect()}
+    assert got == expected
