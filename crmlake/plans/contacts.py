@@ -570,7 +570,7 @@ def _report_contacts_sql() -> str:
         "o.Name AS opportunity",
         f"{rules['provider_full_name']} AS provider_full_name",
         "s.account_name AS billable_account",
-        "NULL AS contact_created_date",
+        f"{_created_date_sql('c.CreatedDate')} AS contact_created_date",
         "u1.Name AS primary_implementation_manager",
         "u2.Name AS cam_name",
         "u2.Email AS cam_email",
@@ -595,18 +595,24 @@ def _report_contacts_sql() -> str:
     )
 
 
-# The contact report's columns other than contact_created_date (whose format-free date
-# reading follows Spark's date cast), in report order.
-REPORT_CONTACTS_SQL = _report_contacts_sql()
+
+def _created_date_sql(col: str) -> str:
+    t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    pattern = "'^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?([T ].*)?$'"
+
+    def part(i: int) -> str:
+        return f"lpad(coalesce(nullif(regexp_extract({t}, {pattern}, {i}), ''), '1'), 2, '0')"
+
+    return (
+        f"CASE WHEN regexp_matches({t}, {pattern}, 's') AND substr({t}, 1, 4) <> '0000' THEN TRY_CAST("
+        f"regexp_extract({t}, {pattern}, 1) || '-' || {part(3)} || '-' || {part(5)} AS DATE) END"
+    )
 
 
-_CREATED_T = "regexp_replace(CreatedDate, '^\\s+|\\s+$', '', 'g')"
-_CREATED_RE = "'^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?([T ].*)?$'"
 CONTACT_CREATED_DATES_SQL = f"""
-SELECT DISTINCT Id AS contact_id,
-       CASE WHEN regexp_matches({_CREATED_T}, {_CREATED_RE}, 's') AND substr({_CREATED_T}, 1, 4) <> '0000' THEN TRY_CAST(
-            regexp_extract({_CREATED_T}, {_CREATED_RE}, 1) || '-' ||
-            lpad(coalesce(nullif(regexp_extract({_CREATED_T}, {_CREATED_RE}, 3), ''), '1'), 2, '0') || '-' ||
-            lpad(coalesce(nullif(regexp_extract({_CREATED_T}, {_CREATED_RE}, 5), ''), '1'), 2, '0') AS DATE) END AS contact_created_date
+SELECT DISTINCT Id AS contact_id, {_created_date_sql('CreatedDate')} AS contact_created_date
 FROM ({CONTACT_LAKE_SQL}) c
 """
+
+# The provider contact report in report order.
+REPORT_CONTACTS_SQL = _report_contacts_sql()
