@@ -616,3 +616,15 @@ FROM ({CONTACT_LAKE_SQL}) c
 
 # The provider contact report in report order.
 REPORT_CONTACTS_SQL = _report_contacts_sql()
+
+# Components by reachability over the pair graph (a recursive walk with set semantics).
+CONTACT_DUPLICATE_CLUSTERS_SQL = f"""
+WITH RECURSIVE p AS ({CONTACT_DUPLICATE_PAIRS_SQL}),
+e AS (SELECT contact_a AS a, contact_b AS b FROM p UNION SELECT contact_b, contact_a FROM p),
+walk(node, reach) AS (
+    SELECT a, a FROM e
+    UNION
+    SELECT walk.node, e.b FROM walk JOIN e ON walk.reach = e.a
+)
+SELECT node AS contact_id, min(reach) AS cluster_id, COUNT(DISTINCT reach) AS cluster_size FROM walk GROUP BY node
+"""
