@@ -628,3 +628,10 @@ walk(node, reach) AS (
 )
 SELECT node AS contact_id, min(reach) AS cluster_id, COUNT(DISTINCT reach) AS cluster_size FROM walk GROUP BY node
 """
+
+APPROX_TOP_SPECIALTIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, specialty) AS INTEGER) AS rank, specialty, n AS approx_count
+FROM (SELECT Specialty_Drop_Down__c AS specialty, COUNT(*) AS n FROM ({CONTACT_LAKE_SQL}) c
+      WHERE Specialty_Drop_Down__c IS NOT NULL GROUP BY 1)
+ORDER BY n DESC, specialty LIMIT 10
+"""
