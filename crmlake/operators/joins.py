@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crmlake.functions.parse import ident
+
 
 def attr_name(role: str, field: str) -> str:
     """Column name of a looked-up attribute."""
@@ -34,16 +36,20 @@ def lookup_join(
     key: str = "Id",
     spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add ``attrs`` of the ``dim`` row whose ``key`` equals ``fact[fk]`` (left outer)."""
+    """Add ``attrs`` of the ``dim`` row whose ``key`` equals ``fact[fk]`` (left outer).
+
+    The lookup side and the join condition are written as SQL text, so each lookup adds
+    three plan steps (project, join, drop) however wide the fact table is.
+    """
     key_col = f"__{role}_key"
-    lookup = dim.select(F.col(key).alias(key_col), *[F.col(a).alias(attr_name(role, a)) for a in attrs])
+    lookup = dim.selectExpr(f"{ident(key)} AS {ident(key_col)}", *[f"{ident(a)} AS {ident(attr_name(role, a))}" for a in attrs])
+    probe = ident(fk)
     if spread_by:
-        probe_col = f"__{role}_probe"
-        surrogate = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in spread_by]).cast("string"))
-        probe = fact.withColumn(probe_col, F.coalesce(F.col(fk), surrogate))
-        cond = (probe[probe_col] == lookup[key_col]) & probe[fk].isNotNull()
-        return probe.join(lookup, cond, "left").drop(probe_col, key_col)
-    return fact.join(lookup, fact[fk] == lookup[key_col], "left").drop(key_col)
+        salt = f"concat(char(0), CAST(xxhash64({', '.join(ident(c) for c in spread_by)}) AS STRING))"
+        cond = F.expr(f"coalesce({probe}, {salt}) = {ident(key_col)} AND {probe} IS NOT NULL")
+    else:
+        cond = F.expr(f"{probe} = {ident(key_col)}")
+    return fact.join(lookup, cond, "left").drop(key_col)
 
 
 def role_lookups(
