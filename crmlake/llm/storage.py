@@ -1,12 +1,34 @@
-"""Intermediate tables that survive lost executors."""
+"""Input tables, and intermediate ones that survive lost executors."""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
+import crmlake
 from crmlake.session import scratch_path
 
 
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One input table of a folder."""
+    find_library(spark)
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def find_library(spark: SparkSession) -> None:
+    """Let Python tasks import this library from where the session imported it.
+
+    That matters on one machine, where the library may lie anywhere; the machines of a
+    cluster have it installed.
+    """
+    root = str(Path(crmlake.__file__).parents[1])
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` once to the shared workspace and read it back.
 
@@ -16,8 +38,3 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = scratch_path(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table of a folder."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
