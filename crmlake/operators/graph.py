@@ -1,10 +1,11 @@
-"""Connected components of a bipartite node-key graph, by min-label propagation.
+"""Connected components by star contraction.
 
-Nodes (e.g. contacts) are linked when they share a key (an e-mail, a phone number).
-Each round every key takes the smallest label among its nodes and every node the
-smallest label among its keys; labels only shrink, and the loop stops when none changes.
-A round is two grouped aggregations and two joins over the incidence list, so it stays
-linear in the input however many nodes share one key: no node pairs are formed.
+Each round hangs the neighbours of every node on the smallest node among them, first the
+larger neighbours, then the smaller ones. That keeps the components and at least halves
+long chains, so the number of rounds grows with the logarithm of the longest path. A round
+is two grouped minima and two joins over the links; a node with very many links is
+pre-aggregated, and its join is split like any skewed join. Links are written to the shared
+workspace between rounds.
 """
 
 from __future__ import annotations
@@ -12,39 +13,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmlake.session import workspace_dir
+from crmlake.session import stored
 
 
-def connected_components(edges: DataFrame, checkpoint: bool = True, max_rounds: int = 100) -> DataFrame:
-    """Components of the graph given as distinct ``(key, node)`` incidences.
+def components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) of all nodes that ``links`` connects.
 
-    Returns ``(node, component, size)`` for nodes in components of two or more nodes;
-    ``component`` is the smallest node of the component (code point order) and ``size``
-    its number of distinct nodes. Lineage is cut each round with ``checkpoint()``, which
-    writes to the shared folder named by ``spark.checkpoint.dir``.
+    ``links`` has two columns of one type, in any order and number; links with a null end or
+    from a node to itself connect nothing.
     """
-    if checkpoint:
-        workspace_dir(edges.sparkSession)
-    inc = edges.select("key", "node").where(F.col("key").isNotNull() & F.col("node").isNotNull()).dropDuplicates()
-    # Keys held by a single node cannot link anything.
-    shared = inc.groupBy("key").agg(F.countDistinct("node").alias("n")).where(F.col("n") > 1).select("key")
-    inc = inc.join(shared, "key")
-    if checkpoint:
-        inc = inc.checkpoint()
-    labels = inc.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        key_label = inc.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = inc.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("plabel"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"), F.col("label").alias("old")
-        )
-        if checkpoint:
-            updated = updated.checkpoint()
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
+    a, b = (F.col(c) for c in links.columns)
+    links = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+    links, before = stored(links, "links"), None
+    while True:
+        seen = links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if seen == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").where(F.col("size") >= 2).select("node", F.col("label").alias("component"), "size")
+        before = seen
+        both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).union(links.select("low", "high"))
+        least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+        larger = both.where("other > node").join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
+        larger = larger.distinct()
+        least = larger.groupBy("node").agg(F.min("other").alias("least"))
+        hung = larger.join(least, "node").select(
+            F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other")).alias("high"), F.col("least").alias("low")
+        )
+        links = stored(hung.distinct(), "links")
+    roots = links.select(F.col("low").alias("node")).distinct().withColumn("component", F.col("node"))
+    return links.select(F.col("high").alias("node"), F.col("low").alias("component")).union(roots)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Components of nodes that share keys, from ``(key, node)`` incidences.
+
+    Returns ``(node, component, size)`` for nodes in components of two or more nodes;
+    ``component`` is the smallest node of the component (code point order). Each node is
+    linked to the smallest node of its key, so a key shared by many nodes gives one link
+    for each, never pairs.
+    """
+    edges = edges.where("key is not null and node is not null")
+    hubs = edges.groupBy("key").agg(F.min("node").alias("hub"))
+    found = stored(components(edges.join(hubs, "key").select("node", "hub")), "components")
+    sizes = found.groupBy("component").agg(F.count("*").alias("size"))
+    return found.join(sizes, "component").select("node", "component", "size")

@@ -21,6 +21,7 @@ from crmlake.functions.rules import (
     text_literal,
 )
 from crmlake.operators.cleaning import restore_nulls
+from crmlake.operators.graph import connected_components
 from crmlake.operators.joins import attr_name, lookup_join, role_lookups
 from crmlake.plans import common, sqltext as S
 from crmlake.plans.layouts import ACCOUNT_COLUMNS, CONTACT_FIELDS, CONTACT_USER_LOOKUPS
@@ -446,9 +447,11 @@ def contact_keys(contacts: DataFrame) -> DataFrame:
 def _key_edges(contacts: DataFrame) -> DataFrame:
     """Distinct (kind, key, Id) incidences: which contacts carry which key."""
     keys = contact_keys(contacts).where(F.col("Id").isNotNull())
-    email = keys.where(F.col("email_key").isNotNull()).select(F.lit("email").alias("kind"), F.col("email_key").alias("key"), "Id")
-    phone = keys.where(F.col("phone_key").isNotNull()).select(F.lit("phone").alias("kind"), F.col("phone_key").alias("key"), "Id")
-    return email.unionByName(phone).dropDuplicates()
+    both = F.array(
+        F.struct(F.lit("email").alias("kind"), F.col("email_key").alias("key")),
+        F.struct(F.lit("phone").alias("kind"), F.col("phone_key").alias("key")),
+    )
+    return keys.select(F.inline(both), "Id").where(F.col("key").isNotNull()).dropDuplicates()
 
 
 def contact_duplicate_pairs(contacts: DataFrame) -> DataFrame:
@@ -486,20 +489,11 @@ GROUP BY 1, 2
 """
 
 
-def contact_duplicate_clusters(contacts: DataFrame, checkpoint: bool = True, max_rounds: int = 100) -> DataFrame:
-    """Connected components of contacts linked through shared e-mail or mobile keys.
-
-    Min-label propagation over the bipartite contact-key graph: each key takes the
-    smallest label of its contacts, each contact the smallest label of its keys, until no
-    label changes. Work per round is linear in the incidences; no pair is ever formed, so
-    a key shared by thousands of contacts costs one group, not millions of pairs. Lineage
-    is cut each round with a checkpoint to the shared checkpoint folder.
-    """
-    from crmlake.operators.graph import connected_components
-
+def contact_duplicate_clusters(contacts: DataFrame) -> DataFrame:
+    """Connected components of contacts linked through shared e-mail or mobile keys."""
     edges = _key_edges(contacts).select(F.concat_ws("\u0001", "kind", "key").alias("key"), F.col("Id").alias("node"))
-    comps = connected_components(edges, checkpoint=checkpoint, max_rounds=max_rounds)
-    return comps.select(F.col("node").alias("contact_id"), F.col("component").alias("cluster_id"), F.col("size").alias("cluster_size"))
+    found = connected_components(edges)
+    return found.select(F.col("node").alias("contact_id"), F.col("component").alias("cluster_id"), F.col("size").alias("cluster_size"))
 
 
 def contact_duplicate_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
