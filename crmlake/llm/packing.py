@@ -11,7 +11,7 @@ the corpus.
 
 from __future__ import annotations
 
-import re
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -23,71 +23,74 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crmlake.llm.storage import stored, table
+from crmlake.llm.storage import table
+from crmlake.session import stored
 
-#: Words of plain letters, perhaps closed by full stops or commas.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
-#: Bytes of text split into words at a time.
-CHUNK = 4 << 20
+#: Words of letters only.
+PLAIN = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+#: Full stops and commas that close a word; they are tokens of their own.
+CLOSED = r"([a-zà-öø-ÿ])([.,]+)(\s|$)"
+#: Words turned into ids at a time.
+RUN = 1 << 20
 
 
 class WordTokenizer:
     """Token ids of whole texts, with each distinct word looked up once.
 
-    For tokenizers that split text at white space before anything else and keep none of
-    it: there the ids of a text are the ids of its words, one after the other. Plain words
-    skip the general normalizer, which changes nothing about them but their case.
+    For tokenizers that split text at white space before anything else, keep none of it and
+    lower the case: there the ids of a text are the ids of its words, one after the other.
+    Plain words skip the general normalizer, which changes nothing about them but their case.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        alphabet = _byte_alphabet()
-        self.letters = {code: alphabet[code] for code in range(256)}
-        self.tails: dict[str, list[int]] = {"": []}
+        self.letters = dict(enumerate(_byte_alphabet()))
 
-    def _general(self, words: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def word_ids(self, words: list[str]) -> list[list[int]]:
-        found: list[list[int]] = []
-        others = []
+    def word_ids(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and where in it those of each word start and how many they are."""
         tokenize = self.tokenizer.model.tokenize
-        for word in words:
-            plain = PLAIN.fullmatch(word)
-            if not plain:
-                others.append(len(found))
-                found.append([])
-                continue
-            stem, tail = plain.groups()
-            stem = stem.lower()
-            if not stem.isascii():
-                stem = stem.encode().decode("latin-1").translate(self.letters)
-            if tail not in self.tails:
-                self.tails[tail] = self._general([tail])[0]
-            found.append([token.id for token in tokenize(stem)] + self.tails[tail])
-        for at, ids in zip(others, self._general([words[i] for i in others])):
-            found[at] = ids
-        return found
-
-    def text_ids(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, each followed by ``end``, and the number of ids of each text."""
-        words = pc.ascii_split_whitespace(texts)
-        owner = pc.list_parent_indices(words).to_numpy()
+        plain = pc.match_substring_regex(words, PLAIN)
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(pc.invert(plain))])
+        ids, sizes = array("I"), np.zeros(len(words), np.int64)
+        for at, word in zip(order, words.filter(plain).to_pylist()):
+            word = word.lower()
+            if not word.isascii():
+                word = word.encode().decode("latin-1").translate(self.letters)
+            found = [token.id for token in tokenize(word)]
+            ids.extend(found)
+            sizes[at] = len(found)
+        others = words.filter(pc.invert(plain)).to_pylist()
+        for at, found in zip(order[len(order) - len(others) :], self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            ids.extend(found.ids)
+            sizes[at] = len(found.ids)
+        starts = np.zeros(len(words), np.int64)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        return np.frombuffer(ids, np.uint32), starts, sizes
+
+    def text_ids(self, texts: pa.StringArray, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of all texts, each followed by ``end``, and the number of ids of each text.
+
+        Comes in runs of texts, because ids need more room than the texts.
+        """
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # else case could tell a special token
+            texts = pc.ascii_lower(texts)
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, CLOSED, r"\1 \2\3"))
+        stops = words.offsets.to_numpy() - words.offsets[0].as_py()
         coded = words.flatten().dictionary_encode()
-        ids = self.word_ids(coded.dictionary.to_pylist())
-        sizes = np.array([len(i) for i in ids], np.int64)
-        pool = np.fromiter((i for word in ids for i in word), np.uint32, int(sizes.sum()))
-        starts = np.cumsum(sizes) - sizes
+        pool, starts, sizes = self.word_ids(coded.dictionary)
         # The end id is one more word at the close of each text.
-        codes = coded.indices.to_numpy()
-        closes = np.searchsorted(owner, np.arange(len(texts)), side="right")
-        codes = np.insert(codes, closes, len(sizes))
-        owner = np.insert(owner, closes, np.arange(len(texts)))
-        sizes, starts, pool = np.append(sizes, 1), np.append(starts, len(pool)), np.append(pool, np.uint32(end))
-        each = sizes[codes]
-        ends = np.cumsum(each)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[codes] - (ends - each), each)
-        return pool[at], np.bincount(owner, weights=each, minlength=len(texts)).astype(np.int64)
+        pool, starts, sizes = np.append(pool, np.uint32(end)), np.append(starts, len(pool)), np.append(sizes, 1)
+        codes = np.insert(coded.indices.to_numpy(), stops[1:], len(sizes) - 1)
+        stops = stops + np.arange(len(stops))
+        first = 0
+        while first < len(texts):
+            last = max(first + 1, int(np.searchsorted(stops, stops[first] + RUN, side="right")) - 1)
+            run = codes[stops[first] : stops[last]]
+            each = sizes[run]
+            ends = np.cumsum(each)
+            at = np.arange(ends[-1]) + np.repeat(starts[run] - (ends - each), each)
+            yield pool[at], np.diff(ends[stops[first + 1 : last + 1] - stops[first] - 1], prepend=0)
+            first = last
 
 
 def _byte_alphabet() -> list[str]:
@@ -100,17 +103,6 @@ def _byte_alphabet() -> list[str]:
     return [chr(code if code in shown else next(hidden)) for code in range(256)]
 
 
-def chunks(texts: pa.Array, size: int = CHUNK) -> Iterator[tuple[int, pa.Array]]:
-    """Runs of texts of about ``size`` bytes in all, with the place of the first."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < len(texts):
-        before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
-        yield start, texts.slice(start, stop - start)
-        start = stop
-
-
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096, end: int = 2) -> DataFrame:
     """One row per piece of a document: ``doc_id``, ``start``, ``ids``, ``doc_tokens``, ``sequence_id``, ``offset``.
 
@@ -127,21 +119,22 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096, end: int
         words = WordTokenizer(definition.value)
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for start, texts in chunks(batch.column("text").fill_null("")):
-                ids, counts = words.text_ids(texts, end)
+            start = 0
+            for ids, counts in words.text_ids(batch.column("text").fill_null(""), end):
                 ends = np.cumsum(counts)
                 offsets = pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").slice(start, len(texts)),
-                        pa.array(np.full(len(texts), part, np.int32)),
+                        batch.column("doc_id").slice(start, len(counts)),
+                        pa.array(np.full(len(counts), part, np.int32)),
                         pa.array(before + ends - counts),
                         pa.array(counts),
-                        pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets, pa.py_buffer(ids)]),
+                        pa.Array.from_buffers(pa.binary(), len(counts), [None, offsets, pa.py_buffer(ids)]),
                     ],
                     ["doc_id", "part", "before", "doc_tokens", "all_ids"],
                 )
                 before += int(ends[-1])
+                start += len(counts)
 
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, part int, before long, doc_tokens long, all_ids binary"
@@ -149,7 +142,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096, end: int
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
-    placed = tokens.join(bases, "part").withColumn("place", F.col("base") + F.col("before"))
+    placed = tokens.join(F.broadcast(bases), "part")  # a row for each task of the first pass
+    placed = placed.withColumn("place", F.col("base") + F.col("before"))
     last = F.expr(f"(place + doc_tokens - 1) div {length}")
     pieces = placed.withColumn("sequence_id", F.explode(F.sequence(F.expr(f"place div {length}"), last)))
     pieces = pieces.withColumn("start", F.greatest(F.col("sequence_id") * length - F.col("place"), F.lit(0)))

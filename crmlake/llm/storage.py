@@ -1,4 +1,4 @@
-"""Input tables, and intermediate ones that survive lost executors."""
+"""Input tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 import crmlake
-from crmlake.session import scratch_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,14 +26,3 @@ def find_library(spark: SparkSession) -> None:
     paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
     if root not in paths:
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
-
-
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` once to the shared workspace and read it back.
-
-    Later stages then read files instead of repeating the work, also after an executor is
-    lost, and every reader sees the same rows.
-    """
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
