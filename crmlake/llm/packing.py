@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from crmlake.llm.shingles import chunks
 from crmlake.llm.storage import table
 from crmlake.session import stored
 
@@ -30,8 +32,8 @@ from crmlake.session import stored
 PLAIN = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 #: Full stops and commas that close a word; they are tokens of their own.
 CLOSED = r"([a-zà-öø-ÿ])([.,]+)(\s|$)"
-#: Words turned into ids at a time.
-RUN = 1 << 20
+#: Bytes of text whose distinct words are looked up together, and words turned into ids at a time.
+CHUNK, RUN = 12 << 20, 1 << 18
 
 
 class WordTokenizer:
@@ -120,7 +122,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096, end: int
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             start = 0
-            for ids, counts in words.text_ids(batch.column("text").fill_null(""), end):
+            texts = batch.column("text").fill_null("")
+            for ids, counts in chain.from_iterable(words.text_ids(part, end) for _, part in chunks(texts, CHUNK)):
                 ends = np.cumsum(counts)
                 offsets = pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
