@@ -11,6 +11,7 @@ the corpus.
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterator
 from itertools import chain
@@ -33,7 +34,7 @@ PLAIN = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 #: Full stops and commas that close a word; they are tokens of their own.
 CLOSED = r"([a-zà-öø-ÿ])([.,]+)(\s|$)"
 #: Bytes of text whose distinct words are looked up together, and words turned into ids at a time.
-CHUNK, RUN = 12 << 20, 1 << 18
+CHUNK, RUN = 8 << 20, 1 << 18
 
 
 class WordTokenizer:
@@ -118,6 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096, end: int
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         words = WordTokenizer(definition.value)
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -138,6 +140,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096, end: int
                 )
                 before += int(ends[-1])
                 start += len(counts)
+            pa.default_memory_pool().release_unused()
 
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {key}, part int, before long, doc_tokens long, all_ids binary"
@@ -176,6 +179,4 @@ def piece_checksums(pieces: DataFrame) -> DataFrame:
 
 def default_tokenizer() -> str:
     """The 49,000-word tokenizer in the folder that TOKENIZER_DIR names."""
-    import os
-
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
