@@ -8,8 +8,8 @@ agree in one block up to a quarter of the radius, and a table over all values of
 lists the items that near. What the index finds within the radius is then verified on the
 shingles themselves, weighted by how often they occur.
 
-A window can only reach the threshold if it holds most shingles of the item, so windows
-without any shingle of the benchmark, which is nearly all of them, need no fingerprint.
+A window can only reach the threshold if most of its shingles are shingles of the
+benchmark. That rules out nearly all windows before they need a fingerprint.
 """
 
 from __future__ import annotations
@@ -97,39 +97,46 @@ class Benchmark:
             rows = np.flatnonzero(counts == length)
             self.index[length] = rows, HammingIndex([simhash(parts[row]) for row in rows])
         self.known = np.unique(hashes)
-        self.lengths = {}  # lengths of the items that hold a shingle
+        self.sizes = {min(n, shingle) for n in self.index}  # of shingles, in words
+        self.lengths: dict[int, set[int]] = {}  # of the items that hold a shingle
         for row, part in enumerate(parts):
-            for value in set(part.tolist()):
+            for value in part.tolist():
                 self.lengths.setdefault(value, set()).add(int(counts[row]))
 
-    def find(self, words: np.ndarray) -> Iterator[tuple[int, float, int]]:
-        """Best window of each item in a text: item, similarity and first word."""
-        by_size = {}
-        sizes = sorted({min(length, self.shingle) for length in self.index})
-        for size in sizes:
-            if len(words) >= size:
-                by_size[size] = shingle_hashes(words, np.array([len(words)]), size)[0]
-        best: dict[int, tuple[float, int]] = {}
-        for size, hashes in by_size.items():
-            at = np.searchsorted(self.known, hashes)
-            hits = np.flatnonzero(self.known[np.minimum(at, len(self.known) - 1)] == hashes)
-            starts: dict[int, set[int]] = {}
-            for hit in hits.tolist():
-                for length in self.lengths[int(hashes[hit])]:
-                    if min(length, self.shingle) == size:
-                        first = max(0, hit - length + size)
-                        starts.setdefault(length, set()).update(range(first, min(hit, len(words) - length) + 1))
-            for length, places in starts.items():
-                rows, index = self.index[length]
-                n = length - size + 1
-                for start in sorted(places):
-                    window = hashes[start : start + n]
-                    for row in rows[index.near(simhash(window))].tolist():
-                        alike = similarity(self.bags[row], Counter(window.tolist()))
-                        if alike >= self.threshold and alike > best.get(row, (0.0, 0))[0]:
-                            best[row] = alike, start
-        for row, (alike, start) in sorted(best.items()):
-            yield row, alike, start
+    def search(self, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
+        """Best window of each leaked item in many texts: text, item, similarity and first word."""
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        for size in self.sizes:
+            hashes, n = shingle_hashes(words, counts, size)
+            held = np.flatnonzero(self.known[np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)] == hashes)
+            ends = np.cumsum(n)
+            places: dict[tuple[int, int], list[int]] = {}
+            for text, at in zip(np.searchsorted(ends, held, side="right").tolist(), held.tolist()):
+                for length in self.lengths[int(hashes[at])]:
+                    if min(length, self.shingle) == size and length <= counts[text]:
+                        places.setdefault((text, length), []).append(at)
+            for (text, length), at in places.items():
+                start = int(ends[text] - n[text])
+                for row, alike, first in self._compare(hashes[start : ends[text]], np.array(at) - start, length, length - size + 1):
+                    if alike > best.get((text, row), (0.0, 0))[0]:
+                        best[text, row] = alike, first
+        for (text, row), (alike, first) in sorted(best.items()):
+            yield text, row, alike, first
+
+    def _compare(self, hashes: np.ndarray, held: np.ndarray, length: int, n: int) -> Iterator[tuple[int, float, int]]:
+        """Windows of ``n`` shingles that are similar to an item of ``length`` words.
+
+        ``held`` are the places of shingles that such items have.
+        """
+        rows, index = self.index[length]
+        seen = np.concatenate([[0], np.cumsum(np.bincount(held, minlength=len(hashes)))])
+        # To reach the threshold, that share of the window must be shingles of such items.
+        for first in np.flatnonzero(seen[n:] - seen[:-n] >= self.threshold * n).tolist():
+            window = hashes[first : first + n]
+            for row in rows[index.near(simhash(window))].tolist():
+                alike = similarity(self.bags[row], Counter(window.tolist()))
+                if alike >= self.threshold:
+                    yield row, alike, first
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle: int = 5) -> DataFrame:
@@ -154,11 +161,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, sh
             for batch in batches:
                 kinds = [batch.schema.field("doc_id").type, None, pa.float64(), pa.int64(), pa.int64()]
                 for start, texts in chunks(batch.column("text")):
-                    words, counts = word_hashes(texts)
-                    rows = []
-                    for at, part in enumerate(np.split(words, np.cumsum(counts)[:-1]), start):
-                        for row, alike, first in sought.find(part):
-                            rows.append((batch.column("doc_id")[at].as_py(), sought.ids[row], alike, first, int(sought.counts[row])))
+                    rows = [
+                        (batch.column("doc_id")[start + text].as_py(), sought.ids[row], alike, first, int(sought.counts[row]))
+                        for text, row, alike, first in sought.search(*word_hashes(texts))
+                    ]
                     if rows:
                         columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
                         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "similarity", "first_word", "n_words"])
