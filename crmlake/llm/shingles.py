@@ -11,6 +11,8 @@ import xxhash
 
 #: Bytes of text hashed at a time.
 CHUNK = 4 << 20
+#: Hash of the empty word, which no text has: free to mark the end of a text.
+END = np.uint64(xxhash.xxh3_64_intdigest(b""))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -31,20 +33,26 @@ def chunks(texts: pa.Array, size: int = CHUNK) -> Iterator[tuple[int, pa.Array]]
         start = stop
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words, A-Z lower-cased, and the number of words of each text.
+def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct words, the place of each text's words among them, and their number.
 
-    A word is a run of anything but ASCII white space. A null text has none.
+    A word is a run of anything but ASCII white space, with A-Z lower-cased. A null text has
+    none. The hashes are 64-bit, and none is that of an empty word, ``END``.
     """
     words = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     owner = pc.list_parent_indices(words).to_numpy()
     coded = words.flatten().dictionary_encode()
     names = coded.dictionary.cast(pa.binary()).to_pylist()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64, len(names))
-    real = np.array([name != b"" for name in names], bool)
-    codes = coded.indices.to_numpy()
-    kept = real[codes] if len(names) else np.zeros(0, bool)
-    return hashes[codes[kept]], np.bincount(owner[kept], minlength=len(texts))
+    real, codes = hashes != END, coded.indices.to_numpy()
+    kept = real[codes]
+    return hashes[real], (np.cumsum(real) - 1)[codes[kept]], np.bincount(owner[kept], minlength=len(texts))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts, and the number of words of each text."""
+    hashes, codes, counts = coded_words(texts)
+    return hashes[codes], counts
 
 
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
