@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from crmlake.llm.shingles import chunks, mix, shingle_hashes, word_hashes
 from crmlake.llm.storage import table
@@ -152,6 +152,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, sh
     items = benchmark.select("item_id", "text").where("text is not null").orderBy("item_id", "text")
     key, item = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {key}, item_id {item}, similarity double, first_word long, n_words long"
+    item_kind = to_arrow_type(benchmark.schema["item_id"].dataType)
     found = spark.createDataFrame([], schema)
     for block in _blocks(items.toLocalIterator()):
         listed = spark.sparkContext.broadcast(([r.item_id for r in block], [r.text for r in block]))
@@ -159,7 +160,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, sh
         def search(batches: Iterator[pa.RecordBatch], listed=listed) -> Iterator[pa.RecordBatch]:
             sought = Benchmark(*listed.value, shingle, threshold)
             for batch in batches:
-                kinds = [batch.schema.field("doc_id").type, None, pa.float64(), pa.int64(), pa.int64()]
+                kinds = [batch.schema.field("doc_id").type, item_kind, pa.float64(), pa.int64(), pa.int64()]
                 for start, texts in chunks(batch.column("text")):
                     rows = [
                         (batch.column("doc_id")[start + text].as_py(), sought.ids[row], alike, first, int(sought.counts[row]))
