@@ -68,7 +68,8 @@ def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np
     padded = np.append(words, np.zeros(size, np.uint64))
     for k in range(size):
         part = np.where(length > k, padded[first + k], np.uint64(0))
-        joined = mix(joined * np.uint64(0x9E3779B97F4A7C15) + part)
+        longer = mix(joined * np.uint64(0x9E3779B97F4A7C15) + part)
+        joined = np.where(length > k, longer, joined)
     return joined, n
 
 

@@ -162,7 +162,7 @@ def test_repeated_passages_in_small_blocks(docs, monkeypatch):
 
 def test_leaks_are_found_and_clean_texts_are_not(spark, docs):
     item = " ".join(f"q{i}" for i in range(30))
-    changed = item.replace("q3 ", "other ").upper()
+    changed = item.replace("q0 ", "other ").upper()
     rows = [(1000, f"before {item} after"), (1001, f"x y {changed}"), (1002, item[:40]), (1003, "tiny item"), (1004, None)]
     items = spark.createDataFrame([(1, item), (2, "tiny item"), (3, None), (4, "")], "item_id int, text string")
     found = decontaminate.find_leaks(docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string")), items)
