@@ -66,7 +66,7 @@ _NO_YEAR_ZERO = "(?!0000)"
 
 
 def strict_date_sql(x: str) -> str:
-    return f"CASE WHEN {x} RLIKE '^{_NO_YEAR_ZERO}[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_cast({x} AS DATE) END"
+    return f"CASE WHEN {x} RLIKE '^{_NO_YEAR_ZERO}[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\\\z' THEN try_cast({x} AS DATE) END"
 
 
 def iso_prefix_date_sql(x: str) -> str:
@@ -76,7 +76,7 @@ def iso_prefix_date_sql(x: str) -> str:
 def iso_wall_timestamp_sql(x: str) -> str:
     head = f"substring({x}, 1, 19)"
     return (
-        f"CASE WHEN {head} RLIKE '^{_NO_YEAR_ZERO}[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$' "
+        f"CASE WHEN {head} RLIKE '^{_NO_YEAR_ZERO}[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\\\z' "
         f"THEN try_cast({head} AS TIMESTAMP) END"
     )
 

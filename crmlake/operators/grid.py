@@ -68,7 +68,7 @@ def label_positions(fill: DataFrame, header: DataFrame, prefix: str = "cols_") -
     as equal) are named ``prefix`` + their new position; the others keep their label.
     """
     kept = fill.where("kept").join(header.select("sheet", "position", "label"), ["sheet", "position"], "left")
-    norm = F.coalesce(F.trim(F.col("label")), F.lit(""))
+    norm = F.when(F.trim(F.col("label")) != "", F.col("label")).otherwise("")
     first = kept.where(F.col("new_position") == 0).select("sheet", norm.alias("first_label"))
     named = kept.join(first, "sheet", "left")
     name = F.when(norm == F.col("first_label"), F.concat(F.lit(prefix), F.col("new_position").cast("string"))).otherwise(F.col("label"))

@@ -12,10 +12,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmlake.functions.parse import iso_prefix_date
 from crmlake.operators.cleaning import lake_view, restore_nulls
 from crmlake.plans.vocabulary import NULL_TOKEN
-from crmlake.session import AS_OF_CONF
+from crmlake.session import AS_OF_CONF, stored
 from crmlake.sources.lake import read_export
 
 CONTACTS = "crm_contacts"
@@ -28,14 +27,32 @@ ROSTER_GRID = "roster_grid"
 SCORECARD_GRID = "scorecard_grid"
 
 
+#: Landed exports of this process, by session, export and state of its files.
+_LANDED: dict[tuple, DataFrame] = {}
+
+
+def landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An export as its lake snapshot reads back: blank rows dropped, marker read as NULL.
+
+    Finding blank rows takes every column, so the snapshot is written once for each state
+    of the export's files, and jobs read only the columns they use from it.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder}/{name}.parquet")
+    state = files.agg(F.count("*"), F.sum("length"), F.max("modificationTime")).first()
+    key = (spark.sparkContext.applicationId, folder, name, *state)
+    if key not in _LANDED:
+        _LANDED[key] = stored(lake_view(read_export(spark, folder, name), NULL_TOKEN), f"landed-{name}")
+    return _LANDED[key]
+
+
 def contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Contact snapshot: blank rows dropped, marker read as NULL, repeats kept."""
-    return lake_view(read_export(spark, folder, CONTACTS), NULL_TOKEN)
+    return landed(spark, folder, CONTACTS)
 
 
 def opportunities(spark: SparkSession, folder: str) -> DataFrame:
     """Opportunity snapshot: blank rows dropped, marker read as NULL, repeats kept."""
-    return lake_view(read_export(spark, folder, OPPORTUNITIES), NULL_TOKEN)
+    return landed(spark, folder, OPPORTUNITIES)
 
 
 def lookup_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,17 +80,10 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def resolve_as_of(spark: SparkSession, opportunities_df: DataFrame, as_of: str | _dt.date | None = None) -> str:
+def run_date(spark: SparkSession, as_of: str | _dt.date | None = None) -> str:
     """The run date of look-back windows and forecasts.
 
-    Taken from the argument, else from the session setting ``crmlake.as_of``, else from the
-    extract itself: the day of its latest readable modification, which is the day the
-    export was taken.
+    Taken from the argument, else from the session setting ``crmlake.as_of``, else today's
+    date; never from the data, where one date in the future would move every window.
     """
-    if as_of is not None:
-        return str(as_of)
-    configured = spark.conf.get(AS_OF_CONF, None)
-    if configured:
-        return configured
-    latest = opportunities_df.agg(F.max(iso_prefix_date("LastModifiedDate"))).first()[0]
-    return str(latest if latest is not None else _dt.date.today())
+    return str(as_of or spark.conf.get(AS_OF_CONF, None) or _dt.date.today())

@@ -10,6 +10,7 @@ changes) never lands in a single task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -50,11 +51,29 @@ def upsert_opportunity_updates(updates: DataFrame, state: DataFrame | None = Non
 
 
 def upsert_opportunity_updates_job(spark: SparkSession, folder: str, state_path: str | None = None) -> DataFrame:
-    """Merge the whole feed into a keyed table stored under the workspace; returns its live rows."""
+    """Merge the feed into the keyed table at ``state_path`` (a new one if not given); its live rows."""
     path = state_path or scratch_path(spark, "opportunity-state")
-    state, _ = upsert_opportunity_updates(feed(spark, folder))
-    lake_overwrite(state, path)
-    return live_rows(lake_scan(spark, path)).select(*STATE_COLUMNS)
+    return live_rows(merge_into_table(spark, path, feed(spark, folder))).select(*STATE_COLUMNS)
+
+
+def merge_into_table(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
+    """Merge changes into the table at ``path`` and return its new state, deletes included.
+
+    Each merge publishes a whole new ``version=N`` folder beside the earlier ones, so a
+    reader or a merge that fails never meets half a table.
+    """
+    try:
+        rows = spark.read.parquet(path)
+        latest = rows.agg(F.max("version")).first()[0]
+        state = rows.where(F.col("version") == latest).drop("version")
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        state, latest = None, 0
+    merged, _ = upsert_opportunity_updates(updates, state)
+    published = f"{path}/version={latest + 1}"
+    merged.write.parquet(published)
+    return spark.read.parquet(published)
 
 
 UPSERT_OPPORTUNITY_UPDATES_SQL = """

@@ -74,7 +74,7 @@ def roster_header_check(grid: DataFrame, expected: list[str] = ROSTER_HEADER) ->
 
 def require_roster_headers(grid: DataFrame, expected: list[str] = ROSTER_HEADER) -> None:
     """Fail when any tab lacks the expected header, naming the tabs."""
-    bad = roster_header_check(grid, expected).where(~F.col("header_ok")).select("sheet").limit(20).collect()
+    bad = roster_header_check(grid, expected).where(~F.col("header_ok")).select("sheet").collect()
     if bad:
         raise ValueError("roster tabs without the expected header: " + ", ".join(r[0] for r in bad))
 

@@ -31,7 +31,7 @@ def win_features(opps: DataFrame) -> DataFrame:
     amount = to_float("Amount", "double")
     return rows.select(
         F.col("Id").alias("opportunity_id"),
-        (F.col("IsClosed") == "True").alias("closed"),
+        F.col("IsClosed").eqNullSafe("True").alias("closed"),
         F.when(F.col("IsWon") == "True", 1.0).otherwise(0.0).alias("label"),
         F.log1p(F.when(amount.isNotNull() & ~F.isnan(amount) & (amount > 0), amount).otherwise(0.0)).alias("log_amount"),
         F.coalesce(to_int("Opportunity_Age__c").cast("double"), F.lit(0.0)).alias("age"),
@@ -81,7 +81,8 @@ def stage_duration_forecast(history: DataFrame, current: DataFrame, as_of: str,
 
     From the stage history: for every stage, the median time from entering that stage to
     entering a closed stage, over opportunities that did close. An open opportunity is
-    expected to close that long after it entered its current stage (not before ``as_of``).
+    expected to close that long after it entered its current stage (not before ``as_of``);
+    a stage that no closed opportunity went through gives no date.
     """
     closed_at = history.where(F.col("stage_name").isin(*CLOSED_STAGES)).groupBy("opportunity_id").agg(F.min("modified_at").alias("closed_at"))
     entered = history.join(closed_at, "opportunity_id").where(F.col("modified_at") < F.col("closed_at"))
@@ -89,11 +90,9 @@ def stage_duration_forecast(history: DataFrame, current: DataFrame, as_of: str,
     per_stage = entered.groupBy("stage_name").agg(
         F.percentile_approx(to_close, 0.5, accuracy).alias("median_days_to_close"), F.count(F.lit(1)).alias("observations")
     )
-    latest = history.groupBy("opportunity_id").agg(F.max(F.struct("seq", "modified_at")).alias("m")).select(
-        "opportunity_id", F.col("m.modified_at").alias("entered_at")
-    )
+    latest = history.groupBy("opportunity_id", "stage_name").agg(F.max("modified_at").alias("entered_at"))
     open_deals = current.where(F.col("stage_name").isNotNull() & ~F.col("stage_name").isin(*CLOSED_STAGES))
-    joined = open_deals.join(latest, "opportunity_id", "left").join(per_stage, "stage_name", "left")
+    joined = open_deals.join(latest, ["opportunity_id", "stage_name"], "left").join(per_stage, "stage_name", "left")
     start = F.coalesce(F.col("entered_at"), F.col("modified"))
     expected = F.date_add(F.to_date(start), F.ceil(F.col("median_days_to_close")).cast("int"))
     return joined.select(
@@ -101,17 +100,15 @@ def stage_duration_forecast(history: DataFrame, current: DataFrame, as_of: str,
         "stage_name",
         start.alias("entered_stage_at"),
         F.col("median_days_to_close"),
-        F.greatest(expected, F.lit(as_of).cast("date")).alias("expected_close"),
+        F.when(expected.isNotNull(), F.greatest(expected, F.lit(as_of).cast("date"))).alias("expected_close"),
     )
 
 
 def stage_duration_forecast_job(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
-    from crmlake.plans.opportunities import export_as_of
-
     updates = feed.feed(spark, folder)
     history = feed.opportunity_stage_history(updates)
     state, _ = feed.upsert_opportunity_updates(updates)
     current = feed.opportunity_snapshot_merge(common.opportunities(spark, folder), state)
-    return stage_duration_forecast(history, current, export_as_of(spark, folder, as_of))
+    return stage_duration_forecast(history, current, common.run_date(spark, as_of))
 
 

@@ -38,13 +38,6 @@ def _valid_amount(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def export_as_of(spark: SparkSession, folder: str, as_of: str | _dt.date | None = None) -> str:
-    """Run date for jobs over an export folder (see ``common.resolve_as_of``)."""
-    if as_of is not None:
-        return str(as_of)
-    return common.resolve_as_of(spark, read_export(spark, folder, common.OPPORTUNITIES, ["LastModifiedDate"]))
-
-
 # --- look-back window -------------------------------------------------------------------
 
 
@@ -69,8 +62,8 @@ def recent_snapshot(spark: SparkSession, folder: str, as_of: str, days: int = 7)
     none is blank.
     """
     cutoff = _dt.date.fromisoformat(str(as_of)) - _dt.timedelta(days=days)
-    raw = read_export(spark, folder, common.OPPORTUNITIES).where(F.col("LastModifiedDate") >= F.lit(cutoff.isoformat()))
-    return recent_filter(common.lake_view(raw), as_of, days)
+    recent = common.opportunities(spark, folder).where(F.col("LastModifiedDate") >= F.lit(cutoff.isoformat()))
+    return recent_filter(recent, as_of, days)
 
 
 def recent_window_filter(opps: DataFrame, as_of: str, days: int = 7) -> DataFrame:
@@ -80,7 +73,7 @@ def recent_window_filter(opps: DataFrame, as_of: str, days: int = 7) -> DataFram
 
 
 def recent_window_filter_job(spark: SparkSession, folder: str, as_of: str | None = None, days: int = 7) -> DataFrame:
-    as_of = export_as_of(spark, folder, as_of)
+    as_of = common.run_date(spark, as_of)
     return recent_window_filter(recent_snapshot(spark, folder, as_of, days), as_of, days)
 
 
@@ -123,7 +116,7 @@ def recent_deal_owners(opps: DataFrame, accounts: DataFrame, users: DataFrame, a
 
 
 def recent_deal_owners_job(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
-    as_of = export_as_of(spark, folder, as_of)
+    as_of = common.run_date(spark, as_of)
     return recent_deal_owners(
         recent_snapshot(spark, folder, as_of),
         common.lookup_table(spark, folder, common.ACCOUNTS),
@@ -448,7 +441,7 @@ def owner_weighted_forecast(opps: DataFrame, users: DataFrame, as_of: str) -> Da
 
 def owner_weighted_forecast_job(spark: SparkSession, folder: str, as_of: str | None = None) -> DataFrame:
     return owner_weighted_forecast(
-        common.opportunities(spark, folder), common.lookup_table(spark, folder, common.USERS), export_as_of(spark, folder, as_of)
+        common.opportunities(spark, folder), common.lookup_table(spark, folder, common.USERS), common.run_date(spark, as_of)
     )
 
 

@@ -23,7 +23,7 @@ from crmlake.operators.joins import attr_name, lookup_join, role_lookups
 from crmlake.operators.projection import layout_sql, project_layout
 from crmlake.plans import common, contacts as contact_jobs, grids
 from crmlake.plans.layouts import CONTACT_REPORT_FIELDS, CONTACT_USER_LOOKUPS, OPPORTUNITY_LOOKUPS, OPPORTUNITY_REPORT
-from crmlake.plans.opportunities import export_as_of, recent_filter, recent_snapshot
+from crmlake.plans.opportunities import recent_filter, recent_snapshot
 from crmlake.session import scratch_path
 from crmlake.sources import warehouse
 from crmlake.sources.lake import read_export
@@ -108,7 +108,7 @@ def report_opportunities(
 def report_opportunities_job(
     spark: SparkSession, folder: str, as_of: str | None = None, target: warehouse.WarehouseTable | None = None
 ) -> DataFrame:
-    as_of = export_as_of(spark, folder, as_of)
+    as_of = common.run_date(spark, as_of)
     report, recent = report_opportunities(
         recent_snapshot(spark, folder, as_of),
         common.lookup_table(spark, folder, common.USERS),
@@ -124,7 +124,7 @@ def report_opportunities_job(
 
 def guarded_warehouse_append_job(spark: SparkSession, folder: str, as_of: str | None = None, loads: int = 2) -> DataFrame:
     """Append the opportunity report ``loads`` times when it has rows (reruns add rows)."""
-    as_of = export_as_of(spark, folder, as_of)
+    as_of = common.run_date(spark, as_of)
     report, recent = report_opportunities(
         recent_snapshot(spark, folder, as_of),
         common.lookup_table(spark, folder, common.USERS),

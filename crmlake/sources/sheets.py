@@ -33,6 +33,8 @@ def read_sheet_csv(spark: SparkSession, paths: str | Sequence[str], width: int)
         .option("header", "false")
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
+        .option("quote", '"')
+        .option("escape", '"')
         .csv(paths if isinstance(paths, str) else list(paths))
     )
     tagged = raw.select(

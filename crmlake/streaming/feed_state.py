@@ -7,14 +7,11 @@ allowed) and keep their results in Parquet tables that each micro-batch upserts:
   to the larger ``update_id``); a winning delete removes the opportunity;
 * daily change counts: changes and deletes per modification day and stage.
 
-Both are streaming aggregations in update mode. Spark keeps the per-key aggregate in its
-checkpointed state store, so a late change still lands in the right key and a restart
-resumes from the last committed batch. Every micro-batch writes the keys it changed into
-its own ``batch_id`` partition, replacing that partition when a batch is replayed, so a
-replay after a failure neither loses nor double-applies a change. Readers take, per key,
-the most recent batch's value. The state holds one entry per key (opportunity, or day and
-stage); the ids seen for de-duplication are kept only within a watermark horizon on
-``received_at`` (see ``daily_change_counts_stream``).
+Every micro-batch writes the keys it changed into its own ``batch_id`` partition, replacing
+that partition when a batch is replayed, so a replay after a failure neither loses nor
+double-applies a change. Readers take, per key, the most recent batch's value. The state job
+is an aggregation in update mode whose state has one entry per opportunity; the counts keep
+no state in memory.
 """
 
 from __future__ import annotations
@@ -22,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from crmlake.operators.changes import live_rows
 
@@ -38,13 +34,13 @@ def read_feed_stream(spark: SparkSession, path: str, schema, max_files_per_trigg
     return reader.load(path)
 
 
-def _batch_writer(table_path: str):
+def _batch_writer(table_path: str, *parts: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("batch_id", *parts)
             .parquet(table_path)
         )
 
@@ -71,41 +67,34 @@ def read_opportunity_state(spark: SparkSession, table_path: str) -> DataFrame:
     return live_rows(state).select(*STATE_COLUMNS)
 
 
-def daily_change_counts_stream(
-    updates: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    available_now: bool = True,
-    duplicate_horizon: str | None = "1 day",
-) -> StreamingQuery:
+def daily_change_counts_stream(updates: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the daily-count job: distinct changes and deletes per UTC day and stage.
 
-    A repeated delivery is an identical row, so it carries the same ``received_at`` as the
-    first one. With the feed arriving in ``received_at`` order, a watermark on
-    ``received_at`` therefore lets the de-duplication forget an ``update_id`` once the
-    stream has moved ``duplicate_horizon`` past it: any later copy is older than the
-    watermark and is dropped as well, so the seen-id state stays bounded instead of
-    growing with the whole feed. ``None`` keeps every id forever.
+    Each micro-batch stores its changes by day, then counts the days it touched anew from
+    all that is stored of them. A change counts once however often and however late it is
+    delivered, nothing is kept in memory between batches, and a replayed batch replaces
+    what it wrote before.
     """
-    if duplicate_horizon:
-        once = updates.withWatermark("received_at", duplicate_horizon).dropDuplicatesWithinWatermark(["update_id"])
-    else:
-        once = updates.dropDuplicates(["update_id"])
     # The UTC calendar day of the instant, independent of the session's time zone.
     day = F.date_from_unix_date(F.floor(F.unix_micros("modified_at") / 86_400_000_000).cast("int"))
-    counts = once.groupBy(day.alias("day"), "stage_name").agg(
-        F.count(F.lit(1)).alias("changes"),
-        F.sum(F.when(F.lower("op") == "delete", 1).otherwise(0)).cast("bigint").alias("deletes"),
-    )
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(table_path))
+    changes = updates.select("update_id", day.alias("day"), "stage_name", (F.lower("op") == "delete").alias("deleted"))
+
+    def count_days(batch: DataFrame, batch_id: int) -> None:
+        _batch_writer(f"{table_path}/changes", "day")(batch.dropDuplicates(["update_id"]), batch_id)
+        seen = batch.sparkSession.read.parquet(f"{table_path}/changes")
+        touched = seen.where(F.col("batch_id") == batch_id).select("day").distinct()
+        once = seen.join(touched, "day", "left_semi").dropDuplicates(["day", "update_id"])
+        counts = once.groupBy("day", "stage_name").agg(F.count("*").alias("changes"), F.count_if("deleted").alias("deletes"))
+        _batch_writer(f"{table_path}/counts")(counts, batch_id)
+
+    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(count_days)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_daily_change_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Per (day, stage) the count of the most recent batch that touched it."""
-    rows = spark.read.parquet(table_path)
-    w = Window.partitionBy("day", "stage_name").orderBy(F.desc("batch_id"))
-    latest = rows.withColumn("rn", F.row_number().over(w)).where("rn = 1")
-    return latest.select("day", "stage_name", "changes", "deletes")
+    """Per day, the counts of the most recent batch that touched it."""
+    rows = spark.read.parquet(f"{table_path}/counts")
+    latest = rows.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["day", "batch_id"]).select("day", "stage_name", "changes", "deletes")

@@ -32,6 +32,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
             "spark.driver.memory": "4g",
+            "crmlake.as_of": "2026-12-31",  # the day of the test exports
         },
     )
     session.sparkContext.setLogLevel("ERROR")
