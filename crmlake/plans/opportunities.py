@@ -103,6 +103,7 @@ def recent_deal_owners(opps: DataFrame, accounts: DataFrame, users: DataFrame, a
             ("owner", "OwnerId", "users", ("Name",)),
             ("creator", "CreatedById", "users", ("Name",)),
         ],
+        spread_by=["Id"],
     )
     return joined.select(
         F.col("Id").alias("opportunity_id"),

@@ -65,11 +65,13 @@ def report_access_roster_job(
     return loaded
 
 
-def warehouse_truncate_reload_job(spark: SparkSession, folder: str, loads: int = 2) -> DataFrame:
+def warehouse_truncate_reload_job(
+    spark: SparkSession, folder: str, loads: int = 2, target: warehouse.WarehouseTable | None = None
+) -> DataFrame:
     """Load the access-roster report ``loads`` times; the table holds only the last load."""
     roster = grids.landed_roster(read_export(spark, folder, common.ROSTER_GRID))
     report = grids.report_access_roster(roster)
-    target = _workspace_table(spark, "access_roster_reload")
+    target = target or _workspace_table(spark, "access_roster_reload")
     for _ in range(loads):
         warehouse.truncate_load(report, target)
     return warehouse.read_table(spark, target)
@@ -122,7 +124,9 @@ def report_opportunities_job(
     return _read_or_empty(spark, target, report)
 
 
-def guarded_warehouse_append_job(spark: SparkSession, folder: str, as_of: str | None = None, loads: int = 2) -> DataFrame:
+def guarded_warehouse_append_job(
+    spark: SparkSession, folder: str, as_of: str | None = None, loads: int = 2, target: warehouse.WarehouseTable | None = None
+) -> DataFrame:
     """Append the opportunity report ``loads`` times when it has rows (reruns add rows)."""
     as_of = common.run_date(spark, as_of)
     report, recent = report_opportunities(
@@ -133,7 +137,7 @@ def guarded_warehouse_append_job(spark: SparkSession, folder: str, as_of: str |
         common.id_lookup(spark, folder, common.CONTACTS, ["Name"]),
         as_of,
     )
-    target = _workspace_table(spark, "opportunities_append")
+    target = target or _workspace_table(spark, "opportunities_append")
     for _ in range(loads):
         warehouse.write_if_nonempty(report, target, probe=recent)
     return _read_or_empty(spark, target, report)
