@@ -122,10 +122,10 @@ def link_similar(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFr
 
     Texts are linked if ``percent`` % or more of the distinct ``shingle``-word shingles
     that one of them has are in both; ``component_id`` is the smallest ``doc_id`` that links
-    reach. Words are runs of anything but ASCII white space, with A-Z lower-cased. A text
+    reach; a row without an id only gets that of its group. Words are runs of anything but ASCII white space, with A-Z lower-cased. A text
     of fewer words has one shingle, the whole sequence; a null or empty text, and one
-    without words, has none and is linked with nothing. ``docs`` has ``doc_id`` (never null)
-    and ``text``; other columns are ignored, and repeated rows give repeated rows.
+    without words, has none and is linked with nothing. ``docs`` has ``doc_id`` and
+    ``text``; other columns are ignored, and repeated rows give repeated rows.
     """
     marks = stored(text_marks(docs, shingle), "text-marks")
     # Rows without shingles stay alone.

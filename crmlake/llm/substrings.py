@@ -107,12 +107,12 @@ def earlier_matches(parts: list[bytes], docs: np.ndarray, length: int) -> tuple[
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """``doc_id``, ``start``, ``end``: runs of UTF-8 bytes that earlier documents also have.
 
-    Runs of one document can overlap. ``doc_id`` is an integer and never null.
+    Runs of one document can overlap. ``doc_id`` is an integer; rows without one are left out.
     """
     spark = docs.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = 4 * n_parts
-    rows = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)).cast("int").alias("part"))
+    rows = docs.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)).cast("int").alias("part"))
 
     def coded(keys: np.ndarray) -> np.ndarray:
         """A key's bucket, and 32 bits that tell keys of a bucket apart."""
@@ -267,7 +267,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     Overlapping matches count, matches never cross documents, and all are judged on the
     texts as given. A null text counts as empty, and texts shorter than ``length`` bytes
-    stay whole. Rows that repeat a ``doc_id`` do not remove each other's text. Input
+    stay whole. Rows that repeat a ``doc_id`` do not remove each other's text,
+    and rows without one stay whole. Input
     columns named ``kept``, ``removed`` or ``spans`` are replaced, others are carried along.
     """
     spans = repeated_spans(docs, length).groupBy(F.col("doc_id").alias("__id"))

@@ -239,6 +239,22 @@ def test_tree_distributions_sum_to_one():
     assert tree.refine(root, np.ones(4, np.int64), np.array([1, 2, 3, 0])).sum() == pytest.approx(1)
 
 
+def test_rows_without_an_id(spark):
+    """They are neither lost nor able to remove the text of others."""
+    text = " ".join(f"w{i}" for i in range(60))
+    schema = "doc_id long, text string, source string"
+    rows = spark.createDataFrame([(None, text, None), (None, None, "a"), (5, text, "a"), (6, text + " end", None)], schema)
+    find_library(spark)
+    assert {(r.doc_id, r.removed > 0) for r in substrings.remove_repeats(rows).collect()} == {(None, False), (5, False), (6, True)}
+    assert {(r.doc_id, r.component_id) for r in minhash.link_similar(rows).collect()} == {(None, 5), (None, None), (5, 5), (6, 5)}
+    assert sharding.interleave_shards(rows, 2).count() == 4
+    assert packing.pack_documents(rows, packing.default_tokenizer()).count() == 4
+    assert suffixtree.score_texts(rows, rows.doc_id.isNotNull()).count() == 4
+    assert quality.text_statistics(rows).count() == 4
+    items = spark.createDataFrame([(None, text), (1, text)], "item_id long, text string")
+    assert decontaminate.find_leaks(rows, items).count() == 6
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert sharding.interleave_shards(none, 4).count() == 0
