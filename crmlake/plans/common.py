@@ -23,6 +23,7 @@ ACCOUNTS = "crm_accounts"
 USERS = "crm_users"
 RECORD_TYPES = "crm_record_types"
 UPDATES = "opportunity_updates"
+ACTIVITIES = "deal_activities"
 ROSTER_GRID = "roster_grid"
 SCORECARD_GRID = "scorecard_grid"
 

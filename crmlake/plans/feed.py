@@ -2,7 +2,7 @@
 history and delivery-lag percentiles.
 
 The feed repeats some deliveries verbatim (same ``update_id``); every job counts a change
-once. Ordered per-opportunity scans are split by time bucket (one day by default) with a
+once. Ordered per-opportunity scans are split by time bucket (one hour by default) with a
 small per-bucket carry table, and the keyed merge and rollups use grouped aggregation with
 map-side combining, so the hot opportunity of the enterprise account (about a tenth of all
 changes) never lands in a single task.
@@ -21,6 +21,9 @@ from crmlake.plans import common
 from crmlake.session import scratch_path
 from crmlake.sources.lake import lake_overwrite, lake_scan, read_export
 
+#: Width of the time buckets that ordered scans of one opportunity are split into. Results
+#: are the same for every width; an hour keeps the busiest opportunity's buckets small.
+BUCKET_SECONDS = 3600
 STATE_COLUMNS = ["opportunity_id", "stage_name", "amount", "probability", "close_date", "owner_id", "modified_at", "update_id"]
 
 
@@ -155,7 +158,7 @@ def _bucketed_once(changes: DataFrame, bucket_seconds: int) -> DataFrame:
     return tagged.repartition("opportunity_id", "bucket").dropDuplicates(["opportunity_id", "bucket", "update_id"])
 
 
-def late_update_report(updates: DataFrame, max_lag_seconds: int = 3600, bucket_seconds: int = 86400) -> DataFrame:
+def late_update_report(updates: DataFrame, max_lag_seconds: int = 3600, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Changes delivered more than ``max_lag_seconds`` after they happened, or after a newer
     change of the same opportunity had already arrived (``out_of_order``).
 
@@ -204,7 +207,7 @@ WHERE lag_seconds > 3600 OR out_of_order
 """
 
 
-def opportunity_stage_history(updates: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
+def opportunity_stage_history(updates: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Each opportunity's ordered stage changes with the previous stage and time in it.
 
     A change is kept when its stage differs from the previous change's (the previous kept

@@ -14,6 +14,7 @@ TABLES = [
     "crm_contacts",
     "crm_opportunities",
     "opportunity_updates",
+    "deal_activities",
     "roster_grid",
     "scorecard_grid",
 ]
