@@ -7,11 +7,14 @@ positional grids (``sheet``, ``row_no``, cells); all tabs are read and reshaped
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.functions.parse import ident, trim_ws_sql
-from crmlake.operators.cleaning import drop_blank_rows, mark_missing
+from crmlake.functions.rules import text_literal
+from crmlake.operators.cleaning import drop_blank_rows, mark_missing, restore_nulls
 from crmlake.operators.grid import cell_columns, cells, column_fill
 from crmlake.plans import common
 from crmlake.plans.layouts import (
@@ -23,8 +26,9 @@ from crmlake.plans.layouts import (
     SCORECARD_LABELS,
 )
 from crmlake.plans.vocabulary import NULL_TOKEN
-from crmlake.session import scratch_path
-from crmlake.sources.lake import lake_overwrite, lake_scan, read_export
+from crmlake.session import scratch_path, stored
+from crmlake.sources.lake import lake_overwrite, lake_scan, read_csv_export, read_export
+from crmlake.sources.sheets import read_sheet_csv
 
 # --- object extracts --------------------------------------------------------------------
 
@@ -54,6 +58,36 @@ def ingest_opportunities_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_opportunities(spark, folder, scratch_path(spark, "lake-opportunities"))
 
 
+def snapshot_profile(snapshot: DataFrame, name: str, token: str = NULL_TOKEN) -> DataFrame:
+    """Per field of a landed snapshot: its rows, missing cells, and characters in the others.
+
+    One pass, which reduces each task's rows to one before the shuffle.
+    """
+    counts = []
+    for i, field in enumerate(snapshot.columns):
+        cell, missing = ident(field), f"{ident(field)} = {text_literal(token)}"
+        counts += [f"count_if({missing}) AS m{i}", f"coalesce(sum(if({missing}, 0, char_length({cell}))), 0) AS n{i}"]
+    totals = snapshot.selectExpr("count(*) AS row_count", *counts)
+    fields = ", ".join(
+        f"struct({text_literal(name)} AS object, {text_literal(field)} AS field, row_count, m{i} AS missing, n{i} AS characters)"
+        for i, field in enumerate(snapshot.columns)
+    )
+    return totals.selectExpr(f"inline(array({fields}))")
+
+
+def land_csv_exports(spark: SparkSession, exports: dict[str, str], lake_root: str, line_sep: str | None = None) -> DataFrame:
+    """Land each object's CSV pages as one snapshot under ``lake_root``; returns what arrived per field.
+
+    ``exports`` maps object names to the folders of their pages.
+    """
+    profiles = []
+    for name, path in exports.items():
+        pages = read_csv_export(spark, path, line_sep)
+        lake_overwrite(land_object(pages, pages.columns), f"{lake_root}/{name}")
+        profiles.append(snapshot_profile(lake_scan(spark, f"{lake_root}/{name}"), name))
+    return reduce(DataFrame.union, profiles)
+
+
 # --- access roster ----------------------------------------------------------------------
 
 
@@ -184,6 +218,24 @@ def ingest_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_scorecard(spark, folder, scratch_path(spark, "lake-scorecard"))
 
 
+SCORECARD_WIDTH = 10
+
+
+def ingest_csv_tabs(spark: SparkSession, roster: str, scorecard: str, lake_root: str, line_sep: str | None = None) -> DataFrame:
+    """Land the CSV tabs of the two folders as ``access_roster`` and ``scorecard`` snapshots.
+
+    Returns the cells of both grids as read, title and header rows included.
+    """
+    grids = {
+        "roster": stored(read_sheet_csv(spark, roster, len(ROSTER_HEADER), line_sep), "roster-tabs"),
+        "scorecard": stored(read_sheet_csv(spark, scorecard, SCORECARD_WIDTH, line_sep), "scorecard-tabs"),
+    }
+    lake_overwrite(land_access_roster(grids["roster"]), f"{lake_root}/access_roster")
+    lake_overwrite(land_scorecard(grids["scorecard"]), f"{lake_root}/scorecard")
+    tagged = [rows.select(F.lit(name).alias("grid"), "*") for name, rows in grids.items()]
+    return tagged[0].unionByName(tagged[1], allowMissingColumns=True)
+
+
 def lake_snapshot_overwrite(spark: SparkSession, folder: str, lake_path: str | None = None, landings: int = 2) -> DataFrame:
     """Land the contact export ``landings`` times into one lake dataset; the read-back holds
     the latest landing only (each landing replaces the dataset whole)."""
@@ -196,8 +248,6 @@ def lake_snapshot_overwrite(spark: SparkSession, folder: str, lake_path: str | N
 def restore_null_tokens(spark: SparkSession, folder: str, lake_path: str | None = None) -> DataFrame:
     """Land the opportunity export, then read the snapshot back with the marker turned into
     NULL in every column, keys included."""
-    from crmlake.operators.cleaning import restore_nulls
-
     landed = ingest_opportunities(spark, folder, lake_path or scratch_path(spark, "lake-opportunities"))
     return restore_nulls(landed, NULL_TOKEN)
 

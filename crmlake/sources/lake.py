@@ -1,7 +1,8 @@
 """Export files and lake snapshots.
 
 Exports are Parquet files named after the object they hold (``crm_contacts.parquet``) in
-one folder. A lake dataset is a Parquet folder that each landing replaces whole.
+one folder, or paged CSV files with a header line. A lake dataset is a Parquet folder that
+each landing replaces whole.
 """
 
 from __future__ import annotations
@@ -11,6 +12,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crmlake.operators.cleaning import normalize_missing
+
+#: CSV as spreadsheets and CRM exports write it: cells with commas, quotes or line breaks are
+#: quoted, and quotes inside them doubled. Backslashes and outer spaces are plain text.
+CSV_CELLS = {"multiLine": True, "quote": '"', "escape": '"'}
+
 
 def export_path(folder: str, name: str) -> str:
     """Location of the export ``name`` inside an export folder."""
@@ -26,6 +33,17 @@ def read_export(spark: SparkSession, folder: str, name: str, fields: Sequence[st
     return df.select(*fields) if fields is not None else df
 
 
+def read_csv_export(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+    """All CSV pages of one exported object as text, empty cells as NULL.
+
+    Every page begins with the same header line. A page is read by one task, because a line
+    break may lie inside a cell. Spark finds out how lines end; name it with ``line_sep``
+    where cells hold other line breaks.
+    """
+    lines = {"lineSep": line_sep} if line_sep else {}
+    return normalize_missing(spark.read.options(header=True, **CSV_CELLS, **lines).csv(path), [""])
+
+
 def lake_scan(spark: SparkSession, path: str) -> DataFrame:
     """Every Parquet file of a lake dataset."""
     return spark.read.parquet(path)

@@ -1,7 +1,9 @@
-"""CSV tabs read back as positional grids: order, tab names and cells kept exactly."""
+"""CSV tabs and exports read back with order, tab names and cells kept exactly."""
 
+import csv
 import os
 
+from crmlake.plans import ingest
 from crmlake.sources.sheets import read_sheet_csv
 
 
@@ -25,3 +27,17 @@ def test_read_sheet_csv_keeps_order_per_tab(spark, tmp_path):
         ("South", 0, "ID", "First Name", "Notes"),
         ("South", 1, "7", "Cy", None),
     ]
+
+
+def test_csv_pages_land_as_one_snapshot(spark, tmp_path):
+    # Invented cells with every character that CSV treats in its own way.
+    rows = [("1", 'He said "hi", ok', "a\\"), ("2", " padded ", ""), ("", "", ""), ("3", "two\nlines", "None"), ("3", "two\nlines", "None")]
+    pages = tmp_path / "notes"
+    pages.mkdir()
+    for page, part in enumerate((rows[:2], rows[2:])):
+        with open(pages / f"{page}.csv", "w", encoding="utf-8", newline="") as f:
+            csv.writer(f, lineterminator="\n").writerows([("Id", "Text", "More"), *part])
+    found = ingest.land_csv_exports(spark, {"notes": str(pages)}, str(tmp_path / "lake"))
+    assert {tuple(r) for r in found.collect()} == {("notes", "Id", 4, 0, 4), ("notes", "Text", 4, 0, 16 + 8 + 9 + 9), ("notes", "More", 4, 3, 2)}
+    landed = spark.read.parquet(str(tmp_path / "lake" / "notes")).collect()
+    assert sorted(map(tuple, landed)) == sorted(tuple(c or "None" for c in r) for r in rows if any(r))
