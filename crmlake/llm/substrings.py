@@ -11,7 +11,11 @@ that are certain to hold all matches:
    elsewhere can match, and only they are gathered, by key.
 3. The segments of a key stand in the order of their documents. In suffix order, suffixes
    that agree in ``length`` bytes are neighbours, and a suffix has an earlier match exactly
-   if such a neighbour, before or after it, starts at a smaller position.
+   if such a neighbour, before or after it, starts at a smaller position. A segment that
+   equals one of an earlier document needs no sorting: all of it is a match.
+
+Texts are shuffled twice, to cut their segments and to cut out what repeats, and compressed
+for both.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +37,20 @@ GRAM = 16
 #: Bytes of segments sorted at a time.
 BLOCK = 2 << 20
 LOW = np.uint64(2**32 - 1)
-CUT = T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("removed", T.LongType()), T.StructField("spans", T.LongType())])
+CUT = T.StructType([T.StructField("text", T.StringType()), T.StructField("kept", T.BinaryType()), T.StructField("removed", T.LongType()), T.StructField("spans", T.LongType())])
+
+
+@F.arrow_udf(T.BinaryType())
+def packed(texts: pa.Array) -> pa.Array:
+    """Each text compressed."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([pack(text.as_buffer()) if text.is_valid else None for text in texts], pa.binary())
+
+
+def unpacked(texts: pa.Array) -> pa.Array:
+    """The UTF-8 bytes of compressed texts."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([unpack(text.as_buffer()) if text.is_valid else None for text in texts], pa.large_binary())
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -184,7 +202,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
                 if not len(wanted):
                     continue
                 ids = batch.column("doc_id").slice(start, stop - start)
-                for first, texts in chunks(batch.column("text").slice(start, stop - start)):
+                for first, texts in chunks(unpacked(batch.column("text").slice(start, stop - start))):
                     data, starts, owner, places, keys = segments(texts, length)
                     codes = coded(keys)
                     hit = wanted[np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)] == codes
@@ -202,6 +220,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids, starts, parts, size = [], [], [], [], 0
+        current, first = None, {}
 
         def matches() -> pa.RecordBatch:
             part, first, end = earlier_matches(parts, np.array(ids), length)
@@ -209,7 +228,13 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(np.array(ids)[part]), pa.array(at + first), pa.array(at + end)], ["doc_id", "start", "end"])
 
         for batch in batches:
+            copies = []
             for key, name, start, text in zip(*(batch.column(c).to_pylist() for c in ("key", "doc_id", "start", "bytes"))):
+                if key != current:
+                    current, first = key, {}
+                if first.setdefault(text, name) != name:
+                    copies.append((name, start, start + len(text)))
+                    continue
                 if size > BLOCK:
                     yield matches()
                     # What the last key's documents hold stays, once, for the documents to come.
@@ -225,6 +250,8 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
                 starts.append(start)
                 parts.append(text)
                 size += len(text)
+            if copies:
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*copies)], ["doc_id", "start", "end"])
         if parts:
             yield matches()
 
@@ -232,8 +259,8 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     listed = listed.repartition(n_parts, "bucket").sortWithinPartitions("bucket")
     repeats = listed.mapInArrow(find_repeats, "part int, codes binary")
     empty = F.lit(None)
-    both = repeats.select("part", empty.cast("long").alias("doc_id"), empty.cast("string").alias("text"), "codes").union(
-        rows.select("part", F.col("doc_id").cast("long"), "text", empty.cast("binary").alias("codes"))
+    both = repeats.select("part", empty.cast("long").alias("doc_id"), empty.cast("binary").alias("text"), "codes").union(
+        rows.select("part", F.col("doc_id").cast("long"), packed("text"), empty.cast("binary").alias("codes"))
     )
     both = both.repartition(n_parts, "part").sortWithinPartitions("part", F.col("codes").isNull())
     cut = both.mapInArrow(cut_segments, "key long, doc_id long, start long, bytes binary")
@@ -242,10 +269,11 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
 
 @F.arrow_udf(CUT)
 def cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    """What is left of each text, the number of bytes removed, and in how many runs."""
+    """Each compressed text, what is left of it, the number of bytes removed, and in how many runs."""
     kept, removed, runs = [], [], []
+    texts = unpacked(texts)
     for text, start, end in zip(texts, starts, ends):
-        whole = text.as_py()
+        whole = text.as_py() or b""
         if not start.is_valid:
             kept.append(whole)
             removed.append(0)
@@ -259,7 +287,8 @@ def cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         kept.append(b"".join(whole[a:b] for a, b in zip([0, *last.tolist()], [*first.tolist(), len(whole)])))
         removed.append(int((last - first).sum()))
         runs.append(len(first))
-    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())], ["kept", "removed", "spans"])
+    columns = [texts.cast(pa.binary()).view(pa.string()), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
+    return pa.StructArray.from_arrays(columns, CUT.names)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -274,10 +303,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     spans = repeated_spans(docs, length).groupBy(F.col("doc_id").alias("__id"))
     spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("__found"))
     carried = [c for c in docs.columns if c not in ("kept", "removed", "spans")]
-    joined = docs.select(*carried).join(spans, F.col("doc_id") == F.col("__id"), "left")
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    cut = joined.withColumn("__cut", cut_out(text, F.col("__found")["start"], F.col("__found")["end"]))
-    return cut.select(*carried, "__cut.*")
+    joined = docs.select(*carried).withColumn("text", packed("text")).join(spans, F.col("doc_id") == F.col("__id"), "left")
+    cut = joined.withColumn("__cut", cut_out("text", F.col("__found")["start"], F.col("__found")["end"]))
+    return cut.withColumn("text", F.col("__cut.text")).select(*carried, "__cut.kept", "__cut.removed", "__cut.spans")
 
 
 def kept_text(kept: Column) -> Column:
