@@ -15,7 +15,7 @@ that are certain to hold all matches:
    equals one of an earlier document needs no sorting: all of it is a match.
 
 Texts are shuffled twice, to cut their segments and to cut out what repeats, and compressed
-for both.
+for both. So are the lists of keys.
 """
 
 from __future__ import annotations
@@ -40,6 +40,21 @@ LOW = np.uint64(2**32 - 1)
 CUT = T.StructType([T.StructField("text", T.StringType()), T.StructField("kept", T.BinaryType()), T.StructField("removed", T.LongType()), T.StructField("spans", T.LongType())])
 
 
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending numbers as compressed differences, all lowest bytes first."""
+    steps = np.diff(keys, prepend=keys.dtype.type(0))
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, keys.itemsize).T.tobytes(), 1)
+
+
+def unpacked_keys(lists: list[bytes], dtype: type) -> np.ndarray:
+    """The numbers of several lists that ``packed_keys`` made."""
+    found = [np.zeros(0, dtype)]
+    for data in lists:
+        planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+        found.append(np.cumsum(np.ascontiguousarray(planes.T).view(dtype).ravel(), dtype=dtype))
+    return np.concatenate(found)
+
+
 @F.arrow_udf(T.BinaryType())
 def packed(texts: pa.Array) -> pa.Array:
     """Each text compressed."""
@@ -130,6 +145,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     spark = docs.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = 4 * n_parts
+    part_type = np.min_scalar_type(n_parts)
     rows = docs.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)).cast("int").alias("part"))
 
     def coded(keys: np.ndarray) -> np.ndarray:
@@ -151,8 +167,8 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(full.astype(np.int32)),
-                    pa.array([(codes[cuts[b] : cuts[b + 1]] & LOW).astype(np.uint32).tobytes() for b in full], pa.binary()),
-                    pa.array([parts[cuts[b] : cuts[b + 1]].tobytes() for b in full], pa.binary()),
+                    pa.array([packed_keys((codes[cuts[b] : cuts[b + 1]] & LOW).astype(np.uint32)) for b in full], pa.binary()),
+                    pa.array([zstandard.compress(parts[cuts[b] : cuts[b + 1]].astype(part_type).tobytes(), 1) for b in full], pa.binary()),
                 ],
                 ["bucket", "codes", "parts"],
             )
@@ -161,7 +177,8 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         bucket, codes, parts = None, [], []
 
         def repeats() -> pa.RecordBatch:
-            listed, owner = np.frombuffer(b"".join(codes), np.uint32), np.frombuffer(b"".join(parts), np.int32)
+            listed = unpacked_keys(codes, np.uint32)
+            owner = np.frombuffer(b"".join(map(zstandard.decompress, parts)), part_type)
             order = np.argsort(listed)
             listed, owner = listed[order], owner[order]
             same = np.zeros(len(listed) + 1, bool)
@@ -170,7 +187,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
             listed, owner = listed[again].astype(np.uint64) | np.uint64(bucket << 32), owner[again]
             order = np.argsort(owner, kind="stable")
             names, starts = np.unique(owner[order], return_index=True)
-            found = [np.unique(c).tobytes() for c in np.split(listed[order], starts[1:])] if len(names) else []
+            found = [packed_keys(np.unique(c)) for c in np.split(listed[order], starts[1:])] if len(names) else []
             return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int32)), pa.array(found, pa.binary())], ["part", "codes"])
 
         for batch in batches:
@@ -198,7 +215,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
                     listed += batch.column("codes").slice(start, stop - start).to_pylist()
                     continue
                 if wanted is None:
-                    wanted = np.sort(np.frombuffer(b"".join(listed), np.uint64))
+                    wanted = np.sort(unpacked_keys(listed, np.uint64))
                 if not len(wanted):
                     continue
                 ids = batch.column("doc_id").slice(start, stop - start)
@@ -210,7 +227,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
                     whole = data.tobytes()
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(keys[hit].view(np.int64)),
+                            pa.array(codes[hit].view(np.int64)),
                             ids.take(pa.array(first + owner)),
                             pa.array(places[0] - starts[owner]),
                             pa.array([whole[a:b] for a, b in places.T.tolist()], pa.binary()),
