@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crmlake.llm import decontaminate, langid, minhash, packing, quality, sharding, substrings, suffixtree
 from crmlake.llm.storage import find_library
@@ -230,13 +231,53 @@ def test_scores(docs):
 
 
 def test_tree_distributions_sum_to_one():
-    tree = suffixtree.Tree(
-        n=10, distinct=3, frequent=np.array([5, 6, 7], np.uint64), contexts=np.array([1]), seen=np.array([4]), stored=np.array([3]),
-        pairs=np.array([1 << suffixtree.BITS | 2]), pair_seen=np.array([3]),
-    )
-    root = tree.root(np.array([5, 3, 2, 0]))  # three words, and one place for all others
+    root = (np.array([5, 3, 2, 0]) + 1) / 14  # three words, and one place for all others
     assert root.sum() == pytest.approx(1)
-    assert tree.refine(root, np.ones(4, np.int64), np.array([1, 2, 3, 0])).sum() == pytest.approx(1)
+    assert suffixtree.refine(root, np.array([0, 3, 1, 0]), 4, 3).sum() == pytest.approx(1)
+
+
+@pytest.mark.parametrize("depth", [2, 3])
+def test_scores_match_a_plain_tree(spark, docs, depth, monkeypatch):
+    monkeypatch.setattr(suffixtree, "BLOCK", 3000)
+    # In these the third word before the last one tells which it is.
+    far = [(i, "left one two red" if i % 2 else "right one two blue") for i in range(2000, 2080)]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(far, "doc_id long, text string"))
+    tokens = {r.doc_id: [*words(r.text), ""] for r in docs.collect()}
+    seen, follow = Counter(), {}
+    for i, t in tokens.items():
+        for at, k in itertools.product(range(len(t)), range(depth + 1)):
+            if i % 7 != 2 and at >= k:
+                seen[tuple(t[at - k : at + 1])] += 1
+                follow.setdefault(tuple(t[at - k : at]), Counter())[t[at]] += 1
+    n, v = follow[()].total(), len(follow[()])
+    tree = {}
+    for context, nexts in follow.items():
+        often = {w: c for w, c in nexts.items() if c >= 2}
+        if context:
+            shorter = follow[context[1:]]
+            gain = sum(c * np.log(c / nexts.total() / (shorter[w] / shorter.total())) for w, c in often.items())
+            if gain > 0.5 * np.log(n) * len(often):
+                tree[context] = often, nexts.total()
+    assert {len(context) for context in tree} == set(range(1, depth + 1))
+    for row in suffixtree.score_texts(docs, docs.doc_id % 7 != 2, depth).collect():
+        score, t = 0.0, tokens[row.doc_id]
+        for at, word in enumerate(t):
+            p = (seen[word,] + 1) / (n + v + 1)
+            for k in range(1, min(depth, at) + 1):
+                if found := tree.get(tuple(t[at - k : at])):
+                    often, total = found
+                    p = (often.get(word, 0) + (total - sum(often.values()) + 2) * p) / (total + 2)
+            score += np.log10(p)
+        assert row.score == pytest.approx(score)
+
+
+def test_rare_phrases_count_in_a_large_corpus(spark):
+    find_library(spark)
+    rnd = random.Random(8)
+    rows = [(i, " ".join(f"w{rnd.randrange(1000)}" for _ in range(4000))) for i in range(100)]
+    rows += [(i, "seldom heard phrase") for i in range(100, 105)]
+    found = suffixtree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).where("doc_id = 100").first()
+    assert found.score > found.base_score + 6
 
 
 def test_rows_without_an_id(spark):
