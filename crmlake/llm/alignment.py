@@ -18,6 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,28 +42,33 @@ CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 UNEVEN = r"^ | $| [^\pL\pN\pP\pS]"
 
 
-def align(first: list[int], second: list[int]) -> list[tuple[int, int, int, int]]:
-    """Groups of tokens between common ends, from the byte at which each token ends.
+def align(first: list[int], second: list[int]) -> tuple[list[int], list[int]]:
+    """Where two token sequences can be cut, from the byte at which each token ends.
 
-    A group is the range of its tokens in ``first`` and the range in ``second``.
+    Each common end is given as the number of tokens up to it in ``first``, and in ``second``.
     """
     in_first = {end: at for at, end in enumerate(first, start=1)}
     in_second = {end: at for at, end in enumerate(second, start=1)}
-    groups, i, j = [], 0, 0
-    for end in sorted(in_first.keys() & in_second.keys()):
-        groups.append((i, i := in_first[end], j, j := in_second[end]))
-    return groups
+    common = sorted(in_first.keys() & in_second.keys())
+    return [in_first[end] for end in common], [in_second[end] for end in common]
 
 
-def links(first: list[int], second: list[int], group: tuple[int, int, int, int]) -> list[tuple[int, int]]:
-    """Pairs of tokens of a group whose bytes overlap."""
-    i, last, j, _ = group
-    found = [(i, j)]
-    while first[i] != second[j] or i + 1 < last:
-        a, b = first[i], second[j]
-        i, j = i + (a <= b), j + (b <= a)
-        found.append((i, j))
-    return found
+def links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens of the two sequences whose bytes overlap, as pairs in order.
+
+    Between two neighbouring ends, of whichever sequence, lie the bytes of one pair. At the
+    end of a group both tokens end, so no pair reaches beyond its group.
+    """
+    ends = np.union1d(first, second)
+    return np.searchsorted(first, ends), np.searchsorted(second, ends)
+
+
+class Words(NamedTuple):
+    """Aligned words: groups as text (None if a tokenizer does not give the word back as it was), figures, and links."""
+
+    shown: list[str | None]
+    figures: np.ndarray  #: a column for each word: tokens of both vocabularies, groups, links
+    pairs: np.ndarray  #: the two ids of each link in one number, word by word
 
 
 class Vocabularies:
@@ -83,33 +89,30 @@ class Vocabularies:
         ]
         self.names += [str(at) for at in range(len(self.names), size)]
 
-    def align_words(self, words: list[str]) -> Iterator[tuple[str, int, int, int, list[tuple[int, int]]] | None]:
-        """For each word, with a space before it: groups as text, their number, numbers of tokens, and links.
-
-        None for a word that one of the tokenizers does not give back as it was.
-        """
+    def align_words(self, words: list[str]) -> list[Words]:
+        """Align words, each with a space before it; the parts of the result follow each other."""
         text = " " + " ".join(words)
         ids = self.first.encode(text, add_special_tokens=False).ids, self.second.encode(text[1:])
         found = [self.first_bytes[a] for a in ids[0]], [self.second_bytes[b] for b in ids[1]]
         if any(b"".join(part) != text.encode() for part in found):
             if len(words) == 1:
-                yield None
-                return
+                return [Words([None], np.zeros((4, 1), np.int64), np.zeros(0, np.int64))]
             half = len(words) // 2
-            yield from self.align_words(words[:half])
-            yield from self.align_words(words[half:])
-            return
-        first, second = (np.cumsum([len(token) for token in part]).tolist() for part in found)
-        stops = iter(np.cumsum([len(word.encode()) + 1 for word in words]).tolist())
-        stop, names, (a_ids, b_ids) = next(stops), self.names, ids
-        shown, pairs, a, b = [], [], 0, 0
-        for group in align(first, second):
-            i, k, j, m = group
-            shown.append(f"{','.join([names[x] for x in a_ids[i:k]])}|{','.join([names[x] for x in b_ids[j:m]])}")
-            pairs += [(a_ids[x], b_ids[y]) for x, y in links(first, second, group)]
-            if first[k - 1] == stop:
-                yield ";".join(shown), len(shown), k - a, m - b, pairs
-                shown, pairs, a, b, stop = [], [], k, m, next(stops, None)
+            return self.align_words(words[:half]) + self.align_words(words[half:])
+        first, second = (np.cumsum([len(token) for token in part]) for part in found)
+        a, b = links(first, second)
+        pairs = np.array(ids[0])[a] << 32 | np.array(ids[1])[b]
+        cuts = align(first.tolist(), second.tolist())
+        names = [[self.names[x] for x in part] for part in ids]
+        groups = [
+            f"{','.join(names[0][i:k])}|{','.join(names[1][j:m])}" for i, k, j, m in zip([0, *cuts[0]], cuts[0], [0, *cuts[1]], cuts[1])
+        ]
+        # Words end where groups do.
+        stops = np.cumsum([len(word.encode()) + 1 for word in words])
+        of_groups = np.searchsorted(first[np.array(cuts[0]) - 1], stops) + 1
+        ends = [np.searchsorted(first, stops) + 1, np.searchsorted(second, stops) + 1, of_groups, np.searchsorted(first[a], stops, side="right")]
+        shown = [";".join(groups[i:k]) for i, k in zip([0, *of_groups.tolist()], of_groups.tolist())]
+        return [Words(shown, np.diff(ends, prepend=0), pairs)]
 
 
 def _byte_alphabet() -> list[str]:
@@ -197,6 +200,12 @@ def _sums(values: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
     return np.diff(before[ends])
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct whole numbers, ascending. Sorts ``values`` in place."""
+    values.sort()
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def _aligned(both: Vocabularies, block: int, ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     """A block of texts as places in its list of distinct words, and the links of the words."""
     lists = split_words(texts)
@@ -204,33 +213,33 @@ def _aligned(both: Vocabularies, block: int, ids: pa.Array, texts: pa.Array) ->
     coded = lists.flatten().dictionary_encode()
     distinct, words = coded.dictionary.to_pylist(), coded.indices.to_numpy()
     # A space at the end of a word would run into that of the next one.
-    found = {word: next(both.align_words([word])) for word in distinct if word.endswith(" ")}
-    others = [word for word in distinct if word not in found]
-    for start in range(0, len(others), RUN):
-        run = others[start : start + RUN]
-        found.update(zip(run, both.align_words(run), strict=True))
-    found = [found[word] for word in distinct]
-    failed = np.array([word is None for word in found], bool)
+    alone = np.array([word.endswith(" ") for word in distinct], bool)
+    order = np.argsort(alone, kind="stable")
+    runs = [*range(0, len(distinct) - alone.sum(), RUN), *range(len(distinct) - alone.sum(), len(distinct) + 1)]
+    found = [part for i, k in zip(runs, runs[1:]) for part in both.align_words([distinct[at] for at in order[i:k]])]
+    words = np.argsort(order)[words]
+    shown = [word for part in found for word in part.shown]
+    figures = np.concatenate([np.zeros((4, 0), np.int64), *[part.figures for part in found]], axis=1)
+    flat = np.concatenate([np.zeros(0, np.int64), *[part.pairs for part in found]])
+
+    failed = np.array([word is None for word in shown], bool)
     owner = np.repeat(np.arange(len(texts)), sizes)
     void = np.bincount(owner, weights=failed[words], minlength=len(texts)) > 0
     words, owner = words[~void[owner]], owner[~void[owner]]
     sizes = np.bincount(owner, minlength=len(texts))
-    found = [word or ("", 0, 0, 0, []) for word in found]
-
-    n_linked = np.array([len(word[4]) for word in found], np.int64)
-    flat = np.array([pair for word in found for pair in word[4]], np.int64).reshape(-1, 2)
-    pairs, linked = np.unique(flat[:, 0] << 32 | flat[:, 1], return_inverse=True)
-    figures = [np.array([word[k] for word in found], np.int64) for k in (2, 3, 1)] + [n_linked]
     counts = [_sums(figure[words], owner, len(texts)) for figure in figures]
+    pairs, linked = np.unique(flat, return_inverse=True)
 
     # A document counts once for each of its links, whatever words they come from.
-    held = np.unique(owner * len(found) + words) if len(words) else np.zeros(0, np.int64)
-    own, word = held // max(len(found), 1), held % max(len(found), 1)
+    held = _distinct(owner * len(shown) + words)
+    own, word = held // max(len(shown), 1), held % max(len(shown), 1)
+    n_linked = figures[3]
     each = n_linked[word]
     at = np.arange(each.sum()) + np.repeat((np.cumsum(n_linked) - n_linked)[word] - (np.cumsum(each) - each), each)
-    docs = np.bincount(np.unique(np.repeat(own, each) * len(pairs) + linked[at]) % max(len(pairs), 1), minlength=len(pairs))
+    held = _distinct(np.repeat(own, each) * len(pairs) + linked[at])
+    docs = np.bincount(held % max(len(pairs), 1), minlength=len(pairs))
 
-    shown, hashes, start = [word[0] for word in found], [], 0
+    hashes, start = [], 0
     for size in sizes.tolist():
         groups = ";".join([shown[w] for w in words[start : start + size].tolist()])
         hashes.append(hashlib.sha256(groups.encode()).hexdigest() if size else "")

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -81,6 +82,6 @@ def test_texts_without_tokens(spark):
 
 
 def test_groups_end_where_both_sequences_do():
-    assert alignment.align([2, 5, 6, 9], [1, 5, 7, 9]) == [(0, 2, 0, 2), (2, 4, 2, 4)]
-    assert alignment.links([2, 5, 6, 9], [1, 5, 7, 9], (0, 2, 0, 2)) == [(0, 0), (0, 1), (1, 1)]
-    assert alignment.links([2, 5, 6, 9], [1, 5, 7, 9], (2, 4, 2, 4)) == [(2, 2), (3, 2), (3, 3)]
+    assert alignment.align([2, 5, 6, 9], [1, 5, 7, 9]) == ([2, 4], [2, 4])
+    a, b = alignment.links(np.array([2, 5, 6, 9]), np.array([1, 5, 7, 9]))
+    assert list(zip(a.tolist(), b.tolist())) == [(0, 0), (0, 1), (1, 1), (2, 2), (3, 2), (3, 3)]
