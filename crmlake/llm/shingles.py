@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Bytes of text hashed at a time.
-CHUNK = 4 << 20
+CHUNK = 2 << 20
 #: Hash of the empty word, which no text has: free to mark the end of a text.
 END = np.uint64(xxhash.xxh3_64_intdigest(b""))
 

@@ -1,21 +1,24 @@
 """Removal of long passages that an earlier document already has.
 
-A byte goes if it lies in a run of ``length`` bytes that also starts in a document with a
-smaller id. The suffix arrays that find such runs are built over small parts of the corpus
-that are certain to hold all matches:
+A byte goes if it lies in a run of ``length`` bytes that also starts in an earlier document.
+Which runs do, the longest previous factors tell: for each position, the longest string that
+starts there and at a position of an earlier document. In the order of suffixes, the previous
+and the next one from a smaller document are the two that can have it.
+
+The suffix arrays are built over small parts of the corpus that are certain to hold all
+matches:
 
 1. The windows of ``length`` bytes are keyed by their least hash over short grams. Equal
    windows have equal keys, and neighbouring windows mostly share theirs, so a document is
    a chain of short segments, each with one key.
 2. Keys are counted across documents, as packed arrays. Only segments whose key occurs
-   elsewhere can match, and only they are gathered, by key.
-3. The segments of a key stand in the order of their documents. In suffix order, suffixes
-   that agree in ``length`` bytes are neighbours, and a suffix has an earlier match exactly
-   if such a neighbour, before or after it, starts at a smaller position. A segment that
-   equals one of an earlier document needs no sorting: all of it is a match.
-
-Texts are shuffled twice, to cut their segments and to cut out what repeats, and compressed
-for both. So are the lists of keys.
+   elsewhere can match, and only they are gathered, by key. Where very many documents have a
+   key, its segments are cut and gathered by the second-least hash as well.
+3. The segments of a key stand in the order of their documents, and their suffixes are sorted
+   to a depth of ``length`` bytes. A segment that equals one of an earlier document needs no
+   sorting: all of it is a match. So a block of texts sends each segment once.
+
+Documents travel in compressed blocks with all their columns.
 """
 
 from __future__ import annotations
@@ -25,19 +28,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from crmlake.llm.shingles import chunks, mix
 from crmlake.llm.storage import table
+from crmlake.session import stored
 
 #: Bytes of the hashed grams; a window's key is the least of its grams' hashes.
 GRAM = 16
-#: Bytes of segments sorted at a time.
-BLOCK = 2 << 20
+#: Bytes of text in a block, of text keyed at a time, and of segments sorted at a time.
+BLOCK, PIECE, SORTED = 4 << 20, 1 << 20, 1 << 20
+#: Keys that a task lists together.
+LISTED = 1 << 21
 LOW = np.uint64(2**32 - 1)
-CUT = T.StructType([T.StructField("text", T.StringType()), T.StructField("kept", T.BinaryType()), T.StructField("removed", T.LongType()), T.StructField("spans", T.LongType())])
+ODD = np.uint64(0x9E3779B97F4A7C15)
+CUT = "struct<kept: {}, removed: long, spans: long>"
 
 
 def packed_keys(keys: np.ndarray) -> bytes:
@@ -55,17 +64,25 @@ def unpacked_keys(lists: list[bytes], dtype: type) -> np.ndarray:
     return np.concatenate(found)
 
 
-@F.arrow_udf(T.BinaryType())
-def packed(texts: pa.Array) -> pa.Array:
-    """Each text compressed."""
-    pack = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([pack(text.as_buffer()) if text.is_valid else None for text in texts], pa.binary())
+def packed_rows(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
 
+def unpacked_rows(data: bytes) -> pa.RecordBatch:
+    with pa.ipc.open_stream(data) as rows:
+        return rows.read_next_batch()
 
-def unpacked(texts: pa.Array) -> pa.Array:
-    """The UTF-8 bytes of compressed texts."""
-    unpack = zstandard.ZstdDecompressor().decompress
-    return pa.array([unpack(text.as_buffer()) if text.is_valid else None for text in texts], pa.large_binary())
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and where each text starts and the last one ends."""
+    binary = texts.fill_null("").cast(pa.large_binary())
+    offsets = np.frombuffer(binary.buffers()[1], np.int64)[binary.offset : binary.offset + len(binary) + 1]
+    buffer = binary.buffers()[2]
+    data = np.frombuffer(buffer, np.uint8)[offsets[0] : offsets[-1]] if buffer else np.zeros(0, np.uint8)
+    return data, offsets - offsets[0]
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -77,41 +94,82 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
         view = padded[at : at + (len(data) + 23 - at) // 8 * 8].view("<u8")
         into = eights[at::8]
         into[:] = view[: len(into)]
-    return mix(eights[: len(data)] * np.uint64(0x9E3779B97F4A7C15) + eights[8 : len(data) + 8])
+    return mix(eights[: len(data)] * ODD + eights[8 : len(data) + 8])
 
 
-def segments(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All texts cut into runs of windows with one key.
+def keyed_windows(data: np.ndarray, starts: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """All windows inside texts, piece by piece; a long text fills many pieces.
 
-    Returns the bytes of all texts, where each text starts, and of each segment the text,
-    the first byte, and the end in those bytes, with its key in a row of its own.
+    Of each piece comes its place and the hashes of its grams, and of each window in it the
+    text, the first byte, and the key.
     """
-    binary = texts.fill_null("").cast(pa.large_binary())
-    offsets = np.frombuffer(binary.buffers()[1], np.int64)[binary.offset : binary.offset + len(binary) + 1]
-    buffer = binary.buffers()[2]
-    data = np.frombuffer(buffer, np.uint8)[offsets[0] : offsets[-1]] if buffer else np.zeros(0, np.uint8)
-    starts = offsets - offsets[0]
-    least, reach, span = gram_hashes(data), 1, length - GRAM + 1
-    while reach < span:
-        step = min(reach, span - reach)
-        least[:-step] = np.minimum(least[:-step], least[step:])
-        reach += step
-    # Windows must end inside their text.
-    windows = np.maximum(np.diff(starts) - length + 1, 0)
-    owner = np.repeat(np.arange(len(texts)), windows)
-    at = np.arange(windows.sum()) + np.repeat(starts[:-1] - (np.cumsum(windows) - windows), windows)
-    keys = least[at]
+    span = length - GRAM + 1
+    for start in range(0, len(data), PIECE):
+        grams = gram_hashes(data[start : start + PIECE + length])
+        least, reach = grams.copy(), 1
+        while reach < span:
+            step = min(reach, span - reach)
+            least[:-step] = np.minimum(least[:-step], least[step:])
+            reach += step
+        at = np.arange(start, min(start + PIECE, len(data)))
+        owner = np.searchsorted(starts, at, side="right") - 1
+        inside = at + length <= starts[owner + 1]
+        at, owner = at[inside], owner[inside]
+        yield start, grams, owner, at, mix(least[at - start])
+
+
+def split_keys(at: np.ndarray, keys: np.ndarray, grams: np.ndarray, length: int) -> np.ndarray:
+    """Keys that also depend on each window's second-least gram hash. ``at`` counts from the first of ``grams``."""
+    found = np.empty(len(at), np.uint64)
+    for start in range(0, len(at), 1 << 15):
+        part = slice(start, start + (1 << 15))
+        held = grams[at[part, None] + np.arange(length - GRAM + 1)]
+        held[held == held.min(axis=1)[:, None]] = np.uint64(2**64 - 1)
+        found[part] = mix(keys[part] * ODD + held.min(axis=1))
+    return found
+
+
+def runs(owner: np.ndarray, at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of each run of neighbouring windows with one key."""
     new = np.ones(len(at), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+    new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]) | (np.diff(at) != 1)
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(at)) - 1 if len(first) else first
-    return data, starts, owner[first], np.stack([at[first], at[last] + length]) if len(first) else np.zeros((2, 0), np.int64), mix(keys[first])
+    return first, np.append(first[1:], len(at))[: len(first)] - 1
+
+
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each value the place of the nearest smaller one before it, or -1."""
+    values = np.append(values.min(initial=0) - 1, values)
+    found = np.arange(-1, len(values) - 1)
+    found[0] = 0
+    left = np.flatnonzero(values[found] >= values)[1:]
+    while len(left):
+        # All between a place and the one found for it so far are no smaller.
+        found[left] = found[found[left]]
+        left = left[values[found[left]] >= values[left]]
+    return found[1:] - 1
+
+
+def previous_factors(windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """How many bytes each of ``windows`` shares, from its start, with one of a smaller document.
+
+    ``windows`` are in the order of suffixes. Of those from smaller documents, the previous
+    and the next one share most.
+    """
+    longest = np.zeros(len(docs), np.int64)
+    after = len(docs) - 1 - previous_smaller(docs[::-1])[::-1]
+    for other in (previous_smaller(docs), after):
+        has = np.flatnonzero((other >= 0) & (other < len(docs)))
+        same = windows[has] == windows[other[has]]
+        shared = np.where(same.all(axis=1), windows.shape[1], same.argmin(axis=1))
+        longest[has] = np.maximum(longest[has], shared)
+    return longest
 
 
 def earlier_matches(parts: list[bytes], docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows of ``parts`` that a part of a smaller document also has.
 
-    ``docs`` ascends within each key. Returns runs of such windows: part, first byte, end.
+    Returns runs of such windows: part, first byte, end.
     """
     sizes = np.array([len(part) for part in parts])
     data = np.frombuffer(b"".join(parts), np.uint8)
@@ -119,215 +177,261 @@ def earlier_matches(parts: list[bytes], docs: np.ndarray, length: int) -> tuple[
     part = np.repeat(np.arange(len(parts)), windows)
     inside = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
     at = inside + np.repeat(np.cumsum(sizes) - sizes, windows)
-    text = np.lib.stride_tricks.sliding_window_view(data, length)[at]
+    # A window whose hash occurs once has no match.
+    grams, hashes = gram_hashes(data), np.zeros(len(at), np.uint64)
+    for step in [*range(0, length - GRAM, GRAM), length - GRAM]:
+        hashes = mix(hashes * ODD + grams[at + step])
+    order = np.argsort(hashes)
+    same = np.zeros(len(at) + 1, bool)
+    same[1:-1] = hashes[order[1:]] == hashes[order[:-1]]
+    again = np.sort(order[same[1:] | same[:-1]])
+    text = np.lib.stride_tricks.sliding_window_view(data, length)[at[again]]
     suffixes = np.argsort(text.view(f"S{length}").ravel(), kind="stable")
-    ordered = text[suffixes]
-    agrees = np.zeros(len(at), bool)  # with the suffix before it
-    agrees[1:] = (ordered[1:] == ordered[:-1]).all(axis=1)
-    # The stable sort puts the smallest position of agreeing suffixes first.
-    lead = np.maximum.accumulate(np.where(agrees, 0, np.arange(len(at))))
-    owner = docs[part]
-    found = np.zeros(len(at), bool)
-    found[suffixes] = owner[suffixes[lead]] != owner[suffixes]
-    hits = np.flatnonzero(found)
-    if not len(hits):
-        return hits, hits, hits
-    breaks = np.flatnonzero((np.diff(hits) != 1) | (np.diff(part[hits]) != 0)) + 1
-    first, last = hits[np.concatenate([[0], breaks])], hits[np.append(breaks, len(hits)) - 1]
-    return part[first], inside[first], inside[last] + length
-
-
-def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``doc_id``, ``start``, ``end``: runs of UTF-8 bytes that earlier documents also have.
-
-    Runs of one document can overlap. ``doc_id`` is an integer; rows without one are left out.
+    factors = previous_factors(text[suffixes], docs[part[again[suffixes]]])
+    hits = np.sort(again[suffixes[factors >= length]])
+    first, last = runs(part[hits], at[hits], part[hits])
+    return part[hits[first]], inside[hits[first]], inside[hits[last]] + length
+
+
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """``docs`` in compressed blocks of rows; ``part`` numbers the blocks whose keys are listed together."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = part = TaskContext.get().partitionId() << 32
+        size = 0
+        for batch in batches:
+            for start, texts in chunks(batch.column("text"), BLOCK):
+                if size > GRAM * LISTED:
+                    part, size = block, 0
+                size += texts.nbytes
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part]), pa.array([block]), pa.array([packed_rows(batch.slice(start, len(texts)))], pa.binary())], ["part", "block", "rows"]
+                )
+                block += 1
+            pa.default_memory_pool().release_unused()
+
+    return stored(docs.mapInArrow(pack, "part long, block long, rows binary"), "text-blocks")
+
+
+def repeated_spans(blocks: DataFrame, length: int, hot: int) -> DataFrame:
+    """``block``, ``row``, ``start``, ``end``: runs of UTF-8 bytes that earlier documents also have.
+
+    Runs of one document can overlap.
     """
-    spark = docs.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = 4 * n_parts
-    part_type = np.min_scalar_type(n_parts)
-    rows = docs.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)).cast("int").alias("part"))
+    n_buckets = 4 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def coded(keys: np.ndarray) -> np.ndarray:
         """A key's bucket, and 32 bits that tell keys of a bucket apart."""
         return (keys >> np.uint64(32)) % np.uint64(n_buckets) << np.uint64(32) | keys & LOW
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, parts = [], []
-            for start, texts in chunks(batch.column("text")):
-                _, _, owner, _, keys = segments(texts, length)
-                codes.append(coded(keys))
-                parts.append(batch.column("part").to_numpy()[start + owner])
-            codes, parts = np.concatenate(codes), np.concatenate(parts)
-            order = np.argsort(codes)
-            codes, parts = codes[order], parts[order]
+        part, held = None, []
+
+        def listed() -> pa.RecordBatch:
+            codes, docs = np.unique(np.concatenate(held), return_counts=True)
             cuts = np.searchsorted(codes >> np.uint64(32), np.arange(n_buckets + 1))
             full = np.flatnonzero(np.diff(cuts))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(full.astype(np.int32)),
-                    pa.array([packed_keys((codes[cuts[b] : cuts[b + 1]] & LOW).astype(np.uint32)) for b in full], pa.binary()),
-                    pa.array([zstandard.compress(parts[cuts[b] : cuts[b + 1]].astype(part_type).tobytes(), 1) for b in full], pa.binary()),
-                ],
-                ["bucket", "codes", "parts"],
-            )
+            columns = [
+                pa.array(full.astype(np.int32)),
+                pa.array(np.full(len(full), part)),
+                pa.array([packed_keys((codes[cuts[b] : cuts[b + 1]] & LOW).astype(np.uint32)) for b in full], pa.binary()),
+                pa.array([zstandard.compress(docs[cuts[b] : cuts[b + 1]].astype(np.uint32).tobytes(), 1) for b in full], pa.binary()),
+            ]
+            return pa.RecordBatch.from_arrays(columns, ["bucket", "part", "codes", "docs"])
+
+        for batch in batches:
+            for name, rows in zip(batch.column("part").to_pylist(), batch.column("rows")):
+                if name != part and held:
+                    yield listed()
+                    held = []
+                part = name
+                for _, _, owner, at, keys in keyed_windows(*text_bytes(unpacked_rows(rows.as_buffer()).column("text")), length):
+                    first, _ = runs(owner, at, keys)
+                    # Once for each text.
+                    codes, owner = coded(keys[first]), owner[first]
+                    order = np.lexsort((owner, codes))
+                    codes, owner = codes[order], owner[order]
+                    held.append(codes[np.append(True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1]))[: len(codes)]])
+            pa.default_memory_pool().release_unused()
+        if held:
+            yield listed()
 
     def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, codes, parts = None, [], []
+        bucket, held = None, []
 
         def repeats() -> pa.RecordBatch:
-            listed = unpacked_keys(codes, np.uint32)
-            owner = np.frombuffer(b"".join(map(zstandard.decompress, parts)), part_type)
-            order = np.argsort(listed)
-            listed, owner = listed[order], owner[order]
-            same = np.zeros(len(listed) + 1, bool)
-            same[1:-1] = listed[1:] == listed[:-1]
-            again = same[1:] | same[:-1]
-            listed, owner = listed[again].astype(np.uint64) | np.uint64(bucket << 32), owner[again]
-            order = np.argsort(owner, kind="stable")
-            names, starts = np.unique(owner[order], return_index=True)
-            found = [packed_keys(np.unique(c)) for c in np.split(listed[order], starts[1:])] if len(names) else []
-            return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int32)), pa.array(found, pa.binary())], ["part", "codes"])
+            lists = [unpacked_keys([row["codes"]], np.uint32) for row in held]
+            docs = np.frombuffer(b"".join(zstandard.decompress(row["docs"]) for row in held), np.uint32)
+            names, at = np.unique(np.concatenate(lists), return_inverse=True)
+            total = np.bincount(at, weights=docs)
+            wanted = []
+            for codes, own in zip(lists, np.split(at, np.cumsum([len(codes) for codes in lists])[:-1])):
+                codes = codes.astype(np.uint64) | np.uint64(bucket << 32)
+                wanted.append([packed_keys(codes[total[own] > 1]), packed_keys(codes[total[own] > hot])])
+            columns = [pa.array([row["part"] for row in held]), *(pa.array([w[k] for w in wanted], pa.binary()) for k in (0, 1))]
+            return pa.RecordBatch.from_arrays(columns, ["part", "codes", "hot"])
 
         for batch in batches:
             for row in batch.to_pylist():
                 if row["bucket"] != bucket:
-                    if codes:
+                    if held:
                         yield repeats()
-                    bucket, codes, parts = row["bucket"], [], []
-                codes.append(row["codes"])
-                parts.append(row["parts"])
-        if codes:
+                    bucket, held = row["bucket"], []
+                held.append(row)
+        if held:
             yield repeats()
 
     def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, listed, wanted = None, [], None
+        part, lists, wanted = None, [], None
         for batch in batches:
             # Of each part, the codes come before the texts.
-            names = batch.column("part").to_numpy()
-            is_text = batch.column("codes").is_null().to_numpy(zero_copy_only=False)
-            edges = np.flatnonzero((np.diff(names) != 0) | np.diff(is_text)) + 1
-            for start, stop in zip([0, *edges], [*edges, len(batch)]):
-                if names[start] != part:
-                    part, listed, wanted = names[start], [], None
-                if not is_text[start]:
-                    listed += batch.column("codes").slice(start, stop - start).to_pylist()
+            for at in range(len(batch)):
+                row = {name: batch.column(name)[at] for name in batch.schema.names}
+                if row["part"].as_py() != part:
+                    part, lists, wanted = row["part"].as_py(), [], None
+                if not row["rows"].is_valid:
+                    lists.append((row["codes"].as_py(), row["hot"].as_py()))
                     continue
                 if wanted is None:
-                    wanted = np.sort(unpacked_keys(listed, np.uint64))
-                if not len(wanted):
-                    continue
-                ids = batch.column("doc_id").slice(start, stop - start)
-                for first, texts in chunks(unpacked(batch.column("text").slice(start, stop - start))):
-                    data, starts, owner, places, keys = segments(texts, length)
-                    codes = coded(keys)
-                    hit = wanted[np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)] == codes
-                    owner, places = owner[hit], places[:, hit]
-                    whole = data.tobytes()
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(codes[hit].view(np.int64)),
-                            ids.take(pa.array(first + owner)),
-                            pa.array(places[0] - starts[owner]),
-                            pa.array([whole[a:b] for a, b in places.T.tolist()], pa.binary()),
-                        ],
-                        ["key", "doc_id", "start", "bytes"],
-                    )
+                    wanted = [np.append(np.sort(unpacked_keys([pair[k] for pair in lists], np.uint64)), np.uint64(2**64 - 1)) for k in (0, 1)]
+                rows = unpacked_rows(row["rows"].as_buffer())
+                ids = rows.column("doc_id").cast(pa.int64())
+                data, starts = text_bytes(rows.column("text"))
+                for piece, grams, owner, places, keys in keyed_windows(data, starts, length):
+                    first, last = runs(owner, places, keys)
+                    codes = coded(keys[first])
+                    among = [names[np.searchsorted(names, codes)] == codes for names in wanted]
+                    size = last - first + 1
+                    among = [np.repeat(flags, size) for flags in among]
+                    crowded = np.flatnonzero(among[1])
+                    keys[crowded] = split_keys(places[crowded] - piece, keys[crowded], grams, length)
+                    owner, places, keys = owner[among[0]], places[among[0]], keys[among[0]]
+                    first, last = runs(owner, places, keys)
+                    yield _segments(row["block"].as_py(), ids, data, starts, owner[first], places[first], places[last] + length, keys[first])
+            pa.default_memory_pool().release_unused()
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, starts, parts, size = [], [], [], [], 0
-        current, first = None, {}
+        held, size, current, seen, doc, rank = [], 0, None, {}, None, 0
 
         def matches() -> pa.RecordBatch:
-            part, first, end = earlier_matches(parts, np.array(ids), length)
-            at = np.array(starts)[part]
-            return pa.RecordBatch.from_arrays([pa.array(np.array(ids)[part]), pa.array(at + first), pa.array(at + end)], ["doc_id", "start", "end"])
+            part, first, end = earlier_matches([row[4] for row in held], np.array([row[5] for row in held]), length)
+            blocks, places = (np.array([row[k] for row in held])[part] for k in (2, 3))
+            return _spans(blocks, places + first, end - first)
 
         for batch in batches:
             copies = []
-            for key, name, start, text in zip(*(batch.column(c).to_pylist() for c in ("key", "doc_id", "start", "bytes"))):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("key", "doc_id", "block", "place", "bytes", "size"))):
+                key, _, block, place, text, whole = row
+                if text is None:
+                    copies.append((block, place, whole))
+                    continue
                 if key != current:
-                    current, first = key, {}
-                if first.setdefault(text, name) != name:
-                    copies.append((name, start, start + len(text)))
+                    current, seen = key, {}
+                if (block, place >> 32) != doc:
+                    doc, rank = (block, place >> 32), rank + 1
+                if seen.setdefault(text, rank) != rank:
+                    copies.append((block, place, len(text)))
                     continue
-                if size > BLOCK:
+                if size > SORTED:
                     yield matches()
                     # What the last key's documents hold stays, once, for the documents to come.
-                    held = {}
-                    if key == keys[-1]:
-                        for row in range(keys.index(key), len(keys)):
-                            held.setdefault(parts[row], row)
-                    kept = list(held.values())
-                    keys, ids, starts, parts = ([column[row] for row in kept] for column in (keys, ids, starts, parts))
-                    size = 0
-                keys.append(key)
-                ids.append(name)
-                starts.append(start)
-                parts.append(text)
+                    once = {other[4]: other for other in reversed(held) if other[0] == key}
+                    held, size = list(reversed(once.values())), 0
+                held.append((*row[:5], rank))
                 size += len(text)
             if copies:
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*copies)], ["doc_id", "start", "end"])
-        if parts:
+                yield _spans(*map(np.array, zip(*copies)))
+        if held:
             yield matches()
 
-    listed = rows.mapInArrow(list_keys, "bucket int, codes binary, parts binary")
-    listed = listed.repartition(n_parts, "bucket").sortWithinPartitions("bucket")
-    repeats = listed.mapInArrow(find_repeats, "part int, codes binary")
-    empty = F.lit(None)
-    both = repeats.select("part", empty.cast("long").alias("doc_id"), empty.cast("binary").alias("text"), "codes").union(
-        rows.select("part", F.col("doc_id").cast("long"), packed("text"), empty.cast("binary").alias("codes"))
+    listed = blocks.mapInArrow(list_keys, "bucket int, part long, codes binary, docs binary")
+    repeats = listed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(find_repeats, "part long, codes binary, hot binary")
+    none = F.lit(None)
+    both = repeats.select("part", none.cast("long").alias("block"), none.cast("binary").alias("rows"), "codes", "hot").union(
+        blocks.select("part", "block", "rows", none.cast("binary"), none.cast("binary"))
+    )
+    both = both.repartition("part").sortWithinPartitions("part", "block")
+    cut = both.mapInArrow(cut_segments, "key long, doc_id long, block long, place long, bytes binary, size int")
+    order = ["key", F.asc_nulls_last("doc_id"), "block", "place"]
+    found = cut.repartition("key").sortWithinPartitions(*order).mapInArrow(match, "block long, place long, size int")
+    start = F.expr("cast(place & 4294967295 as int)")
+    return found.select("block", F.expr("cast(shiftright(place, 32) as int)").alias("row"), start.alias("start"), (start + F.col("size")).alias("end"))
+
+
+def _spans(blocks: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(places, pa.int64()), pa.array(sizes.astype(np.int32))], ["block", "place", "size"])
+
+
+def _segments(
+    block: int, ids: pa.Array, data: np.ndarray, starts: np.ndarray, owner: np.ndarray, first: np.ndarray, end: np.ndarray, keys: np.ndarray
+) -> pa.RecordBatch:
+    """Segments of a block. One that an earlier document of the block has is a match, and goes without its bytes."""
+    low = first.min(initial=0)
+    whole = data[low : end.max(initial=0)].tobytes()
+    texts = [whole[a:b] for a, b in zip((first - low).tolist(), (end - low).tolist())]
+    names = ids.fill_null(2**63 - 1).to_numpy()
+    order = np.lexsort((owner, names[owner]))
+    seen, kept = {}, np.ones(len(texts), bool)
+    for at in order.tolist():
+        kept[at] = seen.setdefault(texts[at], owner[at]) == owner[at]
+    return pa.RecordBatch.from_arrays(
+        [
+            # Known matches have nobody to meet, so they go anywhere.
+            pa.array(np.where(kept, keys, mix(keys + first.astype(np.uint64))).view(np.int64)),
+            ids.take(pa.array(owner)),
+            pa.array(np.full(len(texts), block)),
+            pa.array(owner << 32 | first - starts[owner]),
+            pa.array([text if keep else None for text, keep in zip(texts, kept.tolist())], pa.binary()),
+            pa.array(np.where(kept, 0, end - first).astype(np.int32)),
+        ],
+        ["key", "doc_id", "block", "place", "bytes", "size"],
     )
-    both = both.repartition(n_parts, "part").sortWithinPartitions("part", F.col("codes").isNull())
-    cut = both.mapInArrow(cut_segments, "key long, doc_id long, start long, bytes binary")
-    return cut.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(match, "doc_id long, start long, end long")
-
-
-@F.arrow_udf(CUT)
-def cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    """Each compressed text, what is left of it, the number of bytes removed, and in how many runs."""
-    kept, removed, runs = [], [], []
-    texts = unpacked(texts)
-    for text, start, end in zip(texts, starts, ends):
-        whole = text.as_py() or b""
-        if not start.is_valid:
-            kept.append(whole)
-            removed.append(0)
-            runs.append(0)
-            continue
-        first, last = start.values.to_numpy(), end.values.to_numpy()
-        order = np.argsort(first, kind="stable")
-        first, last = first[order], np.maximum.accumulate(last[order])
-        new = np.append(True, first[1:] > last[:-1])
-        first, last = first[new], last[np.append(new[1:], True)]
-        kept.append(b"".join(whole[a:b] for a, b in zip([0, *last.tolist()], [*first.tolist(), len(whole)])))
-        removed.append(int((last - first).sum()))
-        runs.append(len(first))
-    columns = [texts.cast(pa.binary()).view(pa.string()), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
-    return pa.StructArray.from_arrays(columns, CUT.names)
-
-
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``docs`` with ``kept`` (the remaining bytes), ``removed`` (their number) and ``spans`` (of removed runs).
-
-    Overlapping matches count, matches never cross documents, and all are judged on the
-    texts as given. A null text counts as empty, and texts shorter than ``length`` bytes
-    stay whole. Rows that repeat a ``doc_id`` do not remove each other's text,
-    and rows without one stay whole. Input
-    columns named ``kept``, ``removed`` or ``spans`` are replaced, others are carried along.
-    """
-    spans = repeated_spans(docs, length).groupBy(F.col("doc_id").alias("__id"))
-    spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("__found"))
-    carried = [c for c in docs.columns if c not in ("kept", "removed", "spans")]
-    joined = docs.select(*carried).withColumn("text", packed("text")).join(spans, F.col("doc_id") == F.col("__id"), "left")
-    cut = joined.withColumn("__cut", cut_out("text", F.col("__found")["start"], F.col("__found")["end"]))
-    return cut.withColumn("text", F.col("__cut.text")).select(*carried, "__cut.kept", "__cut.removed", "__cut.spans")
 
 
-def kept_text(kept: Column) -> Column:
-    """Remaining bytes as text, without characters that a cut left incomplete."""
-    return F.regexp_replace(F.make_valid_utf8(kept.cast("string")), "�", "")
+def cut_out(text: bytes, first: np.ndarray, last: np.ndarray) -> tuple[list[bytes], int, int]:
+    """What is left of a text in pieces, the number of bytes removed, and in how many runs."""
+    if not len(first):
+        return [text], 0, 0
+    order = np.argsort(first, kind="stable")
+    first, last = first[order], np.maximum.accumulate(last[order])
+    new = np.append(True, first[1:] > last[:-1])
+    first, last = first[new], last[np.append(new[1:], True)]
+    return [text[a:b] for a, b in zip([0, *last.tolist()], [*first.tolist(), len(text)])], int((last - first).sum()), len(first)
+
+
+def remove_repeats(docs: DataFrame, length: int = 50, into: str = "cut", as_text: bool = False, hot: int = 10_000) -> DataFrame:
+    """``docs`` with a column ``into``: a struct of ``kept``, ``removed`` (bytes) and ``spans`` (removed runs).
+
+    ``kept`` holds the remaining bytes or, with ``as_text``, the text they make, without
+    characters that a cut left incomplete. Documents are ordered by ``doc_id``, an integer;
+    rows that repeat one follow in the order of the table, and rows without one come last.
+    Overlapping matches count, matches never cross documents, and all are judged on the texts
+    as given. A null text counts as empty, and texts shorter than ``length`` bytes stay whole.
+    An input column named ``into`` is replaced, others are carried along. Keys that more than
+    ``hot`` documents have are split; that changes no result.
+    """
+    docs = docs.drop(into)
+    blocks = text_blocks(docs)
+    kind = T.StructType.fromDDL(f"x {CUT.format('string' if as_text else 'binary')}")["x"].dataType
+    schema = T.StructType([*docs.schema, T.StructField(into, kind)])
+    arrow = to_arrow_schema(schema)
+
+    def cut(block: pa.Table, spans: pa.Table) -> pa.Table:
+        rows = unpacked_rows(block.column("rows")[0].as_buffer())
+        spans = spans.sort_by("row")
+        edges = np.searchsorted(spans.column("row").to_numpy(), np.arange(len(rows) + 1)).tolist()
+        first, last = (spans.column(name).to_numpy() for name in ("start", "end"))
+        found = []
+        for at, text in enumerate(rows.column("text")):
+            here = slice(edges[at], edges[at + 1])
+            pieces, removed, count = cut_out(text.as_buffer().to_pybytes() if text.is_valid else b"", first[here], last[here])
+            kept = "".join(piece.decode("utf-8", "ignore") for piece in pieces) if as_text else b"".join(pieces)
+            found.append((kept, removed, count))
+        made = [pa.array([f[k] for f in found], arrow.field(into).type[k].type) for k in range(3)]
+        return pa.table([*rows.columns, pa.StructArray.from_arrays(made, ["kept", "removed", "spans"])], names=arrow.names)
+
+    spans = repeated_spans(blocks, length, hot).withColumnRenamed("block", "of")
+    return blocks.select("block", "rows").groupBy("block").cogroup(spans.groupBy("of")).applyInArrow(cut, schema)
 
 
 def unique_passages_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,7 +440,7 @@ def unique_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.col("removed").alias("n_removed"),
-        F.col("spans").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+        F.col("cut.removed").alias("n_removed"),
+        F.col("cut.spans").alias("n_spans"),
+        F.sha2("cut.kept", 256).alias("kept_sha256"),
     )

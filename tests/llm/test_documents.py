@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,14 +152,44 @@ def test_repeated_passages_match_brute_force(docs):
                 gone[i : i + length] = b"\1" * length
         runs = sum(g and (i == 0 or not gone[i - 1]) for i, g in enumerate(gone))
         expected[row.doc_id] = bytes(b for b, g in zip(data, gone) if not g), sum(gone), runs
-    found = substrings.remove_repeats(docs, length).collect()
-    assert {r.doc_id: (bytes(r.kept), r.removed, r.spans) for r in found} == expected
+    for hot in (10_000, 0):  # 0: all keys are split
+        found = substrings.remove_repeats(docs, length, hot=hot).collect()
+        assert {r.doc_id: (bytes(r.cut.kept), r.cut.removed, r.cut.spans) for r in found} == expected
 
 
 def test_repeated_passages_in_small_blocks(docs, monkeypatch):
-    whole = {(r.doc_id, r.removed) for r in substrings.remove_repeats(docs).collect()}
-    monkeypatch.setattr(substrings, "BLOCK", 500)
-    assert {(r.doc_id, r.removed) for r in substrings.remove_repeats(docs).collect()} == whole
+    """Blocks, pieces and sorted runs of any size give the same result."""
+    rows = [(r.doc_id, r.text) for r in docs.collect()]
+    monkeypatch.setattr(substrings, "PIECE", 700)
+    data, starts = substrings.text_bytes(pa.array([text for _, text in rows]))
+    windows = [(o, a, k) for _, _, *part in substrings.keyed_windows(data, starts, 50) for o, a, k in zip(*(x.tolist() for x in part))]
+    monkeypatch.setattr(substrings, "PIECE", 1 << 30)
+    assert windows == list(zip(*(x.tolist() for x in next(substrings.keyed_windows(data, starts, 50))[2:])))
+    sizes = [len((text or "").encode()) for _, text in rows]
+    assert [o for o, _, _ in windows] == [i for i, n in enumerate(sizes) for _ in range(n - 49)]
+
+
+def test_previous_factors():
+    rnd = np.random.default_rng(3)
+    for size in (0, 1, 2, 50, 400):
+        values = rnd.integers(0, max(size // 3, 1), size)
+        before = [max((j for j in range(i) if values[j] < values[i]), default=-1) for i in range(size)]
+        assert substrings.previous_smaller(values).tolist() == before
+        texts = np.sort(rnd.integers(97, 99, (size, 6)).astype(np.uint8).view("S6").ravel()).view(np.uint8).reshape(size, 6)
+        shared = [[next((k for k in range(6) if a[k] != b[k]), 6) for b in texts] for a in texts]
+        longest = [max((shared[i][j] for j in range(size) if values[j] < values[i]), default=0) for i in range(size)]
+        assert substrings.previous_factors(texts, values).tolist() == longest
+
+
+def test_repeats_among_odd_rows(spark):
+    """Rows that share an id, or have none, are documents of their own, in the order of the table."""
+    passage = "a made up passage that is long enough to be found again, é�"
+    rows = [(None, passage, "x"), (4, f"1{passage}", "y"), (4, f"2{passage}", None), (2, None, "z"), (2, "é" + passage[:30], "")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, removed string").coalesce(1)
+    found = {r.removed: r.cut for r in substrings.remove_repeats(docs, as_text=True).collect()}
+    assert [found[k].kept for k in ("x", "y", None, "z", "")] == ["", f"1{passage}", "2", "", "é" + passage[:30]]
+    assert found["x"].removed == len(passage.encode()) and found["x"].spans == 1
+    assert substrings.remove_repeats(docs, length=51, as_text=True).where("cut.kept like '%�%'").count() == 1
 
 
 def test_leaks_are_found_and_clean_texts_are_not(spark, docs):
@@ -281,12 +312,12 @@ def test_rare_phrases_count_in_a_large_corpus(spark):
 
 
 def test_rows_without_an_id(spark):
-    """They are neither lost nor able to remove the text of others."""
+    """They are not lost, and come last."""
     text = " ".join(f"w{i}" for i in range(60))
     schema = "doc_id long, text string, source string"
     rows = spark.createDataFrame([(None, text, None), (None, None, "a"), (5, text, "a"), (6, text + " end", None)], schema)
     find_library(spark)
-    assert {(r.doc_id, r.removed > 0) for r in substrings.remove_repeats(rows).collect()} == {(None, False), (5, False), (6, True)}
+    assert {(r.doc_id, r.cut.removed > 0) for r in substrings.remove_repeats(rows).collect()} == {(None, True), (None, False), (5, False), (6, True)}
     assert {(r.doc_id, r.component_id) for r in minhash.link_similar(rows).collect()} == {(None, 5), (None, None), (5, 5), (6, 5)}
     assert sharding.interleave_shards(rows, 2).count() == 4
     assert packing.pack_documents(rows, packing.default_tokenizer()).count() == 4
