@@ -36,16 +36,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from crmlake.llm.shingles import chunks, mix
 from crmlake.llm.storage import table
-from crmlake.session import stored
 
 #: Bytes of the hashed grams; a window's key is the least of its grams' hashes.
 GRAM = 16
 #: Bytes of text in a block, of text keyed at a time, and of segments sorted at a time.
 BLOCK, PIECE, SORTED = 4 << 20, 1 << 20, 1 << 20
-#: Keys that a task lists together.
-LISTED = 1 << 21
 LOW = np.uint64(2**32 - 1)
 ODD = np.uint64(0x9E3779B97F4A7C15)
+SEGMENTS = pa.schema({"key": pa.int64(), "doc_id": pa.int64(), "block": pa.int64(), "place": pa.int64(), "bytes": pa.binary(), "size": pa.int32()})
 CUT = "struct<kept: {}, removed: long, spans: long>"
 
 
@@ -66,13 +64,14 @@ def unpacked_keys(lists: list[bytes], dtype: type) -> np.ndarray:
 
 def packed_rows(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
         out.write_batch(rows)
     return sink.getvalue().to_pybytes()
 
 
-def unpacked_rows(data: bytes) -> pa.RecordBatch:
-    with pa.ipc.open_stream(data) as rows:
+def rows_of(block: pa.Table) -> pa.RecordBatch:
+    """The rows that ``packed_rows`` packed into a block."""
+    with pa.ipc.open_stream(block.column("rows")[0].as_buffer()) as rows:
         return rows.read_next_batch()
 
 
@@ -194,23 +193,21 @@ def earlier_matches(parts: list[bytes], docs: np.ndarray, length: int) -> tuple[
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """``docs`` in compressed blocks of rows; ``part`` numbers the blocks whose keys are listed together."""
+    """``docs`` in compressed blocks of rows.
+
+    All that reads them gathers them by ``block``, so that Spark shuffles the texts once.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = part = TaskContext.get().partitionId() << 32
-        size = 0
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start, texts in chunks(batch.column("text"), BLOCK):
-                if size > GRAM * LISTED:
-                    part, size = block, 0
-                size += texts.nbytes
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([part]), pa.array([block]), pa.array([packed_rows(batch.slice(start, len(texts)))], pa.binary())], ["part", "block", "rows"]
-                )
+                rows = packed_rows(batch.slice(start, len(texts)))
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([rows], pa.binary())], ["block", "rows"])
                 block += 1
             pa.default_memory_pool().release_unused()
 
-    return stored(docs.mapInArrow(pack, "part long, block long, rows binary"), "text-blocks")
+    return docs.mapInArrow(pack, "block long, rows binary")
 
 
 def repeated_spans(blocks: DataFrame, length: int, hot: int) -> DataFrame:
@@ -224,37 +221,25 @@ def repeated_spans(blocks: DataFrame, length: int, hot: int) -> DataFrame:
         """A key's bucket, and 32 bits that tell keys of a bucket apart."""
         return (keys >> np.uint64(32)) % np.uint64(n_buckets) << np.uint64(32) | keys & LOW
 
-    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held = None, []
-
-        def listed() -> pa.RecordBatch:
-            codes, docs = np.unique(np.concatenate(held), return_counts=True)
-            cuts = np.searchsorted(codes >> np.uint64(32), np.arange(n_buckets + 1))
-            full = np.flatnonzero(np.diff(cuts))
-            columns = [
-                pa.array(full.astype(np.int32)),
-                pa.array(np.full(len(full), part)),
-                pa.array([packed_keys((codes[cuts[b] : cuts[b + 1]] & LOW).astype(np.uint32)) for b in full], pa.binary()),
-                pa.array([zstandard.compress(docs[cuts[b] : cuts[b + 1]].astype(np.uint32).tobytes(), 1) for b in full], pa.binary()),
-            ]
-            return pa.RecordBatch.from_arrays(columns, ["bucket", "part", "codes", "docs"])
-
-        for batch in batches:
-            for name, rows in zip(batch.column("part").to_pylist(), batch.column("rows")):
-                if name != part and held:
-                    yield listed()
-                    held = []
-                part = name
-                for _, _, owner, at, keys in keyed_windows(*text_bytes(unpacked_rows(rows.as_buffer()).column("text")), length):
-                    first, _ = runs(owner, at, keys)
-                    # Once for each text.
-                    codes, owner = coded(keys[first]), owner[first]
-                    order = np.lexsort((owner, codes))
-                    codes, owner = codes[order], owner[order]
-                    held.append(codes[np.append(True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1]))[: len(codes)]])
-            pa.default_memory_pool().release_unused()
-        if held:
-            yield listed()
+    def list_keys(block: pa.Table) -> pa.Table:
+        held = [np.zeros(0, np.uint64)]
+        for _, _, owner, at, keys in keyed_windows(*text_bytes(rows_of(block).column("text")), length):
+            first, _ = runs(owner, at, keys)
+            # Once for each text.
+            codes, owner = coded(keys[first]), owner[first]
+            order = np.lexsort((owner, codes))
+            codes, owner = codes[order], owner[order]
+            held.append(codes[np.append(True, (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1]))[: len(codes)]])
+        codes, docs = np.unique(np.concatenate(held), return_counts=True)
+        cuts = np.searchsorted(codes >> np.uint64(32), np.arange(n_buckets + 1))
+        full = np.flatnonzero(np.diff(cuts))
+        columns = [
+            pa.array(full.astype(np.int32)),
+            pa.array(np.full(len(full), block.column("block")[0].as_py())),
+            pa.array([packed_keys((codes[cuts[b] : cuts[b + 1]] & LOW).astype(np.uint32)) for b in full], pa.binary()),
+            pa.array([zstandard.compress(docs[cuts[b] : cuts[b + 1]].astype(np.uint32).tobytes(), 1) for b in full], pa.binary()),
+        ]
+        return pa.table(columns, ["bucket", "of", "codes", "docs"])
 
     def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, held = None, []
@@ -268,8 +253,8 @@ def repeated_spans(blocks: DataFrame, length: int, hot: int) -> DataFrame:
             for codes, own in zip(lists, np.split(at, np.cumsum([len(codes) for codes in lists])[:-1])):
                 codes = codes.astype(np.uint64) | np.uint64(bucket << 32)
                 wanted.append([packed_keys(codes[total[own] > 1]), packed_keys(codes[total[own] > hot])])
-            columns = [pa.array([row["part"] for row in held]), *(pa.array([w[k] for w in wanted], pa.binary()) for k in (0, 1))]
-            return pa.RecordBatch.from_arrays(columns, ["part", "codes", "hot"])
+            columns = [pa.array([row["of"] for row in held]), *(pa.array([w[k] for w in wanted], pa.binary()) for k in (0, 1))]
+            return pa.RecordBatch.from_arrays(columns, ["of", "codes", "hot"])
 
         for batch in batches:
             for row in batch.to_pylist():
@@ -281,34 +266,23 @@ def repeated_spans(blocks: DataFrame, length: int, hot: int) -> DataFrame:
         if held:
             yield repeats()
 
-    def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, lists, wanted = None, [], None
-        for batch in batches:
-            # Of each part, the codes come before the texts.
-            for at in range(len(batch)):
-                row = {name: batch.column(name)[at] for name in batch.schema.names}
-                if row["part"].as_py() != part:
-                    part, lists, wanted = row["part"].as_py(), [], None
-                if not row["rows"].is_valid:
-                    lists.append((row["codes"].as_py(), row["hot"].as_py()))
-                    continue
-                if wanted is None:
-                    wanted = [np.append(np.sort(unpacked_keys([pair[k] for pair in lists], np.uint64)), np.uint64(2**64 - 1)) for k in (0, 1)]
-                rows = unpacked_rows(row["rows"].as_buffer())
-                ids = rows.column("doc_id").cast(pa.int64())
-                data, starts = text_bytes(rows.column("text"))
-                for piece, grams, owner, places, keys in keyed_windows(data, starts, length):
-                    first, last = runs(owner, places, keys)
-                    codes = coded(keys[first])
-                    among = [names[np.searchsorted(names, codes)] == codes for names in wanted]
-                    size = last - first + 1
-                    among = [np.repeat(flags, size) for flags in among]
-                    crowded = np.flatnonzero(among[1])
-                    keys[crowded] = split_keys(places[crowded] - piece, keys[crowded], grams, length)
-                    owner, places, keys = owner[among[0]], places[among[0]], keys[among[0]]
-                    first, last = runs(owner, places, keys)
-                    yield _segments(row["block"].as_py(), ids, data, starts, owner[first], places[first], places[last] + length, keys[first])
-            pa.default_memory_pool().release_unused()
+    def cut_segments(block: pa.Table, listed: pa.Table) -> pa.Table:
+        lists = [unpacked_keys(listed.column(name).to_pylist(), np.uint64) for name in ("codes", "hot")]
+        wanted = [np.append(np.sort(names), np.uint64(2**64 - 1)) for names in lists]
+        rows, number = rows_of(block), block.column("block")[0].as_py()
+        ids = rows.column("doc_id").cast(pa.int64())
+        data, starts = text_bytes(rows.column("text"))
+        found = [SEGMENTS.empty_table()]
+        for piece, grams, owner, places, keys in keyed_windows(data, starts, length):
+            first, last = runs(owner, places, keys)
+            codes = coded(keys[first])
+            among = [np.repeat(names[np.searchsorted(names, codes)] == codes, last - first + 1) for names in wanted]
+            crowded = np.flatnonzero(among[1])
+            keys[crowded] = split_keys(places[crowded] - piece, keys[crowded], grams, length)
+            owner, places, keys = owner[among[0]], places[among[0]], keys[among[0]]
+            first, last = runs(owner, places, keys)
+            found.append(_segments(number, ids, data, starts, owner[first], places[first], places[last] + length, keys[first]))
+        return pa.concat_tables(found)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, current, seen, doc, rank = [], 0, None, {}, None, 0
@@ -344,14 +318,10 @@ def repeated_spans(blocks: DataFrame, length: int, hot: int) -> DataFrame:
         if held:
             yield matches()
 
-    listed = blocks.mapInArrow(list_keys, "bucket int, part long, codes binary, docs binary")
-    repeats = listed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(find_repeats, "part long, codes binary, hot binary")
-    none = F.lit(None)
-    both = repeats.select("part", none.cast("long").alias("block"), none.cast("binary").alias("rows"), "codes", "hot").union(
-        blocks.select("part", "block", "rows", none.cast("binary"), none.cast("binary"))
-    )
-    both = both.repartition("part").sortWithinPartitions("part", "block")
-    cut = both.mapInArrow(cut_segments, "key long, doc_id long, block long, place long, bytes binary, size int")
+    texts = blocks.groupBy("block")
+    listed = texts.applyInArrow(list_keys, "bucket int, of long, codes binary, docs binary")
+    repeats = listed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(find_repeats, "of long, codes binary, hot binary")
+    cut = texts.cogroup(repeats.groupBy("of")).applyInArrow(cut_segments, "key long, doc_id long, block long, place long, bytes binary, size int")
     order = ["key", F.asc_nulls_last("doc_id"), "block", "place"]
     found = cut.repartition("key").sortWithinPartitions(*order).mapInArrow(match, "block long, place long, size int")
     start = F.expr("cast(place & 4294967295 as int)")
@@ -364,7 +334,7 @@ def _spans(blocks: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> pa.Reco
 
 def _segments(
     block: int, ids: pa.Array, data: np.ndarray, starts: np.ndarray, owner: np.ndarray, first: np.ndarray, end: np.ndarray, keys: np.ndarray
-) -> pa.RecordBatch:
+) -> pa.Table:
     """Segments of a block. One that an earlier document of the block has is a match, and goes without its bytes."""
     low = first.min(initial=0)
     whole = data[low : end.max(initial=0)].tobytes()
@@ -374,7 +344,7 @@ def _segments(
     seen, kept = {}, np.ones(len(texts), bool)
     for at in order.tolist():
         kept[at] = seen.setdefault(texts[at], owner[at]) == owner[at]
-    return pa.RecordBatch.from_arrays(
+    return pa.table(
         [
             # Known matches have nobody to meet, so they go anywhere.
             pa.array(np.where(kept, keys, mix(keys + first.astype(np.uint64))).view(np.int64)),
@@ -384,7 +354,7 @@ def _segments(
             pa.array([text if keep else None for text, keep in zip(texts, kept.tolist())], pa.binary()),
             pa.array(np.where(kept, 0, end - first).astype(np.int32)),
         ],
-        ["key", "doc_id", "block", "place", "bytes", "size"],
+        schema=SEGMENTS,
     )
 
 
@@ -417,7 +387,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, into: str = "cut", as_text
     arrow = to_arrow_schema(schema)
 
     def cut(block: pa.Table, spans: pa.Table) -> pa.Table:
-        rows = unpacked_rows(block.column("rows")[0].as_buffer())
+        rows = rows_of(block)
         spans = spans.sort_by("row")
         edges = np.searchsorted(spans.column("row").to_numpy(), np.arange(len(rows) + 1)).tolist()
         first, last = (spans.column(name).to_numpy() for name in ("start", "end"))
@@ -431,7 +401,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, into: str = "cut", as_text
         return pa.table([*rows.columns, pa.StructArray.from_arrays(made, ["kept", "removed", "spans"])], names=arrow.names)
 
     spans = repeated_spans(blocks, length, hot).withColumnRenamed("block", "of")
-    return blocks.select("block", "rows").groupBy("block").cogroup(spans.groupBy("of")).applyInArrow(cut, schema)
+    return blocks.groupBy("block").cogroup(spans.groupBy("of")).applyInArrow(cut, schema)
 
 
 def unique_passages_job(spark: SparkSession, folder: str) -> DataFrame:
