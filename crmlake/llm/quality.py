@@ -7,8 +7,10 @@ conditional expression that any later job can apply.
 
 Learning is sequential covering. A rule grows by the threshold with the best information
 gain, is cut back to the part that holds up on labelled rows it was not grown on, and
-removes what it covers before the next rule is grown. All a step needs from the data is a
-histogram per statistic, which one aggregation gives, so any number of labels can be used.
+removes what it covers before the next rule is grown. Thresholds are looked for among the
+rows that the growing rule still covers, so a rare kind of bad text is found as well. All a
+step needs from the data are quantiles and a histogram per statistic, which two aggregations
+give, so any number of labels can be used.
 """
 
 from __future__ import annotations
@@ -101,46 +103,44 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def learn_rules(labelled: DataFrame, min_precision: float = 0.9, min_share: float = 0.005) -> list[list[Test]]:
-    """Rules for bad rows from ``labelled``: the ``FEATURES`` and ``bad`` (boolean).
+def learn_rules(labelled: DataFrame, min_precision: float = 0.9, min_share: float = 0.005, max_tests: int = 4) -> list[list[Test]]:
+    """Rules for bad rows from ``labelled``: ``doc_id``, the ``FEATURES`` and ``bad`` (boolean).
 
     A rule enters the list if, on the third of the rows held back from growing it, at least
-    ``min_precision`` of what it marks is bad and that is ``min_share`` of all bad rows;
-    the first candidate that fails ends the list. Rows whose ``bad`` is null are ignored.
-    Without bad rows the list is empty.
+    ``min_precision`` of what it marks is bad and that is ``min_share`` of all bad rows. If the
+    best one fails, rules that begin with the next best thresholds are tried; the list ends
+    when none passes. A rule has ``max_tests`` thresholds at most, so that it stays readable. Rows whose ``bad`` is null are ignored, rows with equal statistics are
+    never told apart, and repeated rows count each. Without bad rows, or without any, the list
+    is empty.
     """
-    labelled = labelled.where("bad is not null")
-    cuts_at = [i / BINS for i in range(1, BINS)]
-    quantiles = labelled.agg(*[F.percentile_approx(f, cuts_at, 10_000).alias(f) for f in FEATURES]).first()
-    cuts = {f: sorted(set(quantiles[f] or [])) for f in FEATURES}
-    # Bin b of a feature holds the values above its first b cuts.
-    binned = {f: sum([(F.col(f) > c).cast("int") for c in cuts[f]], F.lit(0)) for f in FEATURES}
-    rows = stored(
-        labelled.select(
-            *FEATURES, "bad", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("held"),
-            F.array(*[F.struct(F.lit(f).alias("feature"), binned[f].alias("bin")) for f in FEATURES]).alias("bins"),
-        ),
-        "quality-labels",
-    )
-    totals = {r.held: r.n for r in rows.where("bad").groupBy("held").agg(F.count("*").alias("n")).collect()}
+    held = (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("held")
+    rows = stored(labelled.where("bad is not null").select(*FEATURES, "bad", held), "quality-labels")
+    least = max(1, min_share * rows.where("bad and held").count())
     rules: list[list[Test]] = []
-    while totals.get(False) and totals.get(True):
-        rule, kept, quality = [], 0, 0.0
-        covered = (0, 0)
-        while True:
-            found = _best_test(rows, rule, cuts)
-            if found is None:
+    while True:
+        for candidate in _tests(rows, []):
+            rule, (bad, good) = _grown(rows, candidate, least, max_tests)
+            if bad >= least and bad >= min_precision * (bad + good):
+                rules.append(rule)
+                rows = rows.where(~_all(rule))
                 break
-            test, (bad, good) = found
-            rule.append(test)
-            if bad + good and (bad - good) / (bad + good) > quality:
-                kept, quality, covered = len(rule), (bad - good) / (bad + good), (bad, good)
-        bad, good = covered
-        if bad < max(1, min_share * totals[True]) or bad < min_precision * (bad + good):
-            break
-        rules.append(rule[:kept])
-        rows = rows.where(~_all(rule[:kept]))
-    return rules
+        else:
+            return rules
+
+
+def _grown(rows: DataFrame, first: tuple[Test, tuple[int, int]], least: float, max_tests: int) -> tuple[list[Test], tuple[int, int]]:
+    """The best rule of up to ``max_tests`` that begins with a test, and what it covers of the held-back rows (bad, good).
+
+    A rule that covers fewer than ``least`` bad rows does not get more by growing.
+    """
+    rule, best, quality, covered, found = [], 0, -1.0, (0, 0), [first]
+    while found:
+        test, (bad, good) = found[0]
+        rule.append(test)
+        if bad + good and (bad - good) / (bad + good) > quality:
+            best, quality, covered = len(rule), (bad - good) / (bad + good), (bad, good)
+        found = _tests(rows, rule) if good and bad >= least and len(rule) < max_tests else []
+    return rule[:best], covered
 
 
 def _all(rule: list[Test]) -> Column:
@@ -150,29 +150,41 @@ def _all(rule: list[Test]) -> Column:
     return holds
 
 
-def _best_test(rows: DataFrame, rule: list[Test], cuts: dict[str, list[float]]) -> tuple[Test, tuple[int, int]] | None:
-    """The test that adds most to ``rule``, and what both cover of the held-back rows (bad, good)."""
-    counts: dict[tuple[str, int, bool], list[int]] = {}
-    histogram = rows.where(_all(rule)).select(F.inline("bins"), "bad", "held").groupBy("feature", "bin", "held")
-    for r in histogram.agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).collect():
-        counts[r.feature, r.bin, r.held] = [r.bad, r.good]
+def _tests(rows: DataFrame, rule: list[Test]) -> list[tuple[Test, tuple[int, int]]]:
+    """Tests that add to ``rule``, the best for each side of each feature, best first.
+
+    With each comes what it and the rule cover of the held-back rows (bad, good).
+    """
+    rows = rows.where(_all(rule))
+    # Quantiles of the bad and of the good rows, so that few bad ones among many good ones count.
+    at = [i / BINS for i in range(BINS + 1)]
+    quantiles = rows.where("not held").groupBy("bad").agg(*[F.percentile_approx(f, at, 10_000).alias(f) for f in FEATURES]).collect()
+    if len(quantiles) < 2:
+        return []
+    cuts = {f: sorted({cut for side in quantiles for cut in side[f] or []}) for f in FEATURES}
+    # Bin b of a feature holds the values above its first b cuts.
+    binned = [F.struct(F.lit(f).alias("feature"), sum([(F.col(f) > c).cast("int") for c in cuts[f]], F.lit(0)).alias("bin")) for f in FEATURES]
+    histogram = rows.select(F.inline(F.array(*binned)), "bad", "held").groupBy("feature", "bin", "held")
+    counts = {(r.feature, r.bin, r.held): (r.bad, r.good) for r in histogram.agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).collect()}
 
     def covers(feature: str, bins: range, held: bool) -> tuple[int, int]:
         found = [counts.get((feature, b, held), (0, 0)) for b in bins]
         return sum(f[0] for f in found), sum(f[1] for f in found)
 
-    bad, good = covers(FEATURES[0], range(BINS), False)
-    if not bad or not good:
-        return None
-    before = math.log2(bad / (bad + good))
-    best, most = None, 1e-6 * bad
+    bad, good = covers(FEATURES[0], range(len(cuts[FEATURES[0]]) + 1), False)
+    before, tests = math.log2(bad / (bad + good)), []
     for feature in FEATURES:
-        for b, cut in enumerate(cuts[feature], start=1):
-            for above, bins in ((True, range(b, BINS)), (False, range(b))):
-                p, n = covers(feature, bins, False)
-                if p and p + n < bad + good and (gain := p * (math.log2(p / (p + n)) - before)) > most:
+        n = len(cuts[feature])
+        for above in (True, False):
+            best, most = None, 1e-6 * bad
+            for b, cut in enumerate(cuts[feature], start=1):
+                bins = range(b, n + 1) if above else range(b)
+                p, q = covers(feature, bins, False)
+                if p and p + q < bad + good and (gain := p * (math.log2(p / (p + q)) - before)) > most:
                     best, most = (Test(feature, above, cut), covers(feature, bins, True)), gain
-    return best
+            if best:
+                tests.append((most, best))
+    return [best for _, best in sorted(tests, key=lambda found: -found[0])]
 
 
 def verdict(rules: list[list[Test]]) -> Column:
