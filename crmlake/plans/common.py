@@ -8,14 +8,17 @@ that start from the lake read the landed snapshot and only restore the marker.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.operators.cleaning import lake_view, restore_nulls
 from crmlake.plans.vocabulary import NULL_TOKEN
-from crmlake.session import AS_OF_CONF, stored
-from crmlake.sources.lake import read_export
+from crmlake.session import AS_OF_CONF, workspace_dir
+from crmlake.sources.lake import lake_overwrite, lake_scan, published, read_export
 
 CONTACTS = "crm_contacts"
 OPPORTUNITIES = "crm_opportunities"
@@ -28,22 +31,24 @@ ROSTER_GRID = "roster_grid"
 SCORECARD_GRID = "scorecard_grid"
 
 
-#: Landed exports of this process, by session, export and state of its files.
-_LANDED: dict[tuple, DataFrame] = {}
-
-
 def landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An export as its lake snapshot reads back: blank rows dropped, marker read as NULL.
+    """An object as its lake snapshot reads back: blank rows dropped, marker read as NULL.
 
-    Finding blank rows takes every column, so the snapshot is written once for each state
-    of the export's files, and jobs read only the columns they use from it.
+    If ``folder`` is a lake, that is its own snapshot. Finding the blank rows of an export
+    takes every column, so it is landed once in the shared workspace. All later jobs and
+    sessions read only the columns they use from there, until the export's files change.
     """
+    snapshot = os.path.join(folder, name)
+    if published(spark, snapshot):
+        return restore_nulls(lake_scan(spark, snapshot), NULL_TOKEN)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder}/{name}.parquet")
     state = files.agg(F.count("*"), F.sum("length"), F.max("modificationTime")).first()
-    key = (spark.sparkContext.applicationId, folder, name, *state)
-    if key not in _LANDED:
-        _LANDED[key] = stored(lake_view(read_export(spark, folder, name), NULL_TOKEN), f"landed-{name}")
-    return _LANDED[key]
+    key = hashlib.sha256(repr((folder, name, *state)).encode()).hexdigest()[:16]
+    # Each landing has a folder of its own, so sessions that land at once do not disturb each other.
+    versions = os.path.join(workspace_dir(spark), "lake", f"{name}-{key}")
+    if not published(spark, f"{versions}/*"):
+        lake_overwrite(lake_view(read_export(spark, folder, name), NULL_TOKEN), os.path.join(versions, uuid.uuid4().hex[:12]))
+    return lake_scan(spark, published(spark, f"{versions}/*")[0])
 
 
 def contacts(spark: SparkSession, folder: str) -> DataFrame:

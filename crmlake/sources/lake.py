@@ -2,7 +2,8 @@
 
 Exports are Parquet files named after the object they hold (``crm_contacts.parquet``) in
 one folder, or paged CSV files with a header line. A lake dataset is a Parquet folder that
-each landing replaces whole.
+each landing replaces whole, named after its object as well (``crm_contacts``). So jobs can
+read a folder of exports and a lake alike.
 """
 
 from __future__ import annotations
@@ -24,12 +25,24 @@ def export_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def published(spark: SparkSession, path: str) -> list[str]:
+    """The complete datasets at ``path``, which may hold wildcards, in the order of their names.
+
+    A landing that is under way or was cut short has no success mark yet.
+    """
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    found = mark.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(mark)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
 def read_export(spark: SparkSession, folder: str, name: str, fields: Sequence[str] | None = None) -> DataFrame:
     """The listed fields of one exported object (all fields when ``fields`` is None).
 
-    Selecting fields here lets the scan read only those Parquet columns.
+    If ``folder`` is a lake, its snapshot of the object is read, markers included. Selecting
+    fields here lets the scan read only those Parquet columns.
     """
-    df = spark.read.parquet(export_path(folder, name))
+    snapshot = os.path.join(folder, name)
+    df = spark.read.parquet(snapshot if published(spark, snapshot) else export_path(folder, name))
     return df.select(*fields) if fields is not None else df
 
 
