@@ -8,6 +8,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from crmlake.functions.parse import cast_date, strict_date, to_float, trim_ws
 from crmlake.operators.cleaning import restore_nulls
@@ -79,6 +80,12 @@ def _months(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last, F.expr("interval 1 month"))))
 
 
+def _served(providers: DataFrame, as_of: str) -> DataFrame:
+    """``live`` and ``churn`` dates of the providers who went live by ``as_of``, and did not leave before that."""
+    dated = providers.select(strict_date("Actual_Go_Live_date__c").alias("live"), strict_date("Churn_Date__c").alias("churn"))
+    return dated.where((F.col("live") <= F.lit(as_of).cast("date")) & (F.col("churn").isNull() | (F.col("churn") >= F.col("live"))))
+
+
 def provider_retention_cohorts(providers: DataFrame, as_of: str) -> DataFrame:
     """Share of the providers who went live in a month that is left after each further month.
 
@@ -86,9 +93,7 @@ def provider_retention_cohorts(providers: DataFrame, as_of: str) -> DataFrame:
     are counted by both months first; only those counts are spread over the months.
     """
     today = F.lit(as_of).cast("date")
-    dated = providers.select(strict_date("Actual_Go_Live_date__c").alias("live"), strict_date("Churn_Date__c").alias("churn"))
-    dated = dated.where((F.col("live") <= today) & (F.col("churn").isNull() | (F.col("churn") >= F.col("live"))))
-    counts = dated.groupBy(_month("live").alias("cohort_month"), _month("churn").alias("churn_month")).agg(F.count("*").alias("n"))
+    counts = _served(providers, as_of).groupBy(_month("live").alias("cohort_month"), _month("churn").alias("churn_month")).agg(F.count("*").alias("n"))
     spread = counts.withColumn("month", _months(F.col("cohort_month"), _month(today)))
     since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     left = F.when(F.col("churn_month").isNull() | (F.col("churn_month") > F.col("month")), F.col("n")).otherwise(0)
@@ -96,11 +101,15 @@ def provider_retention_cohorts(providers: DataFrame, as_of: str) -> DataFrame:
     return cohorts.withColumn("retention", F.col("retained") / F.col("providers"))
 
 
-def provider_retention_cohorts_job(spark: SparkSession, folder: str, as_of: str | _dt.date | None = None) -> DataFrame:
+def _providers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each provider contact once, with the texts of its dates."""
     record_type = contacts.provider_record_type_id(common.lookup_table(spark, folder, common.RECORD_TYPES))
     rows = read_export(spark, folder, common.CONTACTS, ["Id", "RecordTypeId", "Actual_Go_Live_date__c", "Churn_Date__c"])
-    providers = contacts.record_type_filter(rows, record_type).dropDuplicates()
-    return provider_retention_cohorts(providers, common.run_date(spark, as_of))
+    return contacts.record_type_filter(rows, record_type).dropDuplicates()
+
+
+def provider_retention_cohorts_job(spark: SparkSession, folder: str, as_of: str | _dt.date | None = None) -> DataFrame:
+    return provider_retention_cohorts(_providers(spark, folder), common.run_date(spark, as_of))
 
 
 PROVIDER_RETENTION_COHORTS_SQL = f"""
@@ -117,6 +126,30 @@ FROM m GROUP BY 1, 2
 """
 
 
+def provider_survival(providers: DataFrame, as_of: str) -> DataFrame:
+    """Estimated share of providers who stay longer than a number of days after go-live.
+
+    Providers who have not left by ``as_of`` count among those at risk for as long as they have
+    stayed, so short histories do not look like departures. There is a row for each number of
+    days after which somebody left. Stays are counted by length first, so the ordered sums run
+    over one row for each day of the longest stay at most.
+    """
+    today = F.lit(as_of).cast("date")
+    gone = F.coalesce(F.col("churn") <= today, F.lit(False))
+    days = F.datediff(F.when(gone, F.col("churn")).otherwise(today), "live")
+    stays = _served(providers, as_of).groupBy(days.alias("days")).agg(F.count("*").alias("n"), F.count_if(gone).alias("departed"))
+    longer = Window.orderBy(F.desc("days"))
+    stays = stays.withColumn("at_risk", F.sum("n").over(longer)).where("departed > 0")
+    # A product as a sum of logarithms; the logarithm of 0 is null, and everybody is gone then.
+    left = F.ln(F.nullif(F.col("at_risk") - F.col("departed"), F.lit(0)) / F.col("at_risk"))
+    surviving = F.when(left.isNull(), 0.0).otherwise(F.exp(F.sum(left).over(Window.orderBy("days"))))
+    return stays.select("days", "at_risk", "departed", surviving.alias("surviving"))
+
+
+def provider_survival_job(spark: SparkSession, folder: str, as_of: str | _dt.date | None = None) -> DataFrame:
+    return provider_survival(_providers(spark, folder), common.run_date(spark, as_of))
+
+
 def recurring_revenue_by_month(rows: DataFrame, as_of: str) -> DataFrame:
     """Billed contacts and their monthly fees, with what each month gained and lost.
 

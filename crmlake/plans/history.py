@@ -86,6 +86,52 @@ FROM v WHERE NOT gone
 """
 
 
+def activities_by_stage(activities: DataFrame, versions: DataFrame, bucket_seconds: int = 24 * feed.BUCKET_SECONDS) -> DataFrame:
+    """Every activity with the stage that its deal was in when it started.
+
+    ``version_from`` tells since when the valid version of the deal holds. Both are null if no
+    version was valid: before the first one, after a delete, or for an unknown deal.
+
+    Activities and versions are put in one order of time, and each activity takes the last
+    version before it. That happens per opportunity and time bucket; the version that a bucket
+    begins with comes from a small table, so a very busy opportunity is spread over many tasks.
+    """
+    own = ["activity_id", "activity_type", "minutes"]
+    version = F.struct("valid_from", "valid_to", "stage_name")
+    nothing = [F.lit(None).cast(activities.schema[c].dataType).alias(c) for c in own]
+    begun = versions.select("opportunity_id", F.col("valid_from").alias("started_at"), version.alias("version"), *nothing)
+    worked = activities.select("opportunity_id", "started_at", F.lit(None).cast(begun.schema["version"].dataType).alias("version"), *own)
+    bucket = F.floor(F.unix_micros("started_at") / (bucket_seconds * 1_000_000))
+    rows = begun.union(worked).withColumn("bucket", bucket)
+
+    buckets = Window.partitionBy("opportunity_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    last = rows.groupBy("opportunity_id", "bucket").agg(F.max("version").alias("last"))
+    last = last.select("opportunity_id", "bucket", F.last("last", ignorenulls=True).over(buckets).alias("carried"))
+    # A version counts from its first instant on, so it comes before activities of that instant.
+    inside = Window.partitionBy("opportunity_id", "bucket").orderBy("started_at", F.col("version").isNull())
+    inside = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("latest", F.last("version", ignorenulls=True).over(inside)).where("version is null")
+    rows = rows.join(last, ["opportunity_id", "bucket"]).withColumn("latest", F.coalesce("latest", "carried"))
+    valid = F.col("latest.valid_to").isNull() | (F.col("started_at") < F.col("latest.valid_to"))
+    return rows.select(
+        "activity_id", "opportunity_id", "activity_type", "started_at", "minutes",
+        F.when(valid, F.col("latest.stage_name")).alias("stage_name"),
+        F.when(valid, F.col("latest.valid_from")).alias("version_from"),
+    )
+
+
+def activities_by_stage_job(spark: SparkSession, folder: str) -> DataFrame:
+    versions = opportunity_dimension_history_job(spark, folder)
+    return activities_by_stage(read_export(spark, folder, common.ACTIVITIES), versions)
+
+
+ACTIVITIES_BY_STAGE_SQL = f"""
+SELECT a.activity_id, a.opportunity_id, a.activity_type, a.started_at, a.minutes, v.stage_name, v.valid_from AS version_from
+FROM deal_activities a LEFT JOIN ({OPPORTUNITY_DIMENSION_HISTORY_SQL}) v
+  ON v.opportunity_id = a.opportunity_id AND v.valid_from <= a.started_at AND (v.valid_to IS NULL OR a.started_at < v.valid_to)
+"""
+
+
 def open_deals_by_month_end(versions: DataFrame) -> DataFrame:
     """Open deals and their value per stage at each month end that the versions reach.
 

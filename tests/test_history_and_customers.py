@@ -3,6 +3,7 @@ small made-up tables whose answers are worked out by hand."""
 
 import datetime as dt
 
+from checking import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from crmlake.plans import customers, history
 
 UPDATES = """update_id long, opportunity_id string, op string, modified_at timestamp, stage_name string,
@@ -96,3 +97,36 @@ def test_access_review(spark):
     rules = spark.createDataFrame([("Roe, Ann", 0), ("Roe, Ann", 1), ("Lee, Bo", 0), ("", 1), (None, 1)], "provider_full_name string, cis_yn int")
     found = customers.roster_access_review(roster, rules).orderBy("row_no").select("matches", "in_service", "finding").collect()
     assert [tuple(r) for r in found] == [(2, 1, "keep"), (1, 0, "withdraw")] + [(0, 0, "unknown")] * 3
+
+
+def test_activities_take_the_stage_of_their_time(spark):
+    versions = spark.createDataFrame(
+        [("o", at(1, 5), at(3, 2), "Draft"), ("o", at(3, 2), at(3, 9), None), ("o", at(4, 1), None, "Demo")],
+        "opportunity_id string, valid_from timestamp, valid_to timestamp, stage_name string",
+    )
+    times = [at(1, 4), at(1, 5), at(1, 5), at(3, 1, 23), at(3, 2), at(3, 9), at(3, 30), at(4, 1), at(12, 1)]
+    rows = [(i, "o", "Call", when, None) for i, when in enumerate(times)] + [(90, "unknown", "Email", at(2, 1), 5)]
+    activities = spark.createDataFrame(rows, "activity_id long, opportunity_id string, activity_type string, started_at timestamp, minutes int")
+    draft, blank, demo, none = ("Draft", at(1, 5)), (None, at(3, 2)), ("Demo", at(4, 1)), (None, None)
+    for width in (60, 86_400, 10**9):
+        found = {r.activity_id: (r.stage_name, r.version_from) for r in history.activities_by_stage(activities, versions, width).collect()}
+        assert found == dict(enumerate([none, draft, draft, draft, blank, none, none, demo, demo])) | {90: none}
+
+
+def test_survival_counts_those_who_are_still_there(spark):
+    rows = [
+        ("2026-01-01", "2026-01-11"), ("2026-01-01", "2026-01-11"), ("2026-01-01", None), ("2026-12-26", None),
+        ("2026-02-01", "2026-03-03"), ("2026-12-01", "2027-05-01"), ("2026-05-01", "2026-04-01"), ("2027-01-01", None), (None, None),
+    ]
+    providers = spark.createDataFrame(rows, "Actual_Go_Live_date__c string, Churn_Date__c string")
+    found = [tuple(r) for r in customers.provider_survival(providers, "2026-12-31").orderBy("days").collect()]
+    # Stays: 10 and 10 (left), 364, 5, 30 (left), 30; the last three rows do not count.
+    assert [f[:3] for f in found] == [(10, 5, 2), (30, 3, 1)]
+    assert [round(f[3], 9) for f in found] == [0.6, 0.4]
+    everybody = customers.provider_survival(providers.where("Churn_Date__c like '2026-01%'"), "2026-12-31").collect()
+    assert [tuple(r) for r in everybody] == [(10, 2, 2, 0.0)]
+
+
+def test_activities_match_their_sql(spark, sf):
+    found = history.activities_by_stage_job(spark, sf)
+    assert_same_rows(rows_of_spark(found), rows_of_duck(duck(sf), history.ACTIVITIES_BY_STAGE_SQL))
