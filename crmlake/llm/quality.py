@@ -9,8 +9,8 @@ Learning is sequential covering. A rule grows by the threshold with the best inf
 gain, is cut back to the part that holds up on labelled rows it was not grown on, and
 removes what it covers before the next rule is grown. Thresholds are looked for among the
 rows that the growing rule still covers, so a rare kind of bad text is found as well. All a
-step needs from the data are quantiles and a histogram per statistic, which two aggregations
-give, so any number of labels can be used.
+step needs from the data are quantiles and the numbers of rows above them, which two
+aggregations give, so any number of labels can be used.
 """
 
 from __future__ import annotations
@@ -162,26 +162,23 @@ def _tests(rows: DataFrame, rule: list[Test]) -> list[tuple[Test, tuple[int, int
     if len(quantiles) < 2:
         return []
     cuts = {f: sorted({cut for side in quantiles for cut in side[f] or []}) for f in FEATURES}
-    # Bin b of a feature holds the values above its first b cuts.
-    binned = [F.struct(F.lit(f).alias("feature"), sum([(F.col(f) > c).cast("int") for c in cuts[f]], F.lit(0)).alias("bin")) for f in FEATURES]
-    histogram = rows.select(F.inline(F.array(*binned)), "bad", "held").groupBy("feature", "bin", "held")
-    counts = {(r.feature, r.bin, r.held): (r.bad, r.good) for r in histogram.agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).collect()}
+    above_cuts = [F.expr(f"array({', '.join(f'count_if({f} > {cut!r}D)' for cut in cuts[f])})").alias(f) for f in FEATURES]
+    counts = {(r.bad, r.held): r for r in rows.groupBy("bad", "held").agg(F.count("*").alias("n"), *above_cuts).collect()}
 
-    def covers(feature: str, bins: range, held: bool) -> tuple[int, int]:
-        found = [counts.get((feature, b, held), (0, 0)) for b in bins]
-        return sum(f[0] for f in found), sum(f[1] for f in found)
+    def covers(feature: str, at: int, above: bool, held: bool) -> tuple[int, int]:
+        """Bad and good rows on one side of a cut."""
+        sides = [counts.get((bad, held)) for bad in (True, False)]
+        return tuple((r[feature][at] if above else r.n - r[feature][at]) if r else 0 for r in sides)
 
-    bad, good = covers(FEATURES[0], range(len(cuts[FEATURES[0]]) + 1), False)
+    bad, good = (counts[side, False].n for side in (True, False))
     before, tests = math.log2(bad / (bad + good)), []
     for feature in FEATURES:
-        n = len(cuts[feature])
         for above in (True, False):
             best, most = None, 1e-6 * bad
-            for b, cut in enumerate(cuts[feature], start=1):
-                bins = range(b, n + 1) if above else range(b)
-                p, q = covers(feature, bins, False)
+            for at, cut in enumerate(cuts[feature]):
+                p, q = covers(feature, at, above, False)
                 if p and p + q < bad + good and (gain := p * (math.log2(p / (p + q)) - before)) > most:
-                    best, most = (Test(feature, above, cut), covers(feature, bins, True)), gain
+                    best, most = (Test(feature, above, cut), covers(feature, at, above, True)), gain
             if best:
                 tests.append((most, best))
     return [best for _, best in sorted(tests, key=lambda found: -found[0])]
