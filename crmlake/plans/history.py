@@ -163,6 +163,75 @@ GROUP BY 1, 2
 """
 
 
+def pipeline_bridge_by_month(versions: DataFrame) -> DataFrame:
+    """How the value of open deals moved from one month end to the next, a row for each month.
+
+    ``opening + added + changed - won - lost - removed`` is ``closing``. ``versions`` are those of
+    ``opportunity_dimension_history``. Amounts that are null or not finite count as 0, and what
+    comes and goes within a month does not show. A version takes part in two months only, the first
+    whose end it holds at and the first whose end it does not, however long it lasts between them.
+    """
+    first, last = versions.agg(F.min(F.trunc("valid_from", "month")), F.max(F.trunc("valid_from", "month"))).first()
+    if first is None:
+        first, last = _dt.date(1970, 2, 1), _dt.date(1970, 1, 1)
+    value = F.when(~F.isnan("amount") & (F.abs("amount") < float("inf")), F.col("amount")).otherwise(0.0)
+    since, gone = F.trunc("valid_from", "month"), F.trunc("valid_to", "month")
+    held = versions.select("opportunity_id", is_open().alias("open"), F.col("stage_name").alias("stage"), value.alias("value"), since.alias("since"), gone.alias("gone"))
+    held = held.where("gone is null or since < gone")
+
+    state = F.struct("open", "stage", "value")
+    comes, goes = F.struct(F.col("since").alias("month"), state.alias("now")), F.struct(F.col("gone").alias("month"), F.lit(None).alias("now"))
+    turns = held.select("opportunity_id", state.alias("state"), F.explode(F.array(comes, goes)).alias("turn")).where(F.col("turn.month") <= F.lit(last))
+    before = F.max(F.when(F.col("turn.now").isNull(), F.col("state"))).alias("before")
+    turns = turns.groupBy("opportunity_id", F.col("turn.month").alias("month")).agg(before, F.max("turn.now").alias("now"))
+
+    was, now = F.coalesce("before.open", F.lit(False)), F.coalesce("now.open", F.lit(False))
+    old, new = F.col("before.value"), F.col("now.value")
+
+    def total(condition: Column, amount: Column, name: str) -> Column:
+        return F.sum(F.when(condition, amount).otherwise(0.0)).alias(name)
+
+    moves = turns.groupBy("month").agg(
+        total(~was & now, new, "added"),
+        total(was & now, new - old, "changed"),
+        total(was & (F.col("now.stage") == "Closed Won"), old, "won"),
+        total(was & (F.col("now.stage") == "Closed Lost"), old, "lost"),
+        total(was & F.col("now").isNull(), old, "removed"),
+    )
+    # Sums by first and last month are few, so only they are spread over the months between.
+    until = F.coalesce(F.least(F.add_months("gone", -1), F.lit(last)), F.lit(last)).alias("until")
+    spans = held.where("open").groupBy("since", until).agg(F.sum("value").alias("value"))
+    closing = spans.select("value", F.explode(F.expr("sequence(since, until, interval 1 month)")).alias("month")).groupBy("month").agg(F.sum("value").alias("closing"))
+    months = versions.sparkSession.range((last.year - first.year) * 12 + last.month - first.month + 1)
+    months = months.select(F.add_months(F.lit(first), F.col("id").cast("int")).alias("month"))
+    rows = months.join(moves, "month", "left").join(closing, "month", "left").na.fill(0.0)
+    opening = F.lag("closing", 1, 0.0).over(Window.orderBy("month")).alias("opening")
+    return rows.select(F.last_day("month").alias("month_end"), opening, "added", "changed", "won", "lost", "removed", "closing")
+
+
+def pipeline_bridge_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline_bridge_by_month(opportunity_dimension_history_job(spark, folder))
+
+
+PIPELINE_BRIDGE_BY_MONTH_SQL = f"""
+WITH v AS ({OPPORTUNITY_DIMENSION_HISTORY_SQL}),
+m AS (SELECT unnest(generate_series(date_trunc('month', min(valid_from)::TIMESTAMP), date_trunc('month', max(valid_from)::TIMESTAMP), INTERVAL 1 MONTH)) AS month FROM v),
+s AS (SELECT month, opportunity_id, coalesce(stage_name, '') AS stage, CASE WHEN isfinite(amount) THEN amount ELSE 0 END AS value,
+             coalesce(stage_name, '') NOT IN ('Closed Won', 'Closed Lost') AS open
+      FROM m JOIN v ON valid_from::TIMESTAMP < month + INTERVAL 1 MONTH
+          AND (valid_to IS NULL OR valid_to::TIMESTAMP >= month + INTERVAL 1 MONTH)),
+p AS (SELECT month + INTERVAL 1 MONTH AS month, opportunity_id, stage, value, open FROM s),
+b AS (SELECT month, p.value AS old, s.value AS new, coalesce(p.open, false) AS was, coalesce(s.open, false) AS now, s.stage
+      FROM s FULL JOIN p USING (month, opportunity_id))
+SELECT last_day(month) AS month_end, coalesce(SUM(old) FILTER (WHERE was), 0) AS opening,
+       coalesce(SUM(new) FILTER (WHERE now AND NOT was), 0) AS added, coalesce(SUM(new - old) FILTER (WHERE now AND was), 0) AS changed,
+       coalesce(SUM(old) FILTER (WHERE was AND stage = 'Closed Won'), 0) AS won,
+       coalesce(SUM(old) FILTER (WHERE was AND stage = 'Closed Lost'), 0) AS lost,
+       coalesce(SUM(old) FILTER (WHERE was AND stage IS NULL), 0) AS removed, coalesce(SUM(new) FILTER (WHERE now), 0) AS closing
+FROM m LEFT JOIN b USING (month) GROUP BY month
+"""
+
+
 def idle_open_deals(deals: DataFrame, activities: DataFrame, users: DataFrame, as_of: str, days: int = 30) -> DataFrame:
     """Open deals without an activity in the ``days`` days before the start of ``as_of``.
 
