@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 
 from crmlake.functions.parse import cast_date, strict_date, to_float, trim_ws
 from crmlake.operators.cleaning import restore_nulls
+from crmlake.operators.similar import similar_texts
 from crmlake.plans import common, contacts, grids, ingest
 from crmlake.plans import sqltext as S
 from crmlake.plans.vocabulary import NULL_TOKEN, PROVIDER_RECORD_TYPE
@@ -229,3 +230,24 @@ SELECT sheet, row_no, scribe_email, ehr, clinician_name, coalesce(matches, 0) AS
        CASE WHEN matches IS NULL THEN 'unknown' WHEN in_service > 0 THEN 'keep' ELSE 'withdraw' END AS finding
 FROM ({grids.ROSTER_LAKE_SQL}) r LEFT JOIN n ON person <> '' AND person = lower({S.trim_ws('clinician_name')})
 """
+
+
+def roster_name_matches(roster: DataFrame, names: DataFrame, distance: int = 2) -> DataFrame:
+    """Providers that an unknown clinician name of the access roster may mean.
+
+    ``names`` are the rows of ``provider_display_names``. Names compare without case and outer white
+    space; blank ones are left out. A roster name is unknown if no provider bears it. It gets a row
+    for every provider name that takes at most ``distance`` inserted, deleted or replaced characters,
+    or one row without a provider. Both sides are counted by name first, so a name costs the same
+    however often it occurs.
+    """
+
+    def counted(rows: DataFrame, column: str, name: str, count: str) -> DataFrame:
+        return rows.select(F.lower(trim_ws(column)).alias(name)).where(F.col(name) != "").groupBy(name).agg(F.count("*").alias(count))
+
+    providers = counted(names, "provider_full_name", "provider_name", "contacts")
+    unknown = counted(roster, "clinician_name", "clinician_name", "roster_rows")
+    unknown = unknown.join(providers, F.col("clinician_name") == F.col("provider_name"), "left_anti")
+    pairs = similar_texts(unknown.select("clinician_name"), providers.select("provider_name"), distance)
+    found = unknown.join(pairs.join(providers, "provider_name"), "clinician_name", "left").na.fill(0, ["contacts"])
+    return found.select("clinician_name", "provider_name", "distance", "roster_rows", "contacts")
