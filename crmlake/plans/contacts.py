@@ -505,10 +505,11 @@ def approx_distinct_contacts_per_account(contacts: DataFrame, lg_config_k: int =
 
     Uses mergeable HLL sketches: exact while an account has few distinct addresses (the
     sketch keeps the coupons themselves) and about 1% relative error (lgK 14) beyond.
+    Contacts with an empty account count with those that have none.
     """
     email = F.lower(F.expr(trim_ws_sql(ident("Email"))))
-    keyed = contacts.select("AccountId", F.when(F.col("Email") != "", email).alias("email_key"))
-    agg = keyed.groupBy(F.col("AccountId").alias("account_id")).agg(
+    keyed = contacts.select(F.nullif("AccountId", F.lit("")).alias("account_id"), F.when(F.col("Email") != "", email).alias("email_key"))
+    agg = keyed.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("contacts"),
         F.hll_sketch_agg("email_key", lg_config_k).alias("sketch"),
         F.count("email_key").alias("with_email"),

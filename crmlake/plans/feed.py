@@ -10,7 +10,8 @@ changes) never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,7 +20,7 @@ from crmlake.functions.parse import iso_wall_timestamp, strict_date, to_float
 from crmlake.operators.changes import live_rows, merge_changes
 from crmlake.plans import common
 from crmlake.session import scratch_path
-from crmlake.sources.lake import lake_overwrite, lake_scan, read_export
+from crmlake.sources.lake import lake_overwrite, lake_scan, published, read_export
 
 #: Width of the time buckets that ordered scans of one opportunity are split into. Results
 #: are the same for every width; an hour keeps the busiest opportunity's buckets small.
@@ -62,21 +63,17 @@ def upsert_opportunity_updates_job(spark: SparkSession, folder: str, state_path:
 def merge_into_table(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
     """Merge changes into the table at ``path`` and return its new state, deletes included.
 
-    Each merge publishes a whole new ``version=N`` folder beside the earlier ones, so a
-    reader or a merge that fails never meets half a table.
+    Each merge publishes a whole new version in a folder beside the earlier ones. A version counts
+    once it is complete, so neither a reader nor the next merge takes what a failed merge left.
+    Merges of one table run one after another.
     """
-    try:
-        rows = spark.read.parquet(path)
-        latest = rows.agg(F.max("version")).first()[0]
-        state = rows.where(F.col("version") == latest).drop("version")
-    except AnalysisException as missing:
-        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        state, latest = None, 0
+    done = {int(found.rsplit("=", 1)[1].split("-")[0]): found for found in published(spark, f"{path}/version=*")}
+    latest = max(done, default=0)
+    state = spark.read.parquet(done[latest]) if done else None
     merged, _ = upsert_opportunity_updates(updates, state)
-    published = f"{path}/version={latest + 1}"
-    merged.write.parquet(published)
-    return spark.read.parquet(published)
+    version = f"{path}/version={latest + 1}-{uuid.uuid4().hex[:8]}"
+    merged.write.parquet(version)
+    return spark.read.parquet(version)
 
 
 UPSERT_OPPORTUNITY_UPDATES_SQL = """

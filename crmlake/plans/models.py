@@ -82,7 +82,7 @@ def stage_duration_forecast(history: DataFrame, current: DataFrame, as_of: str,
     From the stage history: for every stage, the median time from entering that stage to
     entering a closed stage, over opportunities that did close. An open opportunity is
     expected to close that long after it entered its current stage (not before ``as_of``);
-    a stage that no closed opportunity went through gives no date.
+    a stage that is unknown, or that no closed opportunity went through, gives no date.
     """
     closed_at = history.where(F.col("stage_name").isin(*CLOSED_STAGES)).groupBy("opportunity_id").agg(F.min("modified_at").alias("closed_at"))
     entered = history.join(closed_at, "opportunity_id").where(F.col("modified_at") < F.col("closed_at"))
@@ -91,7 +91,7 @@ def stage_duration_forecast(history: DataFrame, current: DataFrame, as_of: str,
         F.percentile_approx(to_close, 0.5, accuracy).alias("median_days_to_close"), F.count(F.lit(1)).alias("observations")
     )
     latest = history.groupBy("opportunity_id", "stage_name").agg(F.max("modified_at").alias("entered_at"))
-    open_deals = current.where(F.col("stage_name").isNotNull() & ~F.col("stage_name").isin(*CLOSED_STAGES))
+    open_deals = current.where(F.coalesce(~F.col("stage_name").isin(*CLOSED_STAGES), F.lit(True)))
     joined = open_deals.join(latest, ["opportunity_id", "stage_name"], "left").join(per_stage, "stage_name", "left")
     start = F.coalesce(F.col("entered_at"), F.col("modified"))
     expected = F.date_add(F.to_date(start), F.ceil(F.col("median_days_to_close")).cast("int"))

@@ -10,8 +10,9 @@ allowed) and keep their results in Parquet tables that each micro-batch upserts:
 Every micro-batch writes the keys it changed into its own ``batch_id`` partition, replacing
 that partition when a batch is replayed, so a replay after a failure neither loses nor
 double-applies a change. Readers take, per key, the most recent batch's value. The state job
-is an aggregation in update mode whose state has one entry per opportunity; the counts keep
-no state in memory.
+is an aggregation in update mode whose state has one entry per opportunity; every
+``FOLD_EVERY``-th of its batches writes the whole table anew, so readers never go further back.
+The counts keep no state in memory.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from crmlake.operators.changes import live_rows
 
 STATE_VALUES = ["op", "stage_name", "amount", "probability", "close_date", "owner_id"]
+#: After how many micro-batches the state table is written whole.
+FOLD_EVERY = 20
 STATE_COLUMNS = ["opportunity_id", "stage_name", "amount", "probability", "close_date", "owner_id", "modified_at", "update_id"]
 
 
@@ -47,23 +50,37 @@ def _batch_writer(table_path: str, *parts: str):
     return write
 
 
+def _latest_winners(rows: DataFrame) -> DataFrame:
+    """Per opportunity, what the most recent batch wrote."""
+    values = [c for c in rows.columns if c not in ("opportunity_id", "batch_id")]
+    latest = rows.groupBy("opportunity_id").agg(F.max(F.struct("batch_id", *values)).alias("r"))
+    return latest.select("opportunity_id", *[f"r.{c}" for c in values])
+
+
 def opportunity_state_stream(updates: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the current-state job; each micro-batch upserts the opportunities it touched."""
     best = F.max(F.struct("modified_at", "update_id", *STATE_VALUES)).alias("w")
     winners = updates.groupBy("opportunity_id").agg(best).select(
         "opportunity_id", *[F.col(f"w.{c}").alias(c) for c in ("modified_at", "update_id", *STATE_VALUES)]
     )
-    writer = winners.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(table_path))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % FOLD_EVERY == 0:
+            earlier = batch.sparkSession.read.parquet(table_path).where(F.col("batch_id").between(batch_id - FOLD_EVERY, batch_id - 1))
+            batch = _latest_winners(earlier.unionByName(batch.withColumn("batch_id", F.lit(batch_id))))
+        _batch_writer(table_path)(batch, batch_id)
+
+    writer = winners.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_opportunity_state(spark: SparkSession, table_path: str) -> DataFrame:
-    """Live opportunities: per opportunity the latest batch's winner, deletes removed."""
+    """Live opportunities: the winners since the table was last written whole, deletes removed."""
     rows = spark.read.parquet(table_path)
-    latest = rows.groupBy("opportunity_id").agg(F.max(F.struct("batch_id", *[c for c in rows.columns if c not in ("opportunity_id", "batch_id")])).alias("r"))
-    state = latest.select("opportunity_id", "r.*").drop("batch_id")
+    last = rows.agg(F.max("batch_id")).first()[0]
+    state = _latest_winners(rows.where(F.col("batch_id") >= last - last % FOLD_EVERY))
     return live_rows(state).select(*STATE_COLUMNS)
 
 

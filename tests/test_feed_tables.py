@@ -22,6 +22,29 @@ def test_merge_in_parts_equals_merge_at_once(spark, sf, tmp_path):
         assert {tuple(r) for r in state.select(*feed.upsert_opportunity_updates(updates)[0].columns).collect()} == expected
 
 
+def test_a_merge_that_was_cut_short_is_ignored(spark, sf, tmp_path):
+    updates = feed.feed(spark, sf)
+    path = tmp_path / "state"
+    whole = feed.merge_into_table(spark, str(path), updates).count()
+    updates.limit(3).write.parquet(str(path / "version=2"))
+    (path / "version=2" / "_SUCCESS").unlink()
+    assert feed.merge_into_table(spark, str(path), updates.limit(1)).count() == whole
+
+
+def test_streamed_state_is_folded(spark, sf, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed_state, "FOLD_EVERY", 2)
+    updates = feed.feed(spark, sf)
+    source, table, checkpoint = (str(tmp_path / part) for part in ("in", "table", "checkpoint"))
+    expected = {tuple(r) for r in feed.upsert_opportunity_updates(updates)[1].collect()}
+    updates.repartition(4, "update_id").write.parquet(source)
+    stream = feed_state.read_feed_stream(spark, source, updates.schema, max_files_per_trigger=1)
+    feed_state.opportunity_state_stream(stream, table, checkpoint).awaitTermination()
+    assert {tuple(r) for r in feed_state.read_opportunity_state(spark, table).collect()} == expected
+    # The third batch holds every opportunity that the first two knew.
+    ids = [{r[0] for r in spark.read.parquet(f"{table}/batch_id={i}").select("opportunity_id").collect()} for i in range(3)]
+    assert ids[0] | ids[1] <= ids[2]
+
+
 def test_daily_counts_lose_no_late_change(spark, sf, tmp_path):
     updates = feed.feed(spark, sf)
     source, table, checkpoint = (str(tmp_path / part) for part in ("in", "table", "checkpoint"))
@@ -43,7 +66,7 @@ def test_long_chain_is_one_component(spark):
 def test_forecast_uses_the_current_stage(spark):
     at = lambda day: dt.datetime(2026, 1, day)
     history = [("won", "Demo", at(1), 1), ("won", "Closed Won", at(11), 2), ("open", "Demo", at(5), 1), ("open", "Draft", at(9), 2)]
-    current = [("open", "Demo", at(20)), ("new", "Draft", at(3)), ("late", "Demo", at(20))]
+    current = [("open", "Demo", at(20)), ("new", "Draft", at(3)), ("late", "Demo", at(20)), ("unknown", None, at(4))]
     found = models.stage_duration_forecast(
         spark.createDataFrame(history, "opportunity_id string, stage_name string, modified_at timestamp, seq int"),
         spark.createDataFrame(current, "opportunity_id string, stage_name string, modified timestamp"),
@@ -51,7 +74,7 @@ def test_forecast_uses_the_current_stage(spark):
     )
     # Demo took ten days; no closed deal was ever in Draft.
     assert {r.opportunity_id: r.expected_close for r in found.collect()} == {
-        "open": dt.date(2026, 1, 15), "new": None, "late": dt.date(2026, 1, 30),
+        "open": dt.date(2026, 1, 15), "new": None, "late": dt.date(2026, 1, 30), "unknown": None,
     }
 
 

@@ -2,7 +2,7 @@
 
 import os
 
-from crmlake.plans import audits, common, feed, opportunities
+from crmlake.plans import audits, common, contacts, feed, opportunities
 from crmlake.sources.lake import read_export
 
 
@@ -59,3 +59,9 @@ def test_fill_profile_exact_parts_and_distinct_error(spark, data_root):
         assert got[c]["max_chars"] == (max(len(v) for v in filled) if filled else None)
         exact = len(set(filled))
         assert abs(got[c]["distinct_values"] - exact) <= max(0.05 * exact, 0.5)
+
+
+def test_empty_accounts_count_as_none(spark):
+    rows = spark.createDataFrame([("", "a@x"), (None, "A@x "), (None, None), ("acc", "")], "AccountId string, Email string")
+    found = contacts.approx_distinct_contacts_per_account(rows).collect()
+    assert {tuple(r) for r in found} == {(None, 3, 1), ("acc", 1, 0)}
