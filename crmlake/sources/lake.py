@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from crmlake.operators.cleaning import normalize_missing
+from crmlake.session import scratch_path
 
 #: CSV as spreadsheets and CRM exports write it: cells with commas, quotes or line breaks are
 #: quoted, and quotes inside them doubled. Backslashes and outer spaces are plain text.
@@ -68,3 +69,16 @@ def lake_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def lake_replace(df: DataFrame, path: str) -> None:
+    """Replace a lake dataset with a snapshot made from the dataset itself.
+
+    The snapshot is first written to the shared workspace, where a complete version remains if
+    the replacement is cut short, and is removed from there afterwards.
+    """
+    spark, made = df.sparkSession, scratch_path(df.sparkSession, "next-snapshot")
+    df.write.parquet(made)
+    lake_overwrite(spark.read.schema(df.schema).parquet(made), path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(made)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
