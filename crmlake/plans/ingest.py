@@ -221,16 +221,22 @@ def ingest_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
 SCORECARD_WIDTH = 10
 
 
+def land_csv_roster(spark: SparkSession, tabs: str, lake_root: str, line_sep: str | None = None) -> DataFrame:
+    """Land the CSV tabs of a folder as the ``access_roster`` snapshot; returns their cells as read."""
+    grid = stored(read_sheet_csv(spark, tabs, len(ROSTER_HEADER), line_sep), "roster-tabs")
+    lake_overwrite(land_access_roster(grid), f"{lake_root}/access_roster")
+    return grid
+
+
 def ingest_csv_tabs(spark: SparkSession, roster: str, scorecard: str, lake_root: str, line_sep: str | None = None) -> DataFrame:
     """Land the CSV tabs of the two folders as ``access_roster`` and ``scorecard`` snapshots.
 
     Returns the cells of both grids as read, title and header rows included.
     """
     grids = {
-        "roster": stored(read_sheet_csv(spark, roster, len(ROSTER_HEADER), line_sep), "roster-tabs"),
+        "roster": land_csv_roster(spark, roster, lake_root, line_sep),
         "scorecard": stored(read_sheet_csv(spark, scorecard, SCORECARD_WIDTH, line_sep), "scorecard-tabs"),
     }
-    lake_overwrite(land_access_roster(grids["roster"]), f"{lake_root}/access_roster")
     lake_overwrite(land_scorecard(grids["scorecard"]), f"{lake_root}/scorecard")
     tagged = [rows.select(F.lit(name).alias("grid"), "*") for name, rows in grids.items()]
     return tagged[0].unionByName(tagged[1], allowMissingColumns=True)

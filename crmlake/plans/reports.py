@@ -14,19 +14,24 @@ relational warehouse instead.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from crmlake.functions.parse import ident
+from crmlake.functions.rules import text_literal
+from crmlake.operators.cleaning import restore_nulls
 from crmlake.operators.joins import attr_name, lookup_join, role_lookups
 from crmlake.operators.projection import layout_sql, project_layout
 from crmlake.plans import common, contacts as contact_jobs, grids
 from crmlake.plans.layouts import CONTACT_REPORT_FIELDS, CONTACT_USER_LOOKUPS, OPPORTUNITY_LOOKUPS, OPPORTUNITY_REPORT
 from crmlake.plans.opportunities import recent_filter, recent_snapshot
+from crmlake.plans.vocabulary import NULL_TOKEN
 from crmlake.session import scratch_path
 from crmlake.sources import warehouse
-from crmlake.sources.lake import read_export
+from crmlake.sources.lake import lake_scan, read_export
 
 log = logging.getLogger(__name__)
 
@@ -107,11 +112,9 @@ def report_opportunities(
     return project_layout(joined, OPPORTUNITY_REPORT), recent
 
 
-def report_opportunities_job(
-    spark: SparkSession, folder: str, as_of: str | None = None, target: warehouse.WarehouseTable | None = None
-) -> DataFrame:
+def _opportunities_of(spark: SparkSession, folder: str, as_of: str | None) -> tuple[DataFrame, DataFrame]:
     as_of = common.run_date(spark, as_of)
-    report, recent = report_opportunities(
+    return report_opportunities(
         recent_snapshot(spark, folder, as_of),
         common.lookup_table(spark, folder, common.USERS),
         common.lookup_table(spark, folder, common.RECORD_TYPES),
@@ -119,6 +122,12 @@ def report_opportunities_job(
         common.id_lookup(spark, folder, common.CONTACTS, ["Name"]),
         as_of,
     )
+
+
+def report_opportunities_job(
+    spark: SparkSession, folder: str, as_of: str | None = None, target: warehouse.WarehouseTable | None = None
+) -> DataFrame:
+    report, recent = _opportunities_of(spark, folder, as_of)
     target = target or _workspace_table(spark, "salesforce_opportunities")
     warehouse.write_if_nonempty(report, target, probe=recent)
     return _read_or_empty(spark, target, report)
@@ -128,15 +137,7 @@ def guarded_warehouse_append_job(
     spark: SparkSession, folder: str, as_of: str | None = None, loads: int = 2, target: warehouse.WarehouseTable | None = None
 ) -> DataFrame:
     """Append the opportunity report ``loads`` times when it has rows (reruns add rows)."""
-    as_of = common.run_date(spark, as_of)
-    report, recent = report_opportunities(
-        recent_snapshot(spark, folder, as_of),
-        common.lookup_table(spark, folder, common.USERS),
-        common.lookup_table(spark, folder, common.RECORD_TYPES),
-        common.lookup_table(spark, folder, common.ACCOUNTS),
-        common.id_lookup(spark, folder, common.CONTACTS, ["Name"]),
-        as_of,
-    )
+    report, recent = _opportunities_of(spark, folder, as_of)
     target = target or _workspace_table(spark, "opportunities_append")
     for _ in range(loads):
         warehouse.write_if_nonempty(report, target, probe=recent)
@@ -183,7 +184,6 @@ def report_contacts(
         consolidate_category_sql,
         display_name_sql,
         in_service_flag_sql,
-        text_literal,
     )
     from crmlake.plans import vocabulary as V
 
@@ -215,21 +215,67 @@ def report_contacts(
     return joined.selectExpr(*exprs), providers
 
 
-def report_contacts_job(
-    spark: SparkSession, folder: str, record_type: str | None = None, target: warehouse.WarehouseTable | None = None
-) -> DataFrame:
+def _contacts_of(spark: SparkSession, folder: str, record_type: str | None) -> tuple[DataFrame, DataFrame]:
     record_types = common.lookup_table(spark, folder, common.RECORD_TYPES)
-    rt = record_type or contact_jobs.provider_record_type_id(record_types)
-    report, providers = report_contacts(
+    return report_contacts(
         read_export(spark, folder, common.CONTACTS),
         common.lookup_table(spark, folder, common.ACCOUNTS),
         common.lookup_table(spark, folder, common.USERS),
         record_types,
         common.id_lookup(spark, folder, common.OPPORTUNITIES, ["Name"]),
-        rt,
+        record_type or contact_jobs.provider_record_type_id(record_types),
     )
+
+
+def report_contacts_job(
+    spark: SparkSession, folder: str, record_type: str | None = None, target: warehouse.WarehouseTable | None = None
+) -> DataFrame:
+    report, providers = _contacts_of(spark, folder, record_type)
     target = target or _workspace_table(spark, "system_contacts")
     warehouse.write_if_nonempty(report, target, probe=providers)
     return _read_or_empty(spark, target, report)
 
 
+# --- all reports from one lake ----------------------------------------------------------
+
+
+def table_profile(rows: DataFrame, name: str) -> DataFrame:
+    """Per column of a report: its rows, filled cells, and different values among these.
+
+    Equal numbers count as one value, and so does NaN. A report without rows has zeros. Values
+    are counted as rows of ``(field, value)``, which each task reduces before the shuffle.
+    """
+    def text(field) -> str:
+        cell = ident(field.name)
+        # Zero has two signs.
+        return f"if({cell} = 0, '0', CAST({cell} AS STRING))" if isinstance(field.dataType, NumericType) else f"CAST({cell} AS STRING)"
+
+    filled = ", ".join(f"struct({text_literal(c)} AS field, row_count, n{i} AS filled)" for i, c in enumerate(rows.columns))
+    counts = rows.selectExpr("count(*) AS row_count", *[f"count({ident(c)}) AS n{i}" for i, c in enumerate(rows.columns)])
+    cells = ", ".join(f"struct({text_literal(f.name)} AS field, {text(f)} AS value)" for f in rows.schema)
+    values = rows.selectExpr(f"inline(array({cells}))").where("value is not null").distinct()
+    values = values.groupBy("field").agg(F.count("*").alias("distinct_values"))
+    profile = counts.selectExpr(f"inline(array({filled}))").join(values, "field", "left")
+    return profile.select(F.lit(name).alias("report"), "field", "row_count", "filled", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"))
+
+
+def reports_from_lake(
+    spark: SparkSession, lake: str, as_of: str | None = None, targets: dict[str, warehouse.WarehouseTable] | None = None
+) -> DataFrame:
+    """Build all three reports from the snapshots of ``lake``, and describe the tables per column.
+
+    ``targets`` maps the names of the reports to their tables. Each load replaces the rows of the
+    one before, so running the job again changes nothing.
+    """
+    roster = restore_nulls(lake_scan(spark, f"{lake}/access_roster"), NULL_TOKEN)
+    reports = {
+        "report_access_roster": grids.report_access_roster(roster),
+        "report_contacts": _contacts_of(spark, lake, None)[0],
+        "report_opportunities": _opportunities_of(spark, lake, as_of)[0],
+    }
+    profiles = []
+    for name, report in reports.items():
+        target = (targets or {}).get(name) or _workspace_table(spark, name)
+        warehouse.truncate_load(report, target)
+        profiles.append(table_profile(warehouse.read_table(spark, target), name))
+    return reduce(DataFrame.union, profiles)
