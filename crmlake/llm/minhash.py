@@ -10,8 +10,10 @@ Two texts are linked if their sets of word shingles are at least as similar as a
    far from the threshold, and pairs that are already connected are skipped, so only links
    that connect something leave the task.
 
-A large bucket is cut into blocks, and each pair of blocks is compared in a task of its
-own, so no task holds more than two blocks.
+A large bucket is cut into blocks. The texts of a block are first compared with each other and
+with a few texts that visit all blocks, which connects masses of near copies. Only texts that are
+still apart from most of the bucket then meet all others, two blocks at a time, so the copies sent
+of a text do not grow with a group of near copies.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.llm.shingles import chunks, mix, shingle_sets
@@ -37,6 +39,8 @@ BANDS, ROWS = 20, 5
 SLACK = 0.18
 #: Texts in a block of a large bucket.
 BLOCK = 200
+#: Texts of a large bucket that visit all its blocks, on average.
+VISITORS = 10
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -94,9 +98,12 @@ def text_marks(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(mark, f"doc_id {key}, n_shingles long, digest binary, bands array<long>")
 
 
-def link_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all texts of a block that are similar enough, directly or in a chain."""
-    root = np.arange(len(sets))
+def link_block(sets: list[np.ndarray], percent: int, known: list) -> list[tuple[int, int]]:
+    """Links that connect all texts of a block that are similar enough, directly or in a chain.
+
+    Texts with the same value in ``known`` are already connected.
+    """
+    root = np.unique(known, return_inverse=True)[1]
     sizes = np.array([len(s) for s in sets])
     sketch = sketches(np.concatenate(sets), sizes) if len(sets) > 4 else None
     links = []
@@ -117,6 +124,45 @@ def link_block(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def block_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lit(7), "first"), blocks).cast("int")
+
+
+def first_meetings(members: DataFrame) -> DataFrame:
+    """Who is compared first: ``doc_id``, what it is ``known`` to belong to, and a ``cell`` that all to be compared share.
+
+    ``members`` has the texts (``first``) of each bucket (``band``) and its size ``n``.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    visits = F.pmod(F.xxhash64(F.lit(11), "first"), F.col("n")) < VISITORS
+    places = F.when(visits, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(block_of(blocks)))
+    cells = members.select("first", "band", F.explode(places).alias("i"))
+    return cells.select(F.col("first").alias("doc_id"), F.col("first").alias("known"), F.xxhash64("band", "i").alias("cell"))
+
+
+def late_meetings(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Who of the large buckets is still to be compared, given the components ``found`` so far.
+
+    The largest component of a bucket needs no comparison within itself. The other texts meet
+    each other, and all of that component.
+    """
+    large = members.where(F.col("n") > BLOCK).join(found, F.col("first") == F.col("node"), "left")
+    large = stored(large.select("first", "band", F.coalesce("component", "first").alias("known")), "large-buckets")
+    parts = large.groupBy("band", "known").agg(F.count("*").alias("size"))
+    most = parts.groupBy("band").agg(
+        F.max_by("known", F.struct("size", "known")).alias("main"),
+        F.ceil(F.max("size") / BLOCK).cast("int").alias("main_blocks"),
+        F.ceil((F.sum("size") - F.max("size")) / BLOCK).cast("int").alias("blocks"),
+    )
+    among = F.sequence(F.lit(0), F.col("blocks") - 1)
+    i, main_i = block_of(F.col("blocks")), block_of(F.col("main_blocks"))
+    others = F.transform(among, lambda j: F.xxhash64("band", F.least(i, j), F.greatest(i, j)))
+    across = F.transform(F.sequence(F.lit(0), F.col("main_blocks") - 1), lambda j: F.xxhash64("band", i, j, F.lit("main")))
+    visited = F.transform(among, lambda j: F.xxhash64("band", j, main_i, F.lit("main")))
+    cells = F.when(F.col("known") == F.col("main"), visited).otherwise(F.concat(others, across))
+    return large.join(most.where("blocks > 0"), "band").select(F.col("first").alias("doc_id"), "known", F.explode(cells).alias("cell"))
+
+
 def link_similar(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each row of ``docs``.
 
@@ -134,22 +180,13 @@ def link_similar(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFr
     banded = stored(alike.select("first", F.explode("bands").alias("band")), "text-bands")
     buckets = banded.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("first")).alias("texts"))
     buckets = buckets.where("n > 1").groupBy("n", "texts").agg(F.min("band").alias("band"))
-    # Of a bucket with k blocks, block i meets itself and each other block once.
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    cells = banded.join(buckets, "band").select(
-        "first", "band", blocks.alias("k"), F.pmod(F.xxhash64(F.lit(7), "first"), blocks).cast("int").alias("i")
-    )
-    other = F.explode(F.sequence(F.lit(0), F.col("k") - 1))
-    cells = cells.withColumn("j", other).select(
-        F.col("first").alias("doc_id"), F.xxhash64("band", F.least("i", "j"), F.greatest("i", "j")).alias("cell")
-    )
-    texts = cells.join(docs.select("doc_id", "text"), "doc_id").repartition("cell").sortWithinPartitions("cell", "doc_id")
+    members = stored(banded.join(buckets.select("band", "n"), "band"), "bucket-members")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, ids, held = None, [], []
+        cell, ids, held, known = None, [], [], []
 
         def linked() -> pa.RecordBatch:
-            found = link_block(held, percent)
+            found = link_block(held, percent, known)
             ends = [pa.array([ids[pair[side]] for pair in found], kind) for side in (0, 1)]
             return pa.RecordBatch.from_arrays(ends, ["a", "b"])
 
@@ -160,18 +197,27 @@ def link_similar(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFr
                 parts = np.split(hashes, np.cumsum(counts)[:-1])
                 keys = batch.column("cell").slice(start, len(texts)).to_pylist()
                 names = batch.column("doc_id").slice(start, len(texts)).to_pylist()
-                for key, name, part in zip(keys, names, parts):
+                groups = batch.column("known").slice(start, len(texts)).to_pylist()
+                for key, name, group, part in zip(keys, names, groups, parts):
                     if key != cell:
                         if len(held) > 1:
                             yield linked()
-                        cell, ids, held = key, [], []
+                        cell, ids, held, known = key, [], [], []
                     ids.append(name)
                     held.append(part)
+                    known.append(group)
         if len(held) > 1:
             yield linked()
 
-    key = docs.schema["doc_id"].dataType.simpleString()
-    found = components(texts.mapInArrow(link, f"a {key}, b {key}"))
+    def links(cells: DataFrame) -> DataFrame:
+        key = docs.schema["doc_id"].dataType.simpleString()
+        texts = cells.join(docs.select("doc_id", "text"), "doc_id").repartition("cell").sortWithinPartitions("cell", "doc_id")
+        return texts.mapInArrow(link, f"a {key}, b {key}")
+
+    found = components(links(first_meetings(members)))
+    late = stored(links(late_meetings(members, found)), "late-links")
+    if not late.isEmpty():
+        found = components(found.union(late))
     found = found.withColumnRenamed("node", "first")
     groups = alike.select("digest", "first").join(found, "first", "left")
     groups = groups.select("digest", F.coalesce("component", "first").alias("component"))
