@@ -137,7 +137,6 @@ def test_large_bucket_is_compared_in_blocks(spark, monkeypatch):
 def test_blocks_of_a_large_bucket_lose_no_link(spark, monkeypatch):
     """Two groups of near copies, some texts between them, and some that resemble neither enough."""
     monkeypatch.setattr(minhash, "BLOCK", 4)
-    monkeypatch.setattr(minhash, "VISITORS", 1)
     rnd = random.Random(8)
     rows = []
     for i in range(60):
@@ -152,16 +151,6 @@ def test_blocks_of_a_large_bucket_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == components(sorted(sets), linked)
 
 
-def test_near_copies_meet_only_once(spark):
-    """Members of one component need no late comparison; a text that is still apart meets them all."""
-    members = spark.range(1000).selectExpr("id AS first", "7L AS band", "1000L AS n")
-    near = spark.range(1000).selectExpr("id AS node", "0L AS component")
-    assert minhash.first_meetings(members).count() < 1000 + 5 * 3 * minhash.VISITORS
-    assert minhash.late_meetings(members, near).count() == 0
-    late = minhash.late_meetings(members, near.where("node != 500"))
-    assert late.select("doc_id").distinct().count() == 1000 and late.count() <= 1000 + 6
-
-
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2**63, 1100).astype(np.uint64)
