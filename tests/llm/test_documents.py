@@ -8,11 +8,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from crmlake.llm import decontaminate, langid, minhash, packing, quality, sharding, substrings, suffixtree
 from crmlake.llm.storage import find_library
+from crmlake.session import stored
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -229,6 +231,12 @@ def test_hamming_index_finds_all_within_radius():
         assert index.near(sought).tolist() == [i for i, p in enumerate(prints) if (p ^ sought).bit_count() <= index.radius]
 
 
+def test_large_rows_are_stored_in_small_groups(spark):
+    rows = spark.range(60).coalesce(1).selectExpr("id", "transform(sequence(1, 250000), x -> hash(x, id)) AS numbers")
+    files = stored(rows, "large-rows").inputFiles()
+    assert max(pq.ParquetFile(files[0].removeprefix("file:")).metadata.row_group(g).num_rows for g in range(2)) < 40
+
+
 def test_languages_are_told_apart(spark):
     rnd = random.Random(4)
     syllables = {"aa": ["ka", "to", "mi"], "bb": ["schu", "ber", "lich"]}
