@@ -86,7 +86,9 @@ def drop_leaked_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     rows = numbered(docs)
     items = table(spark, sf_dir, "benchmark").where(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= ITEM_WORDS)
     leaks = find_leaks(rows.select(F.col(ROW).alias("doc_id"), "text"), items)
-    return rows.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*docs.columns)
+    # Once stored, their size is known, and the texts need no shuffle to drop a few of them.
+    leaks = stored(leaks.select(F.col("doc_id").alias(ROW)).distinct(), "leaked-rows")
+    return rows.join(leaks, ROW, "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ Each item is compared with the windows of a document that have as many words as
 Windows and items get a SimHash: 64 bits, each the sign of a sum over the window's word
 shingles, so that similar windows differ in few bits. The fingerprints are looked up in a
 multi-index: split into four blocks of 16 bits, two fingerprints within ``RADIUS`` bits
-agree in one block up to a quarter of the radius, and a table over all values of a block
-lists the items that near. What the index finds within the radius is then verified on the
+agree in one block up to a quarter of the radius, and a table of the block values that occur
+lists their items. What the index finds within the radius is then verified on the
 shingles themselves, weighted by how often they occur.
 
 A window can only reach the threshold if most of its shingles are shingles of the
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -47,32 +46,26 @@ class HammingIndex:
     def __init__(self, prints: list[int], radius: int = RADIUS):
         self.prints = np.array(prints, np.uint64)
         self.radius = radius
-        # Within the radius some block differs in this many bits or fewer.
-        near = radius // BLOCKS
-        masks = [sum(1 << b for b in bits) for n in range(near + 1) for bits in combinations(range(16), n)]
-        self.flips = np.array(masks, np.uint16)
         self.tables = [self._table(block) for block in range(BLOCKS)]
 
-    def _table(self, block: int) -> tuple[np.ndarray, np.ndarray]:
-        """Fingerprints sorted by block value, and where each value starts."""
+    def _table(self, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Fingerprints sorted by block value, the values that occur, and where each of them starts."""
         values = self._block(self.prints, block)
         order = np.argsort(values, kind="stable")
-        return order, np.searchsorted(values[order], np.arange(2**16 + 1))
+        held, starts = np.unique(values[order], return_index=True)
+        return order, held, np.append(starts, len(order))
 
     @staticmethod
     def _block(prints: np.ndarray, block: int) -> np.ndarray:
-        return (prints >> np.uint64(16 * block) & np.uint64(0xFFFF)).astype(np.int64)
+        return (prints >> np.uint64(16 * block) & np.uint64(0xFFFF)).astype(np.uint16)
 
     def near(self, print_: int) -> np.ndarray:
         """All fingerprints within the radius."""
-        found = []
-        for block, (order, starts) in enumerate(self.tables):
-            values = int(self._block(np.array([print_], np.uint64), block)[0]) ^ self.flips.astype(np.int64)
-            sizes = starts[values + 1] - starts[values]
-            held = values[sizes > 0]
-            found += [order[starts[v] : starts[v + 1]] for v in held]
-        if not found:
-            return np.empty(0, np.int64)
+        found = [np.empty(0, np.int64)]
+        for block, (order, held, starts) in enumerate(self.tables):
+            differing = np.bitwise_count(held ^ self._block(np.array([print_], np.uint64), block))
+            # Within the radius some block differs in no more bits than this.
+            found += [order[starts[v] : starts[v + 1]] for v in np.flatnonzero(differing <= self.radius // BLOCKS)]
         close = np.unique(np.concatenate(found))
         return close[np.bitwise_count(self.prints[close] ^ np.uint64(print_)) <= self.radius]
 

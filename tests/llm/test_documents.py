@@ -231,6 +231,10 @@ def test_hamming_index_finds_all_within_radius():
         assert index.near(sought).tolist() == [i for i, p in enumerate(prints) if (p ^ sought).bit_count() <= index.radius]
 
 
+def test_index_of_few_fingerprints_is_small():
+    assert sum(part.nbytes for table in decontaminate.HammingIndex([5, 7]).tables for part in table) < 1000
+
+
 def test_large_rows_are_stored_in_small_groups(spark):
     rows = spark.range(60).coalesce(1).selectExpr("id", "transform(sequence(1, 250000), x -> hash(x, id)) AS numbers")
     files = stored(rows, "large-rows").inputFiles()
