@@ -189,16 +189,14 @@ def language(net: Network | None, text: Column) -> Column:
     )
 
 
-def least_score(net: Network, labelled: DataFrame, missed: float = 0.001, texts: int = 20_000) -> float:
+def least_score(net: Network, labelled: DataFrame, missed: float = 0.001) -> float:
     """The score that all but a share of ``missed`` of the rightly recognised texts reach.
 
-    ``labelled`` should be texts that the network has not learned from. About ``texts`` of
-    them are drawn by a hash of their id. 0 if none is recognised.
+    ``labelled`` should be texts that the network has not learned from; all of them are
+    scored. 0 if none is recognised.
     """
     known = labelled.where("text is not null and lang is not null")
-    share = texts / max(known.count(), 1)
-    drawn = known.where(F.pmod(F.xxhash64(F.lit(2), "doc_id"), F.lit(1 << 30)) / (1 << 30) < share)
-    scored = drawn.select("lang", language(net, F.col("text")).alias("found")).where("lang = found.lang")
+    scored = known.select("lang", language(net, F.col("text")).alias("found")).where("lang = found.lang")
     return scored.agg(F.percentile_approx("found.score", missed, 100_000)).first()[0] or 0.0
 
 

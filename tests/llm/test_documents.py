@@ -235,6 +235,13 @@ def test_index_of_few_fingerprints_is_small():
     assert sum(part.nbytes for table in decontaminate.HammingIndex([5, 7]).tables for part in table) < 1000
 
 
+def test_the_least_score_is_that_of_all_texts(spark, monkeypatch):
+    texts = spark.range(30_000).selectExpr("id AS doc_id", "cast(id AS string) AS text", "'aa' AS lang")
+    score = F.when(F.col("text").isin("3", "14", "15", "92", "653"), F.col("text").cast("double")).otherwise(1000.0)
+    monkeypatch.setattr(langid, "language", lambda net, text: F.struct(F.lit("aa").alias("lang"), score.alias("score")))
+    assert [langid.least_score(None, texts, missed=(n - 0.5) / 30_000) for n in range(1, 7)] == [3, 14, 15, 92, 653, 1000]
+
+
 def test_large_rows_are_stored_in_small_groups(spark):
     rows = spark.range(60).coalesce(1).selectExpr("id", "transform(sequence(1, 250000), x -> hash(x, id)) AS numbers")
     files = stored(rows, "large-rows").inputFiles()
