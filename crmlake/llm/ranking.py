@@ -18,16 +18,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crmlake.llm.storage import table
+from crmlake.session import stored
 
 #: Bytes compressed on their own; a multiple of them is read at a time.
 WINDOW, PIECE = 4096, 1 << 20
 #: Shares of 256 byte values, compressed size over size, and length up to one window.
 FEATURES = 258
+#: Documents in a group within which pairs are made, and how many of the rarer label it gets at least, if there are.
+GROUP, PARTNERS = 4000, 100
 
 
 def text_features(text: pa.Buffer | None) -> np.ndarray:
@@ -46,19 +52,19 @@ def text_features(text: pa.Buffer | None) -> np.ndarray:
     return found
 
 
-def fit_preferences(better: np.ndarray, worse: np.ndarray, steps: int = 3000, seed: int = 1) -> np.ndarray:
-    """Weights under which each row of ``better`` beats the same row of ``worse``, by Adam on the logistic loss."""
-    gaps = better - worse
-    weights, mean, square = (np.zeros(gaps.shape[1]) for _ in range(3))
-    rng = np.random.default_rng(seed)
-    for step in range(1, steps + 1):
-        gap = gaps[rng.integers(0, len(gaps), 256)]
-        missing = 1 / (1 + np.exp(np.clip(gap @ weights, -50, 50)))
-        slope = 0.01 * weights - (gap * missing[:, None]).mean(axis=0)
-        mean += 0.1 * (slope - mean)
-        square += 0.001 * (slope * slope - square)
-        weights -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return weights
+def preference_gaps(group: pa.Table, spread: np.ndarray) -> pa.Table:
+    """Differences between good and bad documents of a group, in units of ``spread``; each document is in one at least.
+
+    Every other difference is turned round, so that both outcomes of a comparison occur.
+    """
+    group = group.sort_by("doc_id")
+    good = group.column("good").to_numpy()
+    features = group.column("features").combine_chunks().flatten().to_numpy().reshape(-1, FEATURES) / spread
+    pairs = np.arange(max(good.sum(), (~good).sum()) if good.any() and not good.all() else 0)
+    better, worse = (features[np.flatnonzero(side)[pairs % max(side.sum(), 1)]] for side in (good, ~good))
+    wins = pairs % 2
+    gaps = (better - worse) * (2 * wins - 1)[:, None]
+    return pa.table([pa.array(wins.astype(float)), pa.array(list(gaps), pa.list_(pa.float64()))], ["wins", "gap"])
 
 
 @dataclass
@@ -81,42 +87,46 @@ class Ranking:
         return strength(F.coalesce(text, F.lit("")))
 
 
-@F.arrow_udf(T.ArrayType(T.DoubleType()))
+@F.arrow_udf(T.ArrayType(T.FloatType()))
 def _features(texts: pa.Array) -> pa.Array:
-    return pa.array([text_features(text.as_buffer()) for text in texts], pa.list_(pa.float64()))
+    return pa.array([text_features(text.as_buffer()) for text in texts], pa.list_(pa.float32()))
 
 
-def learn_ranking(docs: DataFrame, labels: DataFrame, per_label: int = 5000, pairs: int = 50_000) -> Ranking:
-    """Learn from ``labels`` (``doc_id`` and ``good``, a boolean) about the texts of ``docs``.
+def learn_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Learn from all ``labels`` (``doc_id`` and ``good``, a boolean) about the texts of ``docs``.
 
-    About ``per_label`` documents of each label are drawn by a hash of their id, and ``pairs``
-    pairs are drawn among them; that bounds what is learned from, whatever the size of the
-    corpus. The cut is the quantile of the strengths that leaves the share of bad documents
-    below it. A null text counts as empty, labels that are null or without a document are
-    ignored, and repeated rows count each. Unless both labels occur, all texts are of equal
-    strength, at the cut.
+    Documents are dealt into groups by a hash of their id, and in each group good ones are
+    paired with bad ones, so that every labelled document counts. If one label is rare, its
+    documents are in several groups. The cut is the quantile of all strengths that leaves the
+    share of bad documents below it. A null text counts as empty, labels that are null or
+    without a document are ignored, and repeated rows count each. Unless both labels occur,
+    all texts are of equal strength, at the cut.
     """
-    labels = labels.where("good is not null").select(F.col("doc_id").alias("__id"), "good")
-    sizes = {r["good"]: r["count"] for r in labels.groupBy("good").count().collect()}
+    labels = labels.where("good is not null").select(F.col("doc_id").alias("__id"), "good").distinct()
+    # Features are smaller than texts, so these are what the join moves.
+    texts = docs.select("doc_id", _features(F.coalesce("text", F.lit(""))).alias("features"))
+    rows = stored(texts.join(labels, F.col("doc_id") == F.col("__id")).drop("__id"), "labelled-features")
+    sizes = {r["good"]: r["count"] for r in rows.groupBy("good").count().collect()}
     if len(sizes) < 2:
         return Ranking(np.zeros(FEATURES), 0.0)
-    draw = F.pmod(F.xxhash64("__id"), F.lit(1 << 30)) / (1 << 30)
-    share = F.when(F.col("good"), per_label / sizes[True]).otherwise(per_label / sizes[False])
-    drawn = F.broadcast(labels.where(draw < share).distinct())  # 2 * per_label rows, give or take
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(drawn, F.col("doc_id") == F.col("__id"))
-    rows = texts.select("doc_id", "good", _features("text").alias("features")).collect()
-    good = np.array([r.good for r in rows], bool)
-    if good.all() or not good.any():
-        return Ranking(np.zeros(FEATURES), 0.0)
-    order = np.lexsort((good, [r.doc_id for r in rows]))  # the same rows always give the same model
-    good, features = good[order], np.array([r.features for r in rows])[order]
-    spread = features.std(axis=0) + 0.01
-    rng = np.random.default_rng(3)
-    better, worse = (rng.choice(np.flatnonzero(side), pairs) for side in (good, ~good))
-    weights = fit_preferences(features[better] / spread, features[worse] / spread) / spread
-    strengths = np.sort(features @ weights)
-    n_bad = np.count_nonzero(~good)
-    return Ranking(weights, float(strengths[n_bad - 1 : n_bad + 1].mean()))
+    total, rare = sum(sizes.values()), sizes[True] < sizes[False]
+    spread = rows.select(Summarizer.std(array_to_vector("features"))).first()[0].toArray() + 0.01
+    groups = -(-total // GROUP)
+    copies = min(groups, -(-PARTNERS * groups // sizes[rare]))
+    first = F.pmod(F.xxhash64("doc_id"), F.lit(groups))
+    several = F.transform(F.sequence(F.lit(0), F.lit(copies - 1)), lambda step: (first + step) % groups)
+    dealt = rows.withColumn("part", F.explode(F.when(F.col("good") == F.lit(rare), several).otherwise(F.array(first))))
+    gaps = dealt.groupBy("part").applyInArrow(lambda group: preference_gaps(group, spread), "wins double, gap array<double>")
+    model = LogisticRegression(featuresCol="gap", labelCol="wins", fitIntercept=False, standardization=False, regParam=0.01)
+    weights = model.fit(gaps.select("wins", array_to_vector("gap").alias("gap"))).coefficients.toArray() / spread
+
+    @F.arrow_udf("double")
+    def strength(features: pa.Array) -> pa.Array:
+        return pa.array(features.flatten().to_numpy().reshape(-1, FEATURES) @ weights)
+
+    around = [(sizes[False] - 0.5) / total, (sizes[False] + 0.5) / total]  # the last strength below the cut, and the next
+    ends = rows.select(strength("features").alias("strength")).agg(F.percentile_approx("strength", around, 100_000)).first()[0]
+    return Ranking(weights, float(np.mean(ends)))
 
 
 def keep_best(docs: DataFrame, ranking: Ranking, share: float) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,9 +52,18 @@ def test_odd_texts_and_labels(spark, labelled):
 
 
 def test_features_of_a_long_text_do_not_depend_on_the_pieces():
-    import pyarrow as pa
-
     text = b"abc ?" * 300_000
     whole = ranking.text_features(pa.py_buffer(text))
     shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) / len(text)
     assert np.allclose(whole[:256] ** 2, shares) and whole[257] == 1 and whole[256] < 0.1
+
+
+def test_every_label_counts(spark):
+    """One made-up text has the only letter that tells good from bad; it is learned wherever it stands."""
+    find_library(spark)
+    docs = spark.range(0, 12_000).selectExpr("id AS doc_id", "if(id % 4000 = 77, 'zzzz zzzz', 'abc de') AS text")
+    model = ranking.learn_ranking(docs, docs.selectExpr("doc_id", "text NOT LIKE 'z%' AS good"))
+    assert model.weights[ord("z")] < 0 < model.weights[ord("a")]
+    groups = [pa.table([[1, 2, 3, 4], [good, True, True, True], [np.full(ranking.FEATURES, i, np.float32) for i in range(4)]], ["doc_id", "good", "features"]) for good in (False, True)]
+    gaps = [ranking.preference_gaps(group, np.ones(ranking.FEATURES)) for group in groups]
+    assert [gap[0] for gap in gaps[0].column("gap").to_pylist()] == [-1, 2, -3] and len(gaps[1]) == 0
