@@ -1,49 +1,42 @@
 """Open deals and their value per stage, kept up to date while the change feed arrives.
 
-For each opportunity the stream remembers its winning change (latest ``modified_at``, ties to the
-larger ``update_id``). When another change wins, it takes the old one out of its stage's totals and
-adds the new one, so no total is ever counted again from the start. Repeated deliveries and late
-changes that are older than the winning one correct nothing.
-
-Every micro-batch publishes the totals of all stages in a folder of its own, made from those of the
-batch before. A batch that is replayed after a failure replaces what it had published.
+A table remembers the winning change of each opportunity (latest ``modified_at``, ties to the larger
+``update_id``). When another change wins, the old one is taken out of its stage's totals and the new
+one is added, so no total is ever counted again from the start. Repeated deliveries and late changes
+that are older than the winning one correct nothing.
+
+Every micro-batch writes the winners that it changed, and the totals of all stages, made from those of
+the batch before, in folders of its own. A batch that is replayed after a failure replaces what it had
+written. Every ``FOLD_EVERY``-th batch writes all winners, so none looks further back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crmlake.sources.lake import published
+from crmlake.streaming.feed_state import FOLD_EVERY
 
 CLOSED_STAGES = ("Closed Won", "Closed Lost")
-WINNER = "at long, update_id long, open boolean, stage_name string, amount double"
 TOTALS = "stage_name string, deals long, valued long, amount double"
 
 
-def _corrections(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What changes in the totals when one opportunity's winning change does."""
-    old = state.getOption
-    new = old
-    for changes in batches:
-        latest = changes.sort_values(["at", "update_id"]).iloc[-1]
-        if new is None or (latest["at"], latest["update_id"]) > tuple(new[:2]):
-            stage = None if pd.isna(latest["stage_name"]) else latest["stage_name"]
-            amount = None if pd.isna(latest["amount"]) else float(latest["amount"])
-            new = (int(latest["at"]), int(latest["update_id"]), bool(latest["open"]), stage, amount)
-    if new is not old:
-        state.update(new)
-        rows = [
-            (stage, sign, 0 if amount is None else sign, sign * (amount or 0.0))
-            for sign, winner in ((-1, old), (1, new)) if winner is not None
-            for _, _, is_open, stage, amount in [winner] if is_open
-        ]
-        yield pd.DataFrame(rows, columns=["stage_name", "deals", "valued", "amount"])
+def _correct_winners(batch: DataFrame, table_path: str, batch_id: int) -> DataFrame:
+    """Store the winners that a batch changes, each with the change that won before."""
+    spark, last = batch.sparkSession, max(batch_id - 1, 0)
+    folders = published(spark, f"{table_path}/winners/batch-*")
+    folders = [path for path in folders if last - last % FOLD_EVERY <= int(path.rsplit("-", 1)[1]) < batch_id]
+    changes = batch.select("opportunity_id", "change", F.lit(None).cast(batch.schema["change"].dataType).alias("before"))
+    if folders:
+        changes = changes.union(spark.read.schema(changes.schema).parquet(*folders).select("opportunity_id", "change", F.col("change").alias("before")))
+    winners = changes.groupBy("opportunity_id").agg(F.max("change").alias("change"), F.max("before").alias("before"))
+    if batch_id % FOLD_EVERY:
+        winners = winners.where("not change <=> before")
+    path = f"{table_path}/winners/batch-{batch_id:012d}"
+    winners.write.mode("overwrite").parquet(path)
+    return spark.read.schema(winners.schema).parquet(path).where("not change <=> before")
 
 
 def _latest_totals(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame:
@@ -57,17 +50,19 @@ def pipeline_value_stream(updates: DataFrame, table_path: str, checkpoint: str,
     finite = ~F.isnan("amount") & (F.abs("amount") < float("inf"))
     # A deal whose stage is not known is open; a deleted one is not.
     is_open = (F.lower("op") != "delete") & F.coalesce(~F.col("stage_name").isin(*CLOSED_STAGES), F.lit(True))
-    changes = updates.select(
-        "opportunity_id", F.unix_micros("modified_at").alias("at"), "update_id", is_open.alias("open"), "stage_name", F.when(finite, F.col("amount")).alias("amount")
-    )
-    corrections = changes.groupBy("opportunity_id").applyInPandasWithState(_corrections, TOTALS, WINNER, "update", GroupStateTimeout.NoTimeout)
+    change = F.struct("modified_at", "update_id", is_open.alias("open"), "stage_name", F.when(finite, F.col("amount")).alias("amount"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        totals = _latest_totals(batch.sparkSession, table_path, before=batch_id).union(batch).groupBy("stage_name")
-        totals = totals.agg(*[F.sum(c).alias(c) for c in ("deals", "valued", "amount")]).where("deals > 0")
+        corrected = _correct_winners(batch, table_path, batch_id)
+        totals = _latest_totals(batch.sparkSession, table_path, before=batch_id)
+        for winner, sign in (("before", -1), ("change", 1)):
+            valued = F.when(F.col("amount").isNotNull(), sign).otherwise(0)
+            amount = sign * F.coalesce("amount", F.lit(0.0))
+            totals = totals.union(corrected.select(f"{winner}.*").where("open").select("stage_name", F.lit(sign), valued, amount))
+        totals = totals.groupBy("stage_name").agg(*[F.sum(c).alias(c) for c in ("deals", "valued", "amount")]).where("deals > 0")
         totals.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/batch-{batch_id:012d}")
 
-    writer = corrections.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = updates.select("opportunity_id", change.alias("change")).writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -38,3 +38,14 @@ def test_totals_match_a_recount_after_every_delivery(spark, tmp_path):
         pipeline_value.pipeline_value_stream(stream, table, checkpoint).awaitTermination()
         found = pipeline_value.read_pipeline_value(spark, table).collect()
         assert {r.stage_name: (r.deals, round(r.amount, 6)) for r in found} == {s: (n, round(v, 6)) for s, (n, v) in recount(changes[:end]).items()}
+
+
+def test_only_changed_winners_are_stored_until_all_are(spark, tmp_path):
+    schema = "opportunity_id string, change struct<modified_at: int, update_id: int>"
+    stored = {}
+    for batch, changes in ((18, [("a", (5, 1)), ("b", (5, 2))]), (19, [("a", (4, 3)), ("b", (6, 4))]), (20, [("c", (1, 5))]), (21, [("a", (9, 6)), ("b", (6, 4))])):
+        corrected = pipeline_value._correct_winners(spark.createDataFrame(changes, schema), str(tmp_path), batch)
+        stored[batch] = {r.opportunity_id: (r.change.update_id, r.before and r.before.update_id) for r in corrected.collect()}
+    assert stored == {18: {"a": (1, None), "b": (2, None)}, 19: {"b": (4, 2)}, 20: {"c": (5, None)}, 21: {"a": (6, 1)}}
+    sizes = {batch: spark.read.parquet(f"{tmp_path}/winners/batch-{batch:012d}").count() for batch in stored}
+    assert sizes == {18: 2, 19: 1, 20: 3, 21: 1}
