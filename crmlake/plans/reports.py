@@ -243,19 +243,19 @@ def table_profile(rows: DataFrame, name: str) -> DataFrame:
     """Per column of a report: its rows, filled cells, and different values among these.
 
     Equal numbers count as one value, and so does NaN. A report without rows has zeros. Values
-    are counted as rows of ``(field, value)``, which each task reduces before the shuffle.
+    are counted as rows of a column's place and a value, which each task reduces before the shuffle.
     """
     def text(field) -> str:
         cell = ident(field.name)
         # Zero has two signs.
         return f"if({cell} = 0, '0', CAST({cell} AS STRING))" if isinstance(field.dataType, NumericType) else f"CAST({cell} AS STRING)"
 
-    filled = ", ".join(f"struct({text_literal(c)} AS field, row_count, n{i} AS filled)" for i, c in enumerate(rows.columns))
+    filled = ", ".join(f"struct({i} AS at, {text_literal(c)} AS field, row_count, n{i} AS filled)" for i, c in enumerate(rows.columns))
     counts = rows.selectExpr("count(*) AS row_count", *[f"count({ident(c)}) AS n{i}" for i, c in enumerate(rows.columns)])
-    cells = ", ".join(f"struct({text_literal(f.name)} AS field, {text(f)} AS value)" for f in rows.schema)
+    cells = ", ".join(f"struct({i} AS at, {text(f)} AS value)" for i, f in enumerate(rows.schema))
     values = rows.selectExpr(f"inline(array({cells}))").where("value is not null").distinct()
-    values = values.groupBy("field").agg(F.count("*").alias("distinct_values"))
-    profile = counts.selectExpr(f"inline(array({filled}))").join(values, "field", "left")
+    values = values.groupBy("at").agg(F.count("*").alias("distinct_values"))
+    profile = counts.selectExpr(f"inline(array({filled}))").join(values, "at", "left")
     return profile.select(F.lit(name).alias("report"), "field", "row_count", "filled", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"))
 
 
