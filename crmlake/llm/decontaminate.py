@@ -20,6 +20,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from crmlake.llm.shingles import chunks, mix, shingle_hashes, word_hashes
@@ -146,7 +148,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, sh
     key, item = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {key}, item_id {item}, similarity double, first_word long, n_words long"
     item_kind = to_arrow_type(benchmark.schema["item_id"].dataType)
-    found = spark.createDataFrame([], schema)
+    found = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in T.StructType.fromDDL(schema)])
     for block in _blocks(items.toLocalIterator()):
         listed = spark.sparkContext.broadcast(([r.item_id for r in block], [r.text for r in block]))
 

@@ -220,6 +220,15 @@ def test_leaks_are_found_and_clean_texts_are_not(spark, docs):
     assert {(r.doc_id, r.item_id, r.first_word) for r in found.collect()} == {(1000, 1, 1), (1001, 1, 2), (1003, 2, 0)}
 
 
+def test_finding_leaks_starts_one_kind_of_python_task(spark):
+    """An empty table made from Python rows would start a second set of Python processes beside those that search."""
+    texts = spark.range(3).selectExpr("id AS doc_id", "concat('some words and the number ', id) AS text")
+    items = texts.withColumnRenamed("doc_id", "item_id")
+    found = decontaminate.find_leaks(texts, items)
+    assert found.count() == 3
+    assert "ExistingRDD" not in found._jdf.queryExecution().toString()
+
+
 def test_hamming_index_finds_all_within_radius():
     rnd = random.Random(2)
     prints = [rnd.getrandbits(64) for _ in range(400)]
