@@ -47,10 +47,8 @@ def align(first: list[int], second: list[int]) -> tuple[list[int], list[int]]:
 
     Each common end is given as the number of tokens up to it in ``first``, and in ``second``.
     """
-    in_first = {end: at for at, end in enumerate(first, start=1)}
-    in_second = {end: at for at, end in enumerate(second, start=1)}
-    common = sorted(in_first.keys() & in_second.keys())
-    return [in_first[end] for end in common], [in_second[end] for end in common]
+    common = np.intersect1d(first, second, assume_unique=True)
+    return (np.searchsorted(first, common) + 1).tolist(), (np.searchsorted(second, common) + 1).tolist()
 
 
 def links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,14 +57,14 @@ def links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray
     Between two neighbouring ends, of whichever sequence, lie the bytes of one pair. At the
     end of a group both tokens end, so no pair reaches beyond its group.
     """
-    ends = np.union1d(first, second)
+    ends = _distinct(np.concatenate([first, second]))
     return np.searchsorted(first, ends), np.searchsorted(second, ends)
 
 
 class Words(NamedTuple):
-    """Aligned words: groups as text (None if a tokenizer does not give the word back as it was), figures, and links."""
+    """Aligned words: groups as text (null if a tokenizer does not give the word back as it was), figures, and links."""
 
-    shown: list[str | None]
+    shown: pa.LargeStringArray  #: each group closed by a semicolon
     figures: np.ndarray  #: a column for each word: tokens of both vocabularies, groups, links
     pairs: np.ndarray  #: the two ids of each link in one number, word by word
 
@@ -78,41 +76,48 @@ class Vocabularies:
         self.first = Tokenizer.from_str(byte_level)
         self.first.encode_special_tokens = True
         names = {at: name for name, at in self.first.get_vocab().items()}
-        self.names = [str(at) for at in range(max(names) + 1)]
         values = {char: bytes([code]) for code, char in enumerate(_byte_alphabet())}
-        self.first_bytes = [b"".join(values.get(c, c.encode()) for c in names.get(at, "")) for at in range(len(self.names))]
+        first = [b"".join(values.get(c, c.encode()) for c in names.get(at, "")) for at in range(max(names) + 1)]
         self.second = SentencePieceProcessor(model_proto=pieces)
-        size = self.second.get_piece_size()
-        self.second_bytes = [
+        second = [
             bytes([int(piece[3:5], 16)]) if self.second.is_byte(at) else piece.replace("▁", " ").encode()
-            for at, piece in enumerate(map(self.second.id_to_piece, range(size)))
+            for at, piece in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))
         ]
-        self.names += [str(at) for at in range(len(self.names), size)]
+        self.tokens = first, second
+        self.sizes = [np.array([len(token) for token in tokens]) for tokens in self.tokens]
+        #: Each id as it is written before another one of its group, at the end of the first half, and at that of the group.
+        self.names = pa.array([f"{at}{mark}" for at in range(max(len(first), len(second))) for mark in ",|;"], pa.large_string())
 
     def align_words(self, words: list[str]) -> list[Words]:
         """Align words, each with a space before it; the parts of the result follow each other."""
         text = " " + " ".join(words)
-        ids = self.first.encode(text, add_special_tokens=False).ids, self.second.encode(text[1:])
-        found = [self.first_bytes[a] for a in ids[0]], [self.second_bytes[b] for b in ids[1]]
-        if any(b"".join(part) != text.encode() for part in found):
+        ids = self.first.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.second.encode(text[1:])
+        if any(b"".join(map(tokens.__getitem__, part)) != text.encode() for tokens, part in zip(self.tokens, ids)):
             if len(words) == 1:
-                return [Words([None], np.zeros((4, 1), np.int64), np.zeros(0, np.int64))]
+                return [Words(pa.nulls(1, pa.large_string()), np.zeros((4, 1), np.int64), np.zeros(0, np.int64))]
             half = len(words) // 2
             return self.align_words(words[:half]) + self.align_words(words[half:])
-        first, second = (np.cumsum([len(token) for token in part]) for part in found)
+        ids = [np.array(part) for part in ids]
+        first, second = (np.cumsum(sizes[part]) for sizes, part in zip(self.sizes, ids))
         a, b = links(first, second)
-        pairs = np.array(ids[0])[a] << 32 | np.array(ids[1])[b]
-        cuts = align(first.tolist(), second.tolist())
-        names = [[self.names[x] for x in part] for part in ids]
-        groups = [
-            f"{','.join(names[0][i:k])}|{','.join(names[1][j:m])}" for i, k, j, m in zip([0, *cuts[0]], cuts[0], [0, *cuts[1]], cuts[1])
-        ]
+        cuts = [np.array(part) for part in align(first, second)]
         # Words end where groups do.
         stops = np.cumsum([len(word.encode()) + 1 for word in words])
-        of_groups = np.searchsorted(first[np.array(cuts[0]) - 1], stops) + 1
+        of_groups = np.searchsorted(first[cuts[0] - 1], stops) + 1
         ends = [np.searchsorted(first, stops) + 1, np.searchsorted(second, stops) + 1, of_groups, np.searchsorted(first[a], stops, side="right")]
-        shown = [";".join(groups[i:k]) for i, k in zip([0, *of_groups.tolist()], of_groups.tolist())]
-        return [Words(shown, np.diff(ends, prepend=0), pairs)]
+        shown = self.written(ids, cuts, np.append(0, ends[0] + ends[1]))
+        return [Words(shown, np.diff(ends, prepend=0), ids[0][a] << 32 | ids[1][b])]
+
+    def written(self, ids: list[np.ndarray], cuts: list[np.ndarray], stops: np.ndarray) -> pa.LargeStringArray:
+        """Groups as text, such as ``5,6|7;8|9;``, in one string for the tokens of both kinds between two ``stops``."""
+        sizes = [np.diff(part, prepend=0) for part in cuts]
+        names = np.empty(len(ids[0]) + len(ids[1]), np.int64)
+        names[np.arange(len(ids[0])) + np.repeat(cuts[1] - sizes[1], sizes[0])] = 3 * ids[0]
+        names[np.arange(len(ids[1])) + np.repeat(cuts[0], sizes[1])] = 3 * ids[1]
+        names[cuts[0] + cuts[1] - sizes[1] - 1] += 1
+        names[cuts[0] + cuts[1] - 1] += 2
+        _, offsets, text = self.names.take(pa.array(names)).buffers()
+        return pa.LargeStringArray.from_buffers(len(stops) - 1, pa.py_buffer(np.frombuffer(offsets, np.int64)[stops]), text)
 
 
 def _byte_alphabet() -> list[str]:
@@ -211,18 +216,17 @@ def _aligned(both: Vocabularies, block: int, ids: pa.Array, texts: pa.Array) ->
     lists = split_words(texts)
     sizes = np.diff(lists.offsets.to_numpy())
     coded = lists.flatten().dictionary_encode()
-    distinct, words = coded.dictionary.to_pylist(), coded.indices.to_numpy()
     # A space at the end of a word would run into that of the next one.
-    alone = np.array([word.endswith(" ") for word in distinct], bool)
+    alone = pc.ends_with(coded.dictionary, " ").to_numpy(zero_copy_only=False).astype(bool)
     order = np.argsort(alone, kind="stable")
+    distinct, words = coded.dictionary.take(pa.array(order)).to_pylist(), np.argsort(order)[coded.indices.to_numpy()]
     runs = [*range(0, len(distinct) - alone.sum(), RUN), *range(len(distinct) - alone.sum(), len(distinct) + 1)]
-    found = [part for i, k in zip(runs, runs[1:]) for part in both.align_words([distinct[at] for at in order[i:k]])]
-    words = np.argsort(order)[words]
-    shown = [word for part in found for word in part.shown]
+    found = [part for i, k in zip(runs, runs[1:]) for part in both.align_words(distinct[i:k])]
+    shown = pa.concat_arrays([pa.array([], pa.large_string()), *[part.shown for part in found]])
     figures = np.concatenate([np.zeros((4, 0), np.int64), *[part.figures for part in found]], axis=1)
     flat = np.concatenate([np.zeros(0, np.int64), *[part.pairs for part in found]])
 
-    failed = np.array([word is None for word in shown], bool)
+    failed = shown.is_null().to_numpy(zero_copy_only=False).astype(bool)
     owner = np.repeat(np.arange(len(texts)), sizes)
     void = np.bincount(owner, weights=failed[words], minlength=len(texts)) > 0
     words, owner = words[~void[owner]], owner[~void[owner]]
@@ -239,11 +243,10 @@ def _aligned(both: Vocabularies, block: int, ids: pa.Array, texts: pa.Array) ->
     held = _distinct(np.repeat(own, each) * len(pairs) + linked[at])
     docs = np.bincount(held % max(len(pairs), 1), minlength=len(pairs))
 
-    hashes, start = [], 0
-    for size in sizes.tolist():
-        groups = ";".join([shown[w] for w in words[start : start + size].tolist()])
-        hashes.append(hashlib.sha256(groups.encode()).hexdigest() if size else "")
-        start += size
+    _, offsets, groups = shown.take(pa.array(words)).buffers()
+    stops = np.frombuffer(offsets, np.int64)[np.append(0, np.cumsum(sizes))].tolist()
+    # The semicolon after the last group separates nothing.
+    hashes = [hashlib.sha256(memoryview(groups)[i : k - 1]).hexdigest() if k > i else "" for i, k in zip(stops, stops[1:])]
     rows = pa.StructArray.from_arrays([pa.array((pairs >> 32).astype(np.int32)), pa.array((pairs & 0xFFFFFFFF).astype(np.int32)), pa.array(docs)], ["a", "b", "docs"])
     numbers = {"sizes": sizes, "words": words, "n_linked": n_linked, "linked": linked}
     columns = {"doc_ids": ids, "counts": pa.array(np.concatenate(counts)), "hashes": pa.array(hashes, pa.string())}

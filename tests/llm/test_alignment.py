@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -85,3 +86,10 @@ def test_groups_end_where_both_sequences_do():
     assert alignment.align([2, 5, 6, 9], [1, 5, 7, 9]) == ([2, 4], [2, 4])
     a, b = alignment.links(np.array([2, 5, 6, 9]), np.array([1, 5, 7, 9]))
     assert list(zip(a.tolist(), b.tolist())) == [(0, 0), (0, 1), (1, 1), (2, 2), (3, 2), (3, 3)]
+
+
+def test_groups_are_written_for_many_words_at_once():
+    byte_level, pieces = map(Path, files())
+    both = alignment.Vocabularies(byte_level.read_text(encoding="utf-8"), pieces.read_bytes())
+    ids, cuts = [np.array([5, 6, 8, 1]), np.array([7, 9, 10, 2])], [np.array([2, 3, 4]), np.array([1, 3, 4])]
+    assert both.written(ids, cuts, np.array([0, 3, 8])).to_pylist() == ["5,6|7;", "8|9,10;1|2;"]
