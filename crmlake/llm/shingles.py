@@ -33,6 +33,21 @@ def chunks(texts: pa.Array, size: int = CHUNK) -> Iterator[tuple[int, pa.Array]]
         start = stop
 
 
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of up to ``size`` bytes of text, however many come at once; a longer text has one of its own."""
+    held, full = [], 0
+    for batch in batches:
+        for start, texts in chunks(batch.column("text"), max(1, size // 16)):
+            more = pc.sum(pc.binary_length(texts)).as_py() or 0
+            if held and full + more > size:
+                yield pa.concat_batches(held)
+                held, full = [], 0
+            held.append(batch.slice(start, len(texts)))
+            full += more
+    if held:
+        yield pa.concat_batches(held)
+
+
 def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the distinct words, the place of each text's words among them, and their number.
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from crmlake.llm.langid import held_out
-from crmlake.llm.shingles import chunks, coded_words, END, mix
+from crmlake.llm.shingles import coded_words, END, gathered, mix
 from crmlake.llm.storage import table
 from crmlake.llm.substrings import packed_keys, unpacked_keys
 from crmlake.session import stored
@@ -57,25 +57,24 @@ def word_blocks(docs: DataFrame, learn: Column) -> DataFrame:
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for start, texts in chunks(batch.column("text"), BLOCK):
-                words, codes, counts = coded_words(texts)
-                codes = np.insert(codes, np.cumsum(counts), len(words))
-                words, counts = np.append(words, END), counts + 1
-                learned = batch.column("learn").slice(start, len(texts)).to_numpy(zero_copy_only=False).astype(bool)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([block]),
-                        pa.array([batch.column("doc_id").slice(start, len(texts)).to_pylist()], pa.list_(batch.schema.field("doc_id").type)),
-                        pa.array([packed(counts.astype(np.int64))], pa.binary()),
-                        pa.array([learned.tobytes()], pa.binary()),
-                        pa.array([packed(codes.astype(np.uint32))], pa.binary()),
-                        pa.array([words.tobytes()], pa.binary()),
-                        pa.array([int(counts[learned].sum())]),
-                    ],
-                    ["block", "doc_ids", "counts", "learned", "codes", "words", "n_seen"],
-                )
-                block += 1
+        for rows in gathered(batches, BLOCK):
+            words, codes, counts = coded_words(rows.column("text"))
+            codes = np.insert(codes, np.cumsum(counts), len(words))
+            words, counts = np.append(words, END), counts + 1
+            learned = rows.column("learn").to_numpy(zero_copy_only=False).astype(bool)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([block]),
+                    pa.array([rows.column("doc_id").to_pylist()], pa.list_(rows.schema.field("doc_id").type)),
+                    pa.array([packed(counts.astype(np.int64))], pa.binary()),
+                    pa.array([learned.tobytes()], pa.binary()),
+                    pa.array([packed(codes.astype(np.uint32))], pa.binary()),
+                    pa.array([words.tobytes()], pa.binary()),
+                    pa.array([int(counts[learned].sum())]),
+                ],
+                ["block", "doc_ids", "counts", "learned", "codes", "words", "n_seen"],
+            )
+            block += 1
 
     key = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))

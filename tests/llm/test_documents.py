@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crmlake.llm import decontaminate, langid, minhash, packing, quality, sharding, substrings, suffixtree
+from crmlake.llm.shingles import gathered
 from crmlake.llm.storage import find_library
 from crmlake.session import stored
 
@@ -306,6 +307,25 @@ def test_scores(docs):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_small_batches_fill_a_block(spark, docs):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "7")
+    try:
+        blocks = suffixtree.word_blocks(docs.coalesce(1), F.lit(True)).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert [sorted(row.doc_ids) for row in blocks] == [list(range(len(texts())))]
+
+
+def test_gathered_rows_keep_to_the_size():
+    made = [None, "", "x" * 50, *["y" * 3] * 30, None]
+    batches = [pa.record_batch({"text": pa.array(made[at : at + 4], pa.string())}) for at in range(0, len(made), 4)]
+    found = [batch.column("text").to_pylist() for batch in gathered(iter(batches), 32)]
+    assert list(itertools.chain(*found)) == made
+    assert [sum(len(text or "") for text in part) for part in found] == [0, 50, 30, 30, 30]
+
+
 def test_tree_distributions_sum_to_one():
     root = (np.array([5, 3, 2, 0]) + 1) / 14  # three words, and one place for all others
     assert root.sum() == pytest.approx(1)
