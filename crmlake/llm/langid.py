@@ -196,8 +196,10 @@ def least_score(net: Network, labelled: DataFrame, missed: float = 0.001) -> flo
     scored. 0 if none is recognised.
     """
     known = labelled.where("text is not null and lang is not null")
-    scored = known.select("lang", language(net, F.col("text")).alias("found")).where("lang = found.lang")
-    return scored.agg(F.percentile_approx("found.score", missed, 100_000)).first()[0] or 0.0
+    scored = known.select("lang", language(net, F.col("text")).alias("found"))
+    # A filter on what was found would run the network twice on each text.
+    right = F.when(F.col("lang") == F.col("found.lang"), F.col("found.score"))
+    return scored.agg(F.percentile_approx(right, missed, 100_000)).first()[0] or 0.0
 
 
 def _pieces(text: pa.Buffer, size: int = WINDOW << 12) -> Iterator[bytes]:

@@ -221,6 +221,24 @@ def test_leaks_are_found_and_clean_texts_are_not(spark, docs):
     assert {(r.doc_id, r.item_id, r.first_word) for r in found.collect()} == {(1000, 1, 1), (1001, 1, 2), (1003, 2, 0)}
 
 
+def test_the_least_language_score_needs_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    class Counting:
+        languages = ["aa", "bb"]
+
+        def scorer(self):
+            def probabilities(windows):
+                read.add(len(windows))
+                return np.tile([0.75, 0.25], (len(windows), 1))
+
+            return probabilities
+
+    rows = [(1, "some text", "aa"), (2, "more text", "aa"), (3, "other text", "bb"), (4, None, "aa"), (5, "no label", None)]
+    assert langid.least_score(Counting(), spark.createDataFrame(rows, "doc_id long, text string, lang string")) == 0.75
+    assert read.value == 3
+
+
 def test_finding_leaks_starts_one_kind_of_python_task(spark):
     """An empty table made from Python rows would start a second set of Python processes beside those that search."""
     texts = spark.range(3).selectExpr("id AS doc_id", "concat('some words and the number ', id) AS text")
