@@ -7,7 +7,7 @@ How many documents hold a link tells which tokens of the two vocabularies belong
 which is what moving embeddings or model outputs from one vocabulary to the other needs.
 
 Neither tokenizer has a token that reaches across a single space between words, so a text is
-aligned word by word, and each distinct word of a block of texts once. The links of a block
+aligned word by word, and each distinct word once for many blocks of texts. The links of a block
 are counted with those of all others as plain rows, and their counts come back to the block.
 """
 
@@ -36,6 +36,8 @@ from crmlake.session import stored
 
 #: Bytes of text in a block, and distinct words tokenized together.
 BLOCK, RUN = 4 << 20, 1000
+#: Bytes of aligned words that a task keeps for the blocks to come.
+KEPT = 64 << 20
 #: Where texts may be cut: a single space before something visible.
 CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 #: Texts that have other spaces as well.
@@ -68,6 +70,20 @@ class Words(NamedTuple):
     figures: np.ndarray  #: a column for each word: tokens of both vocabularies, groups, links
     pairs: np.ndarray  #: the two ids of each link in one number, word by word
 
+    def take(self, at: np.ndarray) -> Words:
+        """The words at these places."""
+        sizes = self.figures[3]
+        return Words(self.shown.take(pa.array(at)), self.figures[:, at], self.pairs[_ranges((np.cumsum(sizes) - sizes)[at], sizes[at])])
+
+
+def joined(parts: list[Words]) -> Words:
+    shown, figures, pairs = zip(*parts)
+    return Words(pa.concat_arrays(shown), np.concatenate(figures, axis=1), np.concatenate(pairs))
+
+
+#: No words.
+NONE = Words(pa.array([], pa.large_string()), np.zeros((4, 0), np.int64), np.zeros(0, np.int64))
+
 
 class Vocabularies:
     """A byte-level tokenizer and one of word pieces, and the bytes of their tokens."""
@@ -87,6 +103,21 @@ class Vocabularies:
         self.sizes = [np.array([len(token) for token in tokens]) for tokens in self.tokens]
         #: Each id as it is written before another one of its group, at the end of the first half, and at that of the group.
         self.names = pa.array([f"{at}{mark}" for at in range(max(len(first), len(second))) for mark in ",|;"], pa.large_string())
+        self.known, self.found = NONE.shown, NONE
+
+    def align_distinct(self, words: pa.Array) -> Words:
+        """Align distinct words. Those of earlier calls are looked up, as long as all take no more than ``KEPT`` bytes."""
+        words = words.cast(pa.large_string())
+        if self.known.nbytes + sum(part.nbytes for part in self.found) > KEPT:
+            self.known, self.found = NONE.shown, NONE
+        new = words.filter(pc.invert(pc.is_in(words, value_set=self.known)))
+        # A space at the end of a word would run into that of the next one.
+        alone = pc.ends_with(new, " ")
+        listed = new.filter(pc.invert(alone)).to_pylist()
+        runs = [listed[i : i + RUN] for i in range(0, len(listed), RUN)] + [[word] for word in new.filter(alone).to_pylist()]
+        self.known = pa.concat_arrays([self.known, new.filter(pc.invert(alone)), new.filter(alone)])
+        self.found = joined([self.found, *(part for run in runs for part in self.align_words(run))])
+        return self.found.take(pc.index_in(words, value_set=self.known).to_numpy())
 
     def align_words(self, words: list[str]) -> list[Words]:
         """Align words, each with a space before it; the parts of the result follow each other."""
@@ -205,6 +236,11 @@ def _sums(values: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
     return np.diff(before[ends])
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     """Distinct whole numbers, ascending. Sorts ``values`` in place."""
     values.sort()
@@ -216,15 +252,8 @@ def _aligned(both: Vocabularies, block: int, ids: pa.Array, texts: pa.Array) ->
     lists = split_words(texts)
     sizes = np.diff(lists.offsets.to_numpy())
     coded = lists.flatten().dictionary_encode()
-    # A space at the end of a word would run into that of the next one.
-    alone = pc.ends_with(coded.dictionary, " ").to_numpy(zero_copy_only=False).astype(bool)
-    order = np.argsort(alone, kind="stable")
-    distinct, words = coded.dictionary.take(pa.array(order)).to_pylist(), np.argsort(order)[coded.indices.to_numpy()]
-    runs = [*range(0, len(distinct) - alone.sum(), RUN), *range(len(distinct) - alone.sum(), len(distinct) + 1)]
-    found = [part for i, k in zip(runs, runs[1:]) for part in both.align_words(distinct[i:k])]
-    shown = pa.concat_arrays([pa.array([], pa.large_string()), *[part.shown for part in found]])
-    figures = np.concatenate([np.zeros((4, 0), np.int64), *[part.figures for part in found]], axis=1)
-    flat = np.concatenate([np.zeros(0, np.int64), *[part.pairs for part in found]])
+    shown, figures, flat = both.align_distinct(coded.dictionary)
+    words = coded.indices.to_numpy()
 
     failed = shown.is_null().to_numpy(zero_copy_only=False).astype(bool)
     owner = np.repeat(np.arange(len(texts)), sizes)
@@ -239,7 +268,7 @@ def _aligned(both: Vocabularies, block: int, ids: pa.Array, texts: pa.Array) ->
     own, word = held // max(len(shown), 1), held % max(len(shown), 1)
     n_linked = figures[3]
     each = n_linked[word]
-    at = np.arange(each.sum()) + np.repeat((np.cumsum(n_linked) - n_linked)[word] - (np.cumsum(each) - each), each)
+    at = _ranges((np.cumsum(n_linked) - n_linked)[word], each)
     held = _distinct(np.repeat(own, each) * len(pairs) + linked[at])
     docs = np.bincount(held % max(len(pairs), 1), minlength=len(pairs))
 

@@ -8,6 +8,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -93,3 +94,18 @@ def test_groups_are_written_for_many_words_at_once():
     both = alignment.Vocabularies(byte_level.read_text(encoding="utf-8"), pieces.read_bytes())
     ids, cuts = [np.array([5, 6, 8, 1]), np.array([7, 9, 10, 2])], [np.array([2, 3, 4]), np.array([1, 3, 4])]
     assert both.written(ids, cuts, np.array([0, 3, 8])).to_pylist() == ["5,6|7;", "8|9,10;1|2;"]
+
+
+def test_a_word_of_many_blocks_is_aligned_once(monkeypatch):
+    byte_level, pieces = map(Path, files())
+    both, seen, align = alignment.Vocabularies(byte_level.read_text(encoding="utf-8"), pieces.read_bytes()), [], alignment.Vocabularies.align_words
+    monkeypatch.setattr(alignment.Vocabularies, "align_words", lambda self, words: seen.extend(words) or align(self, words))
+    blocks = [pa.array(["one", "two ", "three"]), pa.array(["three", "four", "two ", "one"])]
+    found = [both.align_distinct(block) for block in blocks]
+    assert sorted(seen) == ["four", "one", "three", "two "]
+    monkeypatch.setattr(alignment, "KEPT", 0)
+    for block, kept in zip(blocks, found):
+        alone = both.align_distinct(block)
+        assert alone.shown.to_pylist() == kept.shown.to_pylist()
+        assert (alone.figures == kept.figures).all() and alone.pairs.tolist() == kept.pairs.tolist()
+    assert len(both.known) == 4
