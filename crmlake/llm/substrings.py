@@ -39,8 +39,10 @@ from crmlake.llm.storage import table
 
 #: Bytes of the hashed grams; a window's key is the least of its grams' hashes.
 GRAM = 16
-#: Bytes of text in a block, of text keyed at a time, and of segments sorted at a time.
+#: Bytes of text in a block, of text keyed at a time, and of segments compared at a time.
 BLOCK, PIECE, SORTED = 4 << 20, 1 << 20, 1 << 20
+#: Windows written out and sorted at a time; each takes some hundred bytes.
+WINDOWS = 1 << 17
 LOW = np.uint64(2**32 - 1)
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SEGMENTS = pa.schema({"key": pa.int64(), "doc_id": pa.int64(), "block": pa.int64(), "place": pa.int64(), "bytes": pa.binary(), "size": pa.int32()})
@@ -165,31 +167,70 @@ def previous_factors(windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return longest
 
 
+def window_hashes(data: np.ndarray, inside: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and hashes of the windows that start where ``inside`` is true, piece by piece."""
+    for start in range(0, len(data), PIECE):
+        grams = gram_hashes(data[start : start + PIECE + length])
+        at = np.flatnonzero(inside[start : start + PIECE])
+        hashes = np.zeros(len(at), np.uint64)
+        for step in [*range(0, length - GRAM, GRAM), length - GRAM]:
+            hashes = mix(hashes * ODD + grams[at + step])
+        yield at + start, hashes
+
+
+def repeated_windows(data: np.ndarray, inside: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    """Ascending places of windows that may occur more than once, in groups that share no window.
+
+    Equal windows have equal hashes, and the hash decides on the group. A window whose hash
+    occurs once has no match.
+    """
+    turns = max(1, len(data) // SORTED)
+    for turn in range(turns):
+        found = []
+        for at, hashes in window_hashes(data, inside, length):
+            mine = hashes % np.uint64(turns) == turn if turns > 1 else slice(None)
+            found.append((at[mine], hashes[mine]))
+        at, hashes = (np.concatenate(column) for column in zip(*found))
+        order = np.argsort(hashes)
+        same = np.zeros(len(at) + 1, bool)
+        same[1:-1] = hashes[order[1:]] == hashes[order[:-1]]
+        again = np.sort(order[same[1:] | same[:-1]])
+        groups = -(-len(again) // WINDOWS)
+        group = (hashes[again] >> np.uint64(32)) % np.uint64(max(1, groups))
+        for number in range(groups):
+            yield at[again[group == number]]
+
+
 def earlier_matches(parts: list[bytes], docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows of ``parts`` that a part of a smaller document also has.
+    """Windows of ``parts`` that a part of a smaller document also has. ``docs`` ascend.
 
-    Returns runs of such windows: part, first byte, end.
+    Returns runs of such windows: part, first byte, end. However long the parts are, only
+    some windows are written out and sorted at a time.
     """
-    sizes = np.array([len(part) for part in parts])
+    ends = np.cumsum([len(part) for part in parts])
     data = np.frombuffer(b"".join(parts), np.uint8)
-    windows = sizes - length + 1
-    part = np.repeat(np.arange(len(parts)), windows)
-    inside = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-    at = inside + np.repeat(np.cumsum(sizes) - sizes, windows)
-    # A window whose hash occurs once has no match.
-    grams, hashes = gram_hashes(data), np.zeros(len(at), np.uint64)
-    for step in [*range(0, length - GRAM, GRAM), length - GRAM]:
-        hashes = mix(hashes * ODD + grams[at + step])
-    order = np.argsort(hashes)
-    same = np.zeros(len(at) + 1, bool)
-    same[1:-1] = hashes[order[1:]] == hashes[order[:-1]]
-    again = np.sort(order[same[1:] | same[:-1]])
-    text = np.lib.stride_tricks.sliding_window_view(data, length)[at[again]]
-    suffixes = np.argsort(text.view(f"S{length}").ravel(), kind="stable")
-    factors = previous_factors(text[suffixes], docs[part[again[suffixes]]])
-    hits = np.sort(again[suffixes[factors >= length]])
-    first, last = runs(part[hits], at[hits], part[hits])
-    return part[hits[first]], inside[hits[first]], inside[hits[last]] + length
+    inside = np.ones(len(data), bool)
+    for step in range(1, length):
+        inside[ends - step] = False
+    views = np.lib.stride_tricks.sliding_window_view(data, length)
+    hit = np.zeros(len(data) + 1, bool)
+    for places in repeated_windows(data, inside, length):
+        known = places[:0]
+        for start in range(0, len(places), 2 * WINDOWS):
+            at = np.append(known, places[start : start + 2 * WINDOWS])
+            text = views[at]
+            names = text.view(f"S{length}").ravel()
+            suffixes = np.argsort(names, kind="stable")
+            factors = previous_factors(text[suffixes], docs[np.searchsorted(ends, at, side="right")][suffixes])
+            hit[at[suffixes[factors >= length]]] = True
+            if start + 2 * WINDOWS < len(places):
+                # For later documents, the first place of each window is enough.
+                known = at[np.unique(names, return_index=True)[1]]
+    # No window starts at the end of a part, so no run reaches into the next one.
+    first, last = np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2).T
+    part = np.searchsorted(ends, first, side="right")
+    begin = np.append(0, ends)[part]
+    return part, first - begin, last - 1 - begin + length
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
@@ -300,17 +341,15 @@ def repeated_spans(blocks: DataFrame, length: int, hot: int) -> DataFrame:
                     copies.append((block, place, whole))
                     continue
                 if key != current:
+                    if size > SORTED:
+                        yield matches()
+                        held, size = [], 0
                     current, seen = key, {}
                 if (block, place >> 32) != doc:
                     doc, rank = (block, place >> 32), rank + 1
                 if seen.setdefault(text, rank) != rank:
                     copies.append((block, place, len(text)))
                     continue
-                if size > SORTED:
-                    yield matches()
-                    # What the last key's documents hold stays, once, for the documents to come.
-                    once = {other[4]: other for other in reversed(held) if other[0] == key}
-                    held, size = list(reversed(once.values())), 0
                 held.append((*row[:5], rank))
                 size += len(text)
             if copies:

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -201,6 +202,29 @@ def test_previous_factors():
         assert substrings.previous_factors(texts, values).tolist() == longest
 
 
+def test_matches_among_many_long_parts_need_little_memory(monkeypatch):
+    rng = np.random.default_rng(4)
+    page = rng.integers(97, 123, 4000, np.uint8).tobytes()
+    parts = [page[start : start + 2000] for start in rng.integers(0, 2000, 1000).tolist()]
+    tracemalloc.start()
+    part, first, end = substrings.earlier_matches(parts, np.arange(len(parts)), 50)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 200 << 20
+    # Small groups, a window that fills several of them, and rows of one document.
+    monkeypatch.setattr(substrings, "SORTED", 3000)
+    monkeypatch.setattr(substrings, "WINDOWS", 40)
+    parts = [page[start : start + 150] for start in rng.integers(0, 500, 40).tolist()] + [b"-" * n for n in range(50, 250, 4)]
+    docs = np.sort(rng.integers(0, 60, len(parts)))
+    seen, expected = {}, set()
+    for at, text in enumerate(parts):
+        for start in range(len(text) - 49):
+            if seen.setdefault(text[start : start + 50], docs[at]) < docs[at]:
+                expected.add((at, start))
+    runs = list(zip(*(x.tolist() for x in substrings.earlier_matches(parts, docs, 50))))
+    assert [(at, start) for at, a, b in runs for start in range(a, b - 49)] == sorted(expected)
+
+
 def test_repeats_among_odd_rows(spark):
     """Rows that share an id, or have none, are documents of their own, in the order of the table."""
     passage = "a made up passage that is long enough to be found again, é�"
